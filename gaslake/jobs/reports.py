@@ -75,3 +75,127 @@ def mart_duplicate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.mart_diff(read_table(spark, tables_dir, MART_ROWS))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above; tests compare the two.
+
+COMPACT_MART_CTE = """
+m AS (
+  SELECT gas_day, ref_price_eur_tcm, ref_price_tl_tcm, ref_price_usd_tcm, trade_volume, ts FROM mart_rows
+  QUALIFY row_number() OVER (PARTITION BY gas_day ORDER BY ts DESC, ref_price_tl_tcm DESC,
+          ref_price_eur_tcm DESC, ref_price_usd_tcm DESC, trade_volume DESC) = 1
+)"""
+
+LATEST_VERSION_COMPACT_SQL = f"WITH {COMPACT_MART_CTE} SELECT * FROM m"
+
+MONTHLY_TRADE_VOLUME_SQL = f"""
+WITH {COMPACT_MART_CTE}
+SELECT CAST(date_trunc('month', gas_day) AS DATE) AS month, CAST(sum(trade_volume) AS DECIMAL(38,10)) AS trade_volume
+FROM m GROUP BY 1
+"""
+
+DAILY_PRICE_VS_VOLUME_SQL = f"""
+WITH {COMPACT_MART_CTE}
+SELECT gas_day, ref_price_eur_tcm, ref_price_tl_tcm, ref_price_usd_tcm, trade_volume FROM m ORDER BY gas_day
+"""
+
+_CHANGE_SELECT = """
+SELECT gas_day, price, prev_day, prev_price,
+       CAST(CAST(price AS DECIMAL(37,10)) - CAST(prev_price AS DECIMAL(37,10)) AS DECIMAL(38,10)) AS change,
+       CASE WHEN prev_price <> 0 THEN CAST(CAST(price AS DECIMAL(37,10)) - CAST(prev_price AS DECIMAL(37,10)) AS DOUBLE)
+            / CAST(prev_price AS DOUBLE) * 100.0 END AS change_pct
+FROM s"""
+
+PRICE_CHANGE_SERIES_SQL = f"""
+WITH {COMPACT_MART_CTE},
+s AS (SELECT gas_day, ref_price_tl_tcm AS price, lag(gas_day) OVER (ORDER BY gas_day) AS prev_day,
+             lag(ref_price_tl_tcm) OVER (ORDER BY gas_day) AS prev_price FROM m)
+{_CHANGE_SELECT}
+"""
+
+CURRENT_PRICE_CHANGE_SQL = f"""
+WITH {COMPACT_MART_CTE},
+s AS (SELECT gas_day, ref_price_tl_tcm AS price, lag(gas_day) OVER (ORDER BY gas_day) AS prev_day,
+             lag(ref_price_tl_tcm) OVER (ORDER BY gas_day) AS prev_price FROM m
+      QUALIFY gas_day = max(gas_day) OVER ())
+{_CHANGE_SELECT}
+"""
+
+PRICE_JUMP_DAYS_SQL = f"""
+WITH {COMPACT_MART_CTE},
+s AS (SELECT gas_day, ref_price_tl_tcm AS price, lag(gas_day) OVER (ORDER BY gas_day) AS prev_day,
+             lag(ref_price_tl_tcm) OVER (ORDER BY gas_day) AS prev_price FROM m),
+c AS ({_CHANGE_SELECT})
+SELECT gas_day, price, prev_price, change_pct FROM c
+WHERE price IS NOT NULL AND prev_price IS NOT NULL AND prev_price <> 0
+  AND CAST(abs(change) AS DOUBLE) / CAST(prev_price AS DOUBLE) * 100.0 > 10.0
+"""
+
+VOLUME_ROLLING_SUM_SQL = f"""
+WITH {COMPACT_MART_CTE}
+SELECT gas_day,
+       CAST(sum(trade_volume) OVER w AS DECIMAL(38,10)) AS volume_30d, count(trade_volume) OVER w AS n_days
+FROM m WINDOW w AS (ORDER BY gas_day RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+TOP_VOLUME_DAYS_SQL = f"""
+WITH {COMPACT_MART_CTE},
+r AS (SELECT CAST(year(gas_day) AS INTEGER) AS year,
+             CAST(row_number() OVER (PARTITION BY year(gas_day) ORDER BY trade_volume DESC, gas_day ASC) AS INTEGER) AS rank,
+             gas_day, trade_volume
+      FROM m WHERE trade_volume IS NOT NULL)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+MONTH_OVER_MONTH_VOLUME_SQL = f"""
+WITH {COMPACT_MART_CTE},
+t AS (SELECT CAST(date_trunc('month', gas_day) AS DATE) AS month,
+             CAST(sum(trade_volume) AS DECIMAL(38,10)) AS trade_volume FROM m GROUP BY 1),
+j AS (SELECT t.month, t.trade_volume, p.trade_volume AS prev_volume
+      FROM t LEFT JOIN t AS p ON p.month = CAST(t.month - INTERVAL 1 MONTH AS DATE))
+SELECT month, trade_volume, prev_volume,
+       CAST(CAST(trade_volume AS DECIMAL(37,10)) - CAST(prev_volume AS DECIMAL(37,10)) AS DECIMAL(38,10)) AS change,
+       CASE WHEN prev_volume <> 0 THEN CAST(CAST(trade_volume AS DECIMAL(37,10)) - CAST(prev_volume AS DECIMAL(37,10)) AS DOUBLE)
+            / CAST(prev_volume AS DOUBLE) * 100.0 END AS change_pct
+FROM j
+"""
+
+MART_ZERO_MEASURES_SQL = f"""
+WITH {COMPACT_MART_CTE}
+SELECT gas_day, ts, concat_ws(',',
+         CASE WHEN ref_price_eur_tcm = 0 THEN 'ref_price_eur_tcm' END,
+         CASE WHEN ref_price_tl_tcm = 0 THEN 'ref_price_tl_tcm' END,
+         CASE WHEN ref_price_usd_tcm = 0 THEN 'ref_price_usd_tcm' END,
+         CASE WHEN trade_volume = 0 THEN 'trade_volume' END) AS zero_columns
+FROM m
+WHERE ref_price_eur_tcm = 0 OR ref_price_tl_tcm = 0 OR ref_price_usd_tcm = 0 OR trade_volume = 0
+"""
+
+MART_DUPLICATE_CHECK_SQL = """
+WITH b AS (
+  SELECT gas_day, ts, count(*) AS n_rows,
+         count(DISTINCT (ref_price_eur_tcm, ref_price_tl_tcm, ref_price_usd_tcm, trade_volume)) AS n_distinct
+  FROM mart_rows GROUP BY gas_day, ts
+), v AS (SELECT gas_day, count(*) AS n_versions, max(ts) AS ts FROM b GROUP BY gas_day)
+SELECT b.gas_day, b.ts, b.n_rows, b.n_distinct,
+       CASE WHEN b.n_distinct = 1 THEN 'exact_copies' ELSE 'conflicting' END AS kind, v.n_versions
+FROM b JOIN v ON b.gas_day = v.gas_day AND b.ts = v.ts
+WHERE b.n_rows >= 2
+"""
+
+MART_DIFF_SQL = """
+WITH t AS (SELECT max(ts) AS new_ts FROM mart_rows),
+o AS (SELECT max(ts) AS old_ts FROM mart_rows, t WHERE ts < new_ts),
+r AS (SELECT * FROM mart_rows
+      QUALIFY row_number() OVER (PARTITION BY gas_day, ts ORDER BY ref_price_tl_tcm DESC, ref_price_eur_tcm DESC,
+                                 ref_price_usd_tcm DESC, trade_volume DESC) = 1),
+n AS (SELECT r.* FROM r, t WHERE r.ts = t.new_ts),
+p AS (SELECT r.* FROM r, o WHERE r.ts = o.old_ts)
+SELECT coalesce(n.gas_day, p.gas_day) AS gas_day,
+       CASE WHEN p.gas_day IS NULL THEN 'added' WHEN n.gas_day IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       p.ref_price_tl_tcm AS old_tl, n.ref_price_tl_tcm AS new_tl, p.trade_volume AS old_volume, n.trade_volume AS new_volume
+FROM n FULL OUTER JOIN p ON n.gas_day = p.gas_day
+WHERE p.gas_day IS NULL OR n.gas_day IS NULL
+   OR n.ref_price_eur_tcm IS DISTINCT FROM p.ref_price_eur_tcm OR n.ref_price_tl_tcm IS DISTINCT FROM p.ref_price_tl_tcm
+   OR n.ref_price_usd_tcm IS DISTINCT FROM p.ref_price_usd_tcm OR n.trade_volume IS DISTINCT FROM p.trade_volume
+"""

@@ -85,3 +85,117 @@ def measures_to_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw prices at the mart's fixed scale."""
     prices = read_table(spark, tables_dir, RAW_PRICES)
     return prices.select("id", *[to_mart_decimal(m).alias(m) for m in PRICE_MEASURES])
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their
+# names) stating what the jobs above return; tests compare the two.
+
+_FIRST = "row_number() OVER (PARTITION BY gas_day ORDER BY created_dt ASC NULLS LAST, id ASC)"
+_LAST = "row_number() OVER (PARTITION BY gas_day ORDER BY created_dt DESC NULLS FIRST, id DESC)"
+
+
+def _dec(col: str) -> str:
+    return f"TRY_CAST(CAST({col} AS VARCHAR) AS DECIMAL(38,10))"
+
+
+def _mart_sql(order: str, how: str, zone: str) -> str:
+    return f"""
+WITH p AS (
+  SELECT CAST(gas_day AT TIME ZONE '{zone}' AS DATE) AS d, gas_day AS inst,
+         ref_price_eur_tcm, ref_price_tl_tcm, ref_price_usd_tcm
+  FROM gas_reference_prices QUALIFY {order} = 1
+), v AS (
+  SELECT CAST(gas_day AT TIME ZONE '{zone}' AS DATE) AS d, gas_day AS inst, trade_volume
+  FROM gas_trade_volume QUALIFY {order} = 1
+), p1 AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY d ORDER BY inst DESC) = 1),
+   v1 AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY d ORDER BY inst DESC) = 1)
+SELECT p1.d AS gas_day, {_dec('p1.ref_price_eur_tcm')} AS ref_price_eur_tcm,
+       {_dec('p1.ref_price_tl_tcm')} AS ref_price_tl_tcm, {_dec('p1.ref_price_usd_tcm')} AS ref_price_usd_tcm,
+       {_dec('v1.trade_volume')} AS trade_volume
+FROM p1 {how} JOIN v1 ON p1.d = v1.d
+"""
+
+
+DAILY_MART_SQL = _mart_sql(_FIRST, "INNER", "UTC")
+DAILY_MART_LATEST_SQL = _mart_sql(_LAST, "LEFT", "UTC")
+DAILY_MART_LOCAL_DAY_SQL = _mart_sql(_FIRST, "INNER", "Europe/Istanbul")
+
+JOIN_ON_DAY_SQL = f"""
+WITH p AS (SELECT * FROM gas_reference_prices QUALIFY {_FIRST} = 1),
+     v AS (SELECT * FROM gas_trade_volume QUALIFY {_FIRST} = 1)
+SELECT CAST(p.gas_day AT TIME ZONE 'UTC' AS DATE) AS gas_day, p.gas_day AS price_instant,
+       v.gas_day AS volume_instant, p.ref_price_eur_tcm, p.ref_price_tl_tcm, p.ref_price_usd_tcm, v.trade_volume
+FROM p JOIN v ON CAST(p.gas_day AT TIME ZONE 'UTC' AS DATE) = CAST(v.gas_day AT TIME ZONE 'UTC' AS DATE)
+"""
+
+FIRST_VERSION_SQL = f"SELECT gas_day, trade_volume, id, created_dt FROM gas_trade_volume QUALIFY {_FIRST} = 1"
+
+LAST_VERSION_SQL = f"""
+SELECT gas_day, ref_price_eur_tcm, ref_price_tl_tcm, ref_price_usd_tcm, ref_price_usd_mmbtu, id, created_dt
+FROM gas_reference_prices QUALIFY {_LAST} = 1
+"""
+
+VERSION_RANK_SQL = f"SELECT id, gas_day, created_dt, CAST({_FIRST} AS INTEGER) AS rn FROM gas_reference_prices"
+
+REVISION_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT id, gas_day, CAST({_FIRST} AS INTEGER) AS rn, ref_price_tl_tcm,
+         lag(ref_price_tl_tcm) OVER (PARTITION BY gas_day ORDER BY created_dt ASC NULLS LAST, id ASC) AS prev_price_tl
+  FROM gas_reference_prices
+)
+SELECT id, gas_day, rn, ref_price_tl_tcm, prev_price_tl,
+       CASE WHEN rn = 1 THEN false ELSE ref_price_tl_tcm IS DISTINCT FROM prev_price_tl END AS changed
+FROM r
+"""
+
+RAW_CHANGE_POINTS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER w AS rn,
+         lag(ref_price_eur_tcm) OVER w AS pe, lag(ref_price_tl_tcm) OVER w AS pt,
+         lag(ref_price_usd_tcm) OVER w AS pu, lag(ref_price_usd_mmbtu) OVER w AS pm
+  FROM gas_reference_prices
+  WINDOW w AS (PARTITION BY gas_day ORDER BY created_dt ASC NULLS LAST, id ASC)
+)
+SELECT gas_day, ref_price_eur_tcm, ref_price_tl_tcm, ref_price_usd_tcm, ref_price_usd_mmbtu, id, created_dt
+FROM r
+WHERE rn = 1 OR ref_price_eur_tcm IS DISTINCT FROM pe OR ref_price_tl_tcm IS DISTINCT FROM pt
+   OR ref_price_usd_tcm IS DISTINCT FROM pu OR ref_price_usd_mmbtu IS DISTINCT FROM pm
+"""
+
+PRICE_REVISION_AUDIT_SQL = f"""
+WITH f AS (SELECT * FROM gas_reference_prices QUALIFY {_FIRST} = 1),
+     l AS (SELECT * FROM gas_reference_prices
+           QUALIFY row_number() OVER (PARTITION BY gas_day ORDER BY created_dt DESC NULLS FIRST, id DESC) = 1),
+     n AS (SELECT gas_day, count(*) AS n_versions FROM gas_reference_prices GROUP BY gas_day)
+SELECT n.gas_day, n.n_versions, f.ref_price_tl_tcm AS first_tl, l.ref_price_tl_tcm AS last_tl,
+       f.ref_price_eur_tcm AS first_eur, l.ref_price_eur_tcm AS last_eur,
+       (f.ref_price_eur_tcm IS DISTINCT FROM l.ref_price_eur_tcm OR f.ref_price_tl_tcm IS DISTINCT FROM l.ref_price_tl_tcm
+        OR f.ref_price_usd_tcm IS DISTINCT FROM l.ref_price_usd_tcm
+        OR f.ref_price_usd_mmbtu IS DISTINCT FROM l.ref_price_usd_mmbtu) AS revised
+FROM n JOIN f USING (gas_day) JOIN l USING (gas_day)
+"""
+
+VOLUME_REVISION_AUDIT_SQL = f"""
+WITH f AS (SELECT * FROM gas_trade_volume QUALIFY {_FIRST} = 1),
+     l AS (SELECT * FROM gas_trade_volume
+           QUALIFY row_number() OVER (PARTITION BY gas_day ORDER BY created_dt DESC NULLS FIRST, id DESC) = 1),
+     n AS (SELECT gas_day, count(*) AS n_versions, count(DISTINCT trade_volume) AS n_values
+           FROM gas_trade_volume GROUP BY gas_day)
+SELECT n.gas_day, n.n_versions, f.trade_volume AS first_volume, l.trade_volume AS last_volume, n.n_values,
+       f.trade_volume IS DISTINCT FROM l.trade_volume AS revised
+FROM n JOIN f USING (gas_day) JOIN l USING (gas_day)
+"""
+
+GAS_DAY_TO_DATE_SQL = """
+WITH i AS (SELECT DISTINCT 'prices' AS feed, gas_day FROM gas_reference_prices
+           UNION SELECT DISTINCT 'volumes' AS feed, gas_day FROM gas_trade_volume)
+SELECT feed, gas_day, CAST(gas_day AT TIME ZONE 'UTC' AS DATE) AS day_utc,
+       CAST(gas_day AT TIME ZONE 'Europe/Istanbul' AS DATE) AS day_local
+FROM i
+"""
+
+MEASURES_TO_DECIMAL_SQL = f"""
+SELECT id, {_dec('ref_price_eur_tcm')} AS ref_price_eur_tcm, {_dec('ref_price_tl_tcm')} AS ref_price_tl_tcm,
+       {_dec('ref_price_usd_tcm')} AS ref_price_usd_tcm, {_dec('ref_price_usd_mmbtu')} AS ref_price_usd_mmbtu
+FROM gas_reference_prices
+"""

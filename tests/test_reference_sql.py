@@ -1,0 +1,47 @@
+"""Each job against its reference SQL, on the sample tables and the odd tables."""
+
+import pytest
+
+from gaslake.jobs import reports as R
+from gaslake.jobs import versions as V
+from tests.helpers import assert_same_rows, duck_rows
+
+CASES = {
+    "daily_mart": (V.daily_mart, V.DAILY_MART_SQL),
+    "daily_mart_latest": (V.daily_mart_latest, V.DAILY_MART_LATEST_SQL),
+    "daily_mart_local_day": (V.daily_mart_local_day, V.DAILY_MART_LOCAL_DAY_SQL),
+    "join_on_day": (V.join_on_day, V.JOIN_ON_DAY_SQL),
+    "first_version": (V.first_version, V.FIRST_VERSION_SQL),
+    "last_version": (V.last_version, V.LAST_VERSION_SQL),
+    "version_rank": (V.version_rank, V.VERSION_RANK_SQL),
+    "revision_history": (V.revision_history, V.REVISION_HISTORY_SQL),
+    "raw_change_points": (V.raw_change_points, V.RAW_CHANGE_POINTS_SQL),
+    "price_revision_audit": (V.price_revision_audit, V.PRICE_REVISION_AUDIT_SQL),
+    "volume_revision_audit": (V.volume_revision_audit, V.VOLUME_REVISION_AUDIT_SQL),
+    "gas_day_to_date": (V.gas_day_to_date, V.GAS_DAY_TO_DATE_SQL),
+    "measures_to_decimal": (V.measures_to_decimal, V.MEASURES_TO_DECIMAL_SQL),
+}
+
+
+CASES.update({
+    "latest_version_compact": (R.latest_version_compact, R.LATEST_VERSION_COMPACT_SQL),
+    "monthly_trade_volume": (R.monthly_trade_volume, R.MONTHLY_TRADE_VOLUME_SQL),
+    "daily_price_vs_volume": (R.daily_price_vs_volume, R.DAILY_PRICE_VS_VOLUME_SQL),
+    "price_change_series": (R.price_change_series, R.PRICE_CHANGE_SERIES_SQL),
+    "current_price_change": (R.current_price_change, R.CURRENT_PRICE_CHANGE_SQL),
+    "price_jump_days": (R.price_jump_days, R.PRICE_JUMP_DAYS_SQL),
+    "volume_rolling_sum": (R.volume_rolling_sum, R.VOLUME_ROLLING_SUM_SQL),
+    "top_volume_days": (R.top_volume_days, R.TOP_VOLUME_DAYS_SQL),
+    "month_over_month_volume": (R.month_over_month_volume, R.MONTH_OVER_MONTH_VOLUME_SQL),
+    "mart_zero_measures": (R.mart_zero_measures, R.MART_ZERO_MEASURES_SQL),
+    "mart_duplicate_check": (R.mart_duplicate_check, R.MART_DUPLICATE_CHECK_SQL),
+    "mart_diff": (R.mart_diff, R.MART_DIFF_SQL),
+})
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, data_dir, scale, name):
+    job, sql = CASES[name]
+    tables = f"{data_dir}/{scale}"
+    assert_same_rows(job(spark, tables), duck_rows(tables, sql))
