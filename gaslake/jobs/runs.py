@@ -70,3 +70,53 @@ def audit_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def response_window_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.response_window_check(_responses(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above; tests compare the two.
+
+TABLE_IS_EMPTY_SQL = """
+SELECT 'gas_reference_prices' AS table_name, NOT EXISTS (SELECT 1 FROM gas_reference_prices) AS is_empty
+UNION ALL
+SELECT 'gas_trade_volume', NOT EXISTS (SELECT 1 FROM gas_trade_volume)
+"""
+
+_ISO = "strftime(date_trunc('second', {c} AT TIME ZONE 'UTC'), '%Y-%m-%dT%H:%M:%S') || '+00:00'"
+
+LOAD_WINDOW_SQL = f"""
+SELECT run_id, feed, backfill,
+       {_ISO.format(c="CASE WHEN backfill THEN data_interval_start - INTERVAL 360 DAYS ELSE data_interval_start END")}
+         AS start_date,
+       {_ISO.format(c="data_interval_end")} AS end_date
+FROM load_runs, (VALUES ('prices', true), ('volumes', true)) AS f(feed, backfill)
+"""
+
+LOAD_WINDOW_SLICES_SQL = """
+WITH w AS (
+  SELECT run_id, CAST(data_interval_start AT TIME ZONE 'UTC' AS DATE) - 360 AS first,
+         CAST(data_interval_end AT TIME ZONE 'UTC' AS DATE) AS last
+  FROM load_runs WHERE data_interval_start IS NOT NULL AND data_interval_end IS NOT NULL
+)
+SELECT run_id, CAST(k + 1 AS INTEGER) AS slice_no, CAST(first + CAST(31 * k AS INTEGER) AS DATE) AS first_day,
+       CAST(least(first + CAST(31 * k + 30 AS INTEGER), last) AS DATE) AS last_day
+FROM w, range(0, CAST(ceil((last - first + 1) / 31.0) AS BIGINT)) AS r(k)
+WHERE last >= first
+"""
+
+RUN_INTERVAL_GAPS_SQL = """
+WITH ok AS (
+  SELECT CAST(data_interval_start AT TIME ZONE 'UTC' AS DATE) AS lo,
+         greatest(CAST(data_interval_start AT TIME ZONE 'UTC' AS DATE),
+                  CAST(data_interval_end AT TIME ZONE 'UTC' AS DATE) - 1) AS hi
+  FROM load_runs
+  WHERE state = 'success' AND data_interval_start IS NOT NULL AND data_interval_end IS NOT NULL
+), cov AS (
+  SELECT DISTINCT CAST(d AS DATE) AS d FROM ok, generate_series(lo, hi, INTERVAL 1 DAY) AS g(d)
+), cal AS (
+  SELECT CAST(d AS DATE) AS d FROM (SELECT min(d) AS a, max(d) AS b FROM cov), generate_series(a, b, INTERVAL 1 DAY) AS g(d)
+)
+SELECT cal.d AS gas_day, (SELECT max(d) FROM cov WHERE cov.d < cal.d) AS prev_covered,
+       (SELECT min(d) FROM cov WHERE cov.d > cal.d) AS next_covered
+FROM cal WHERE cal.d NOT IN (SELECT d FROM cov)
+"""
+
+RESPONSE_DEDUP_SQL = "SELECT DISTINCT * FROM feed_responses"

@@ -2,7 +2,9 @@
 
 import pytest
 
+from gaslake.jobs import quality as Q
 from gaslake.jobs import reports as R
+from gaslake.jobs import runs as U
 from gaslake.jobs import versions as V
 from tests.helpers import assert_same_rows, duck_rows
 
@@ -38,6 +40,22 @@ CASES.update({
     "mart_diff": (R.mart_diff, R.MART_DIFF_SQL),
 })
 
+CASES.update({
+    "null_measure_report": (Q.null_measure_report, Q.NULL_MEASURE_REPORT_SQL),
+    "unmatched_days": (Q.unmatched_days, Q.UNMATCHED_DAYS_SQL),
+    "multi_instant_days": (Q.multi_instant_days, Q.MULTI_INSTANT_DAYS_SQL),
+    "feed_coverage_gaps": (Q.feed_coverage_gaps, Q.FEED_COVERAGE_GAPS_SQL),
+    "day_version_counts": (Q.day_version_counts, Q.DAY_VERSION_COUNTS_SQL),
+    "load_batch_summary": (Q.load_batch_summary, Q.LOAD_BATCH_SUMMARY_SQL),
+    "first_load_lag": (Q.first_load_lag, Q.FIRST_LOAD_LAG_SQL),
+    "mart_reconcile": (Q.mart_reconcile, Q.MART_RECONCILE_SQL),
+    "table_is_empty": (U.table_is_empty, U.TABLE_IS_EMPTY_SQL),
+    "load_window": (U.load_window, U.LOAD_WINDOW_SQL),
+    "load_window_slices": (U.load_window_slices, U.LOAD_WINDOW_SLICES_SQL),
+    "run_interval_gaps": (U.run_interval_gaps, U.RUN_INTERVAL_GAPS_SQL),
+    "response_dedup": (U.response_dedup, U.RESPONSE_DEDUP_SQL),
+})
+
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
