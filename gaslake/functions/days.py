@@ -57,8 +57,8 @@ def parse_iso_instant(text: Column) -> Column:
 
 def parse_day_text(text: Column) -> Column:
     """Date of ``yyyy-MM-dd`` or ``d.M.yyyy`` text; null for anything else."""
-    iso = F.when(text.rlike(ISO_DATE_ONLY_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
-    dotted = F.when(text.rlike(DOTTED_DAY_PATTERN), F.try_to_date(text, F.lit("d.M.yyyy")))
+    iso = F.when(text.rlike(ISO_DATE_ONLY_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    dotted = F.when(text.rlike(DOTTED_DAY_PATTERN), F.try_to_date(text, "d.M.yyyy"))
     return F.coalesce(iso, dotted)
 
 

@@ -1,0 +1,118 @@
+"""Jobs that write: loads into raw tables, quarantines, publishing.
+
+Each job writes into fresh tables under the session's working folder
+(``gaslake.session``) and returns what it wrote, read back from storage.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gaslake.functions.days import midnight_in_zone, parse_day_text
+from gaslake.functions.numbers import locale_number_ok, parse_locale_number
+from gaslake.functions.records import PRICES, VOLUMES
+from gaslake.operators import records, versions
+from gaslake.plans import storage
+from gaslake.plans.ingest import ingest_feed, raw_schema
+from gaslake.plans.publish import publish_daily_mart
+from gaslake.session import new_work_path
+from gaslake.sources import delimited
+from gaslake.tables import (
+    DELIMITED_EXPORTS, FEED_RESPONSES, PRICE_MEASURES, RAW_PRICES, RAW_VOLUMES, read_table,
+)
+
+EXPORT_ZONE = "Europe/Moscow"
+
+
+def _written(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` as one load of a fresh table and read them back."""
+    table = new_work_path(spark, name)
+    storage.append_load(spark, rows, table, "all")
+    return storage.read_loads(spark, table, rows.schema)
+
+
+def ingest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate landed price responses and append accepted rows to a raw price table."""
+    responses = read_table(spark, tables_dir, FEED_RESPONSES)
+    return ingest_feed(spark, responses, PRICES, new_work_path(spark, RAW_PRICES),
+                       new_work_path(spark, "rejected_responses"))
+
+
+def ingest_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate landed volume responses and append accepted rows to a raw volume table."""
+    responses = read_table(spark, tables_dir, FEED_RESPONSES)
+    return ingest_feed(spark, responses, VOLUMES, new_work_path(spark, RAW_VOLUMES),
+                       new_work_path(spark, "rejected_responses"))
+
+
+def mart_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the first-version mart, publish it and read the live mart back."""
+    return publish_daily_mart(
+        spark, read_table(spark, tables_dir, RAW_PRICES), read_table(spark, tables_dir, RAW_VOLUMES),
+        new_work_path(spark, "mart"),
+    )
+
+
+def record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failing items, written to a quarantine table."""
+    rows = records.record_quarantine(read_table(spark, tables_dir, FEED_RESPONSES))
+    return _written(spark, rows, "item_quarantine")
+
+
+def response_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses failing before any item is read, written to a quarantine table."""
+    rows = records.response_quarantine(read_table(spark, tables_dir, FEED_RESPONSES))
+    return _written(spark, rows, "response_quarantine")
+
+
+def raw_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reduced price history, written as a new table; the raw table is untouched."""
+    rows = versions.raw_change_points(read_table(spark, tables_dir, RAW_PRICES), PRICE_MEASURES)
+    return _written(spark, rows, "price_change_points")
+
+
+def _exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, DELIMITED_EXPORTS)
+
+
+def delimited_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delimited.delimited_scan(_exports(spark, tables_dir))
+
+
+def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct day texts of the exports as dates and as local midnight in the export zone."""
+    texts = delimited.day_texts(_exports(spark, tables_dir)).distinct()
+    day = parse_day_text(F.col("day_text"))
+    return texts.select("day_text", day.alias("day"), midnight_in_zone(day, EXPORT_ZONE).alias("local_midnight"))
+
+
+def normalize_locale_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct number texts of the exports with their value and whether they parse."""
+    texts = delimited.value_texts(_exports(spark, tables_dir)).distinct()
+    text = F.col("value_text")
+    return texts.select("value_text", parse_locale_number(text).alias("value"), locale_number_ok(text).alias("ok"))
+
+
+def delimited_reject_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines that cannot become records, written to a quarantine table."""
+    return _written(spark, delimited.reject_lines(_exports(spark, tables_dir)), "line_quarantine")
+
+
+def delimited_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load accepted export files into raw tables; record rejected files.
+
+    The records are written once and both raw appends read from that copy,
+    so the rows returned are exactly the rows appended.
+    """
+    exports = _exports(spark, tables_dir)
+    columns = PRICE_MEASURES + ["trade_volume"]
+    loaded = _written(spark, delimited.delimited_records(exports, columns).join(
+        exports.select("export_id", "exported_at"), "export_id"), "delimited_records")
+    for model, name in ((PRICES, RAW_PRICES), (VOLUMES, RAW_VOLUMES)):
+        rows = loaded.where(F.col("feed") == model.feed).select(
+            "gas_day", *model.columns, records.new_row_id().alias("id"), F.col("exported_at").alias("created_dt")
+        )
+        storage.append_load(spark, rows.select(*raw_schema(model).fieldNames()), new_work_path(spark, name), "exports")
+    storage.append_load(spark, delimited.first_bad_lines(exports), new_work_path(spark, "rejected_exports"), "exports")
+    return loaded.select("export_id", "feed", "gas_day", *columns)

@@ -136,12 +136,13 @@ def new_row_id() -> Column:
 def accepted_items(responses: DataFrame, model: FeedModel) -> DataFrame:
     """Items of accepted responses of one feed, typed, before audit columns.
 
-    Columns: response_id, pos, received_at, gas_day and the feed's measures.
+    Columns: response_id, run_id, pos, received_at, gas_day and the feed's measures.
     """
     checked = checked_responses(dedup_responses(responses).where(F.col("feed") == model.feed))
     items = _exploded_items(checked.where(F.col("reason").isNull()))
     return items.select(
         "response_id",
+        "run_id",
         "pos",
         "received_at",
         day_instant(F.col("_item"), model).alias("gas_day"),
