@@ -51,19 +51,21 @@ def _feed_rows(responses: DataFrame, ok_loads: DataFrame, model: FeedModel) -> D
     return audited.select(*raw_schema(model).fieldNames(), run_load_id(F.col("run_id"), model.feed).alias(storage.LOAD_COLUMN))
 
 
-def _as_of(spark: SparkSession, table: str, model: FeedModel, last_run: int) -> DataFrame:
-    """Raw rows as they stood after run ``last_run``: earlier loads and that run's."""
+def _as_of(spark: SparkSession, base: DataFrame, table: str, model: FeedModel, last_run: int) -> DataFrame:
+    """Raw rows as they stood after run ``last_run``: the base rows, earlier loads and that run's."""
     schema = raw_schema(model)
     limit = f"run-{last_run:0{RUN_DIGITS}d}-~"
     with_load = T.StructType(list(schema.fields) + [T.StructField(storage.LOAD_COLUMN, T.StringType())])
     loads = spark.read.schema(with_load).parquet(table)
     keep = ~F.col(storage.LOAD_COLUMN).startswith("run-") | (F.col(storage.LOAD_COLUMN) <= F.lit(limit))
-    return loads.where(keep).select(*schema.fieldNames())
+    return base.select(*schema.fieldNames()).unionByName(loads.where(keep).select(*schema.fieldNames()))
 
 
 def daily_refresh(
     spark: SparkSession,
     responses: DataFrame,
+    base_prices: DataFrame,
+    base_volumes: DataFrame,
     prices_table: str,
     volumes_table: str,
     rejects_table: str,
@@ -71,6 +73,9 @@ def daily_refresh(
 ) -> DataFrame:
     """Load every run's responses, publish the mart of the last complete run.
 
+    A raw table is ``base_*`` (rows present before this pipeline appended
+    anything) plus the loads in ``*_table``.
+
     Returns the live mart (gas_day and the four measures); it has no row if
     no run ever loaded both feeds and no mart was published before.
     """
@@ -89,8 +94,8 @@ def daily_refresh(
     complete = ok_loads.groupBy("run_id").agg(F.count_distinct("feed").alias("n")).where("n = 2")
     last = complete.agg(F.max("run_id")).first()[0]
     if last is not None:
-        prices = _as_of(spark, prices_table, PRICES, last)
-        volumes = _as_of(spark, volumes_table, VOLUMES, last)
+        prices = _as_of(spark, base_prices, prices_table, PRICES, last)
+        volumes = _as_of(spark, base_volumes, volumes_table, VOLUMES, last)
         storage.publish_mart(spark, build_daily_mart(prices, volumes), mart_root)
     current = storage.read_current_mart(spark, mart_root, MART_SCHEMA)
     return current.select(*BUILT_SCHEMA.fieldNames())

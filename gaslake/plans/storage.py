@@ -26,20 +26,20 @@ LOAD_COLUMN = "load_id"
 POINTER = "_current"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     return bool(fs.exists(p))
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
+def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
+    fs, s = filesystem(spark, src)
+    _, d = filesystem(spark, dst)
     fs.mkdirs(d.getParent())
     return bool(fs.rename(s, d))
 
@@ -60,7 +60,7 @@ def append_load(spark: SparkSession, rows: DataFrame, table: str, load_id: str |
         return False
     staging = f"{table.rstrip('/')}/_staging/{load_id}-{uuid.uuid4().hex}"
     rows.write.mode("errorifexists").parquet(staging)
-    if not _rename(spark, staging, target):
+    if not rename_path(spark, staging, target):
         raise RuntimeError(f"could not move load {load_id} into {table}")
     return True
 
@@ -74,7 +74,7 @@ def append_loads(spark: SparkSession, rows: DataFrame, table: str) -> list[str]:
     """
     staging = f"{table.rstrip('/')}/_staging/batch-{uuid.uuid4().hex}"
     rows.write.partitionBy(LOAD_COLUMN).parquet(staging)
-    fs, folder = _fs(spark, staging)
+    fs, folder = filesystem(spark, staging)
     added = []
     for status in fs.listStatus(folder):
         name = str(status.getPath().getName())
@@ -83,7 +83,7 @@ def append_loads(spark: SparkSession, rows: DataFrame, table: str) -> list[str]:
         target = f"{table.rstrip('/')}/{name}"
         if path_exists(spark, target):
             continue
-        if not _rename(spark, f"{staging}/{name}", target):
+        if not rename_path(spark, f"{staging}/{name}", target):
             raise RuntimeError(f"could not move {name} into {table}")
         added.append(name.split("=", 1)[1])
     return added
@@ -128,13 +128,13 @@ def _point_to(spark: SparkSession, root: str, version: str) -> None:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     staged = f"{root}/_staging/pointer-{uuid.uuid4().hex}"
     spark.createDataFrame([(version,)], "version string").coalesce(1).write.text(staged)
-    if not _rename(spark, staged, f"{root}/{POINTER}/{stamp}-{uuid.uuid4().hex[:8]}"):
+    if not rename_path(spark, staged, f"{root}/{POINTER}/{stamp}-{uuid.uuid4().hex[:8]}"):
         raise RuntimeError(f"could not switch {root} to {version}")
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the live mart version, or None before the first publish."""
-    fs, folder = _fs(spark, f"{root.rstrip('/')}/{POINTER}")
+    fs, folder = filesystem(spark, f"{root.rstrip('/')}/{POINTER}")
     if not fs.exists(folder):
         return None
     names = sorted(str(status.getPath().getName()) for status in fs.listStatus(folder))
