@@ -12,13 +12,14 @@ from pyspark.sql import types as T
 from gaslake.functions.records import PRICES, VOLUMES
 from gaslake.operators.mart import build_daily_mart
 from gaslake.plans import storage
+from gaslake.plans.backfill import sliced_backfill as backfill
 from gaslake.plans.ingest import ingest_feed, raw_schema
 from gaslake.plans.publish import BUILT_SCHEMA, read_mart_table, refresh_mart_incrementally, write_mart_table
 from gaslake.plans.refresh import daily_refresh as run_daily_refresh
 from gaslake.session import new_work_path
 from gaslake.streaming import responses as streams
 from gaslake.streaming.keyed import read_latest
-from gaslake.tables import FEED_RESPONSES, RAW_PRICES, RAW_VOLUMES, SCHEMAS, read_table
+from gaslake.tables import FEED_RESPONSES, LOAD_RUNS, RAW_PRICES, RAW_VOLUMES, SCHEMAS, read_table
 
 LANDING_FILE = f"{FEED_RESPONSES}.parquet"
 
@@ -117,3 +118,14 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         new_work_path(spark, RAW_PRICES), new_work_path(spark, RAW_VOLUMES),
         new_work_path(spark, "rejected_responses"), new_work_path(spark, "mart"),
     )
+
+
+def sliced_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill both feeds slice by slice from the landed responses of every run."""
+    runs = read_table(spark, tables_dir, LOAD_RUNS)
+    responses = read_table(spark, tables_dir, FEED_RESPONSES)
+    statuses = [
+        backfill(spark, runs, responses, model, new_work_path(spark, name))
+        for model, name in ((PRICES, RAW_PRICES), (VOLUMES, RAW_VOLUMES))
+    ]
+    return statuses[0].unionByName(statuses[1])
