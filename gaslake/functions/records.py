@@ -96,23 +96,44 @@ def day_instant(item: Column, model: FeedModel) -> Column:
     return parse_iso_instant(day_text(item, model))
 
 
-def item_reason(item: Column, model: FeedModel) -> Column:
-    """First rule an item breaks, or null when it fits the model."""
+def item_facts(item: Column, model: FeedModel) -> Column:
+    """Per model key: its variant type (null when absent) and its text if a string.
+
+    Each key is looked up once; the rules below only read this struct.
+    """
+    fields = []
+    for i, key in enumerate(model.keys):
+        value = _field(item, key)
+        fields.append(F.schema_of_variant(value).alias(f"t{i}"))
+        fields.append(F.try_variant_get(value, "$", "string").alias(f"s{i}"))
+    return F.struct(*fields)
+
+
+def reason_from_facts(facts: Column, model: FeedModel) -> Column:
+    """First rule broken, read from ``item_facts``: missing key, bad day, bad number."""
+    kinds = [facts[f"t{i}"] for i in range(len(model.keys))]
+    texts = [facts[f"s{i}"] for i in range(len(model.keys))]
     missing = F.lit(False)
-    for key in model.keys:
-        missing = missing | _field(item, key).isNull()
+    for kind in kinds:
+        missing = missing | kind.isNull()
+    day_ok = (kinds[0] == "STRING") & parse_iso_instant(texts[0]).isNotNull()
     bad_number = F.lit(False)
-    for key in model.measures:
-        value = _field(item, key)
-        ok = F.is_variant_null(value) | _is_number(value) | _text(value).rlike(NUMERIC_TEXT_PATTERN)
+    for kind, text in zip(kinds[1:], texts[1:]):
+        numeric = kind.isin(*NUMERIC_VARIANT_TYPES) | kind.startswith("DECIMAL")
+        ok = (kind == "VOID") | numeric | ((kind == "STRING") & text.rlike(NUMERIC_TEXT_PATTERN))
         bad_number = bad_number | ~F.coalesce(ok, F.lit(False))
     return (
         F.when(missing, F.lit(MISSING_KEY))
-        .when(day_instant(item, model).isNull(), F.lit(BAD_DAY))
+        .when(~F.coalesce(day_ok, F.lit(False)), F.lit(BAD_DAY))
         .when(bad_number, F.lit(BAD_NUMBER))
     )
 
 
+def item_reason(item: Column, model: FeedModel) -> Column:
+    """First rule an item breaks, or null when it fits the model."""
+    return reason_from_facts(item_facts(item, model), model)
+
+
 def feed_item_reason(feed: Column, item: Column) -> Column:
     """``item_reason`` under the model of the row's feed."""
     out = None
@@ -141,9 +162,15 @@ def response_reason(http_status: Column, body: Column, parsed: Column, items: Co
     )
 
 
+def item_reasons(items: Column, model: FeedModel) -> Column:
+    """Array of (pos, reason) per item: facts are extracted once per item, then judged."""
+    facts = F.transform(items, lambda x: item_facts(x, model))
+    return F.transform(facts, lambda f, i: F.struct(i.alias("pos"), reason_from_facts(f, model).alias("reason")))
+
+
 def first_bad_item(feed: Column, items: Column) -> Column:
     """Struct ``(pos, reason)`` of the first failing item, or null."""
-    checked = F.transform(
-        items, lambda x, i: F.struct(i.alias("pos"), feed_item_reason(feed, x).alias("reason"))
-    )
+    checked = None
+    for name, model in MODELS.items():
+        checked = (F.when if checked is None else checked.when)(feed == name, item_reasons(items, model))
     return F.try_element_at(F.filter(checked, lambda r: r["reason"].isNotNull()), F.lit(1))

@@ -62,10 +62,7 @@ def validate_records(responses: DataFrame) -> DataFrame:
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """Rejected distinct responses with the reason and first failing item."""
-    checked = checked_responses(dedup_responses(responses))
-    return checked.where(F.col("reason").isNotNull()).select(
-        "response_id", "feed", "reason", F.col("bad_pos").alias("pos")
-    )
+    return rejected_of(checked_responses(dedup_responses(responses)))
 
 
 def response_quarantine(responses: DataFrame) -> DataFrame:
@@ -139,7 +136,13 @@ def accepted_items(responses: DataFrame, model: FeedModel) -> DataFrame:
     Columns: response_id, run_id, pos, received_at, gas_day and the feed's measures.
     """
     checked = checked_responses(dedup_responses(responses).where(F.col("feed") == model.feed))
-    items = _exploded_items(checked.where(F.col("reason").isNull()))
+    return accepted_items_of(checked, model)
+
+
+def accepted_items_of(checked: DataFrame, model: FeedModel) -> DataFrame:
+    """``accepted_items`` from responses already passed through ``checked_responses``."""
+    mine = checked.where((F.col("feed") == model.feed) & F.col("reason").isNull())
+    items = _exploded_items(mine)
     return items.select(
         "response_id",
         "run_id",
@@ -150,6 +153,13 @@ def accepted_items(responses: DataFrame, model: FeedModel) -> DataFrame:
     )
 
 
+def rejected_of(checked: DataFrame) -> DataFrame:
+    """Rejected responses with reason and failing position, from checked responses."""
+    return checked.where(F.col("reason").isNotNull()).select(
+        "response_id", "feed", "reason", F.col("bad_pos").alias("pos")
+    )
+
+
 def with_audit_columns(items: DataFrame) -> DataFrame:
     """A new unique ``id`` per row and the response's arrival as ``created_dt``."""
     return items.withColumn("id", new_row_id()).withColumn("created_dt", F.col("received_at"))
@@ -192,7 +202,7 @@ def response_window_check(responses: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "accepted_items", "checked_responses", "dedup_responses", "item_reason", "json_items_explode",
+    "accepted_items", "accepted_items_of", "checked_responses", "rejected_of", "dedup_responses", "item_reason", "json_items_explode",
     "raw_rows", "record_quarantine", "rejected_responses", "response_quarantine",
     "response_window_check", "typed_records", "validate_records", "with_audit_columns",
 ]

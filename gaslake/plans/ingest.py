@@ -50,9 +50,10 @@ def ingest_feed(
     load_id = load_id or uuid.uuid4().hex
     schema = raw_schema(model)
     storage.ensure_table(spark, raw_table, schema)
-    rows = records.raw_rows(responses, model).select(*schema.fieldNames())
-    written = storage.append_load(spark, rows, raw_table, load_id)
+    # The rows appended and the rejects recorded come from the same deterministic check.
+    checked = records.checked_responses(records.dedup_responses(responses.where(F.col("feed") == model.feed)))
+    items = records.with_audit_columns(records.accepted_items_of(checked, model))
+    written = storage.append_load(spark, items.select(*schema.fieldNames()), raw_table, load_id)
     if written:
-        rejected = records.rejected_responses(responses.where(F.col("feed") == model.feed))
-        storage.append_load(spark, rejected, rejects_table, load_id)
+        storage.append_load(spark, records.rejected_of(checked), rejects_table, load_id)
     return storage.read_loads(spark, storage.load_path(raw_table, load_id), schema)

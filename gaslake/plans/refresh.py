@@ -36,18 +36,17 @@ def run_load_id(run_id, feed: str):
     return F.concat(F.lit("run-"), F.lpad(run_id.cast("string"), RUN_DIGITS, "0"), F.lit(f"-{feed}"))
 
 
-def load_outcomes(responses: DataFrame) -> DataFrame:
+def load_outcomes(checked: DataFrame) -> DataFrame:
     """Per run and feed: whether the load succeeds (every response accepted)."""
-    checked = records.checked_responses(records.dedup_responses(responses))
     return checked.groupBy("run_id", "feed").agg(
         F.bool_and(F.col("reason").isNull()).alias("ok"),
         F.count(F.lit(1)).alias("n_responses"),
     )
 
 
-def _feed_rows(responses: DataFrame, ok_loads: DataFrame, model: FeedModel) -> DataFrame:
-    mine = responses.join(ok_loads.where(F.col("feed") == model.feed), ["run_id", "feed"], "left_semi")
-    audited = records.with_audit_columns(records.accepted_items(mine, model))
+def _feed_rows(checked: DataFrame, ok_loads: DataFrame, model: FeedModel) -> DataFrame:
+    mine = checked.join(ok_loads.where(F.col("feed") == model.feed), ["run_id", "feed"], "left_semi")
+    audited = records.with_audit_columns(records.accepted_items_of(mine, model))
     return audited.select(*raw_schema(model).fieldNames(), run_load_id(F.col("run_id"), model.feed).alias(storage.LOAD_COLUMN))
 
 
@@ -79,18 +78,17 @@ def daily_refresh(
     Returns the live mart (gas_day and the four measures); it has no row if
     no run ever loaded both feeds and no mart was published before.
     """
-    landed = records.dedup_responses(responses)
-    outcomes = load_outcomes(landed)
-    ok_loads = outcomes.where("ok").select("run_id", "feed")
+    # Loads, rejects and outcomes all derive from one deterministic check of each response.
+    checked = records.checked_responses(records.dedup_responses(responses))
+    ok_loads = load_outcomes(checked).where("ok").select("run_id", "feed")
     for model, table in ((PRICES, prices_table), (VOLUMES, volumes_table)):
         storage.ensure_table(spark, table, raw_schema(model))
-        storage.append_loads(spark, _feed_rows(landed, ok_loads, model), table)
-    rejected = records.rejected_responses(landed).withColumn(
+        storage.append_loads(spark, _feed_rows(checked, ok_loads, model), table)
+    rejected = records.rejected_of(checked).withColumn(
         storage.LOAD_COLUMN, F.concat(F.lit("response-"), F.col("response_id").cast("string"))
     )
     storage.ensure_table(spark, rejects_table, REJECTS_SCHEMA)
     storage.append_loads(spark, rejected, rejects_table)
-
     complete = ok_loads.groupBy("run_id").agg(F.count_distinct("feed").alias("n")).where("n = 2")
     last = complete.agg(F.max("run_id")).first()[0]
     if last is not None:
