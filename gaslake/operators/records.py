@@ -1,8 +1,11 @@
 """Landed API responses: dedup, validation, quarantine and typed records.
 
-A response is a batch: it loads whole or not at all.  Each response is
-parsed and checked inside one task (``functions.records``); only the
-removal of repeated landings needs a shuffle, keyed by ``response_id``.
+A response is a batch: it loads whole or not at all.  Each landing is
+parsed and checked inside its own task (``functions.records``).  Repeated
+landings are whole-row copies, so they give identical verdicts and items;
+instead of shuffling raw bodies to remove them first, each job removes
+them from its own narrow output (verdicts keyed by ``response_id``, items
+keyed by ``response_id`` and position), which moves far fewer bytes.
 """
 
 from __future__ import annotations
@@ -48,32 +51,35 @@ def checked_responses(responses: DataFrame) -> DataFrame:
     ).drop("_bad")
 
 
+ITEM_KEY = ["response_id", "pos"]
+
+
 def validate_records(responses: DataFrame) -> DataFrame:
     """Verdict per distinct response: accepted, or the first reason it fails."""
-    checked = checked_responses(dedup_responses(responses))
+    checked = checked_responses(responses)
     return checked.select(
         "response_id",
         "feed",
         F.col("reason").isNull().alias("accepted"),
         "reason",
         F.when(F.col("_items").isNotNull(), F.size("_items")).cast("int").alias("n_items"),
-    )
+    ).dropDuplicates(["response_id"])
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """Rejected distinct responses with the reason and first failing item."""
-    return rejected_of(checked_responses(dedup_responses(responses)))
+    return rejected_of(checked_responses(responses))
 
 
 def response_quarantine(responses: DataFrame) -> DataFrame:
     """Responses that fail before any item is read, with the API's error text."""
-    checked = checked_responses(dedup_responses(responses))
+    checked = checked_responses(responses)
     level = response_reason(F.col("http_status"), F.col("body"), F.col("_parsed"), F.col("_items"))
     message = F.try_variant_get(F.col("_parsed"), "$.errors[0].errorMessage", "string")
     return checked.where(level.isNotNull()).select(
         "response_id", "run_id", "feed", "http_status", "received_at",
         level.alias("reason"), message.alias("error_message"),
-    )
+    ).dropDuplicates(["response_id"])
 
 
 def _exploded_items(checked: DataFrame) -> DataFrame:
@@ -105,24 +111,24 @@ def json_items_explode(responses: DataFrame) -> DataFrame:
 
 def record_quarantine(responses: DataFrame) -> DataFrame:
     """Every item breaking the record model, with its position, text and reason."""
-    checked = checked_responses(dedup_responses(responses)).where(F.col("_items").isNotNull())
+    checked = checked_responses(responses).where(F.col("_items").isNotNull())
     items = _exploded_items(checked)
     reason = feed_item_reason(F.col("feed"), F.col("_item"))
     return items.where(reason.isNotNull()).select(
         "response_id", "feed", "pos", F.to_json("_item").alias("item"), reason.alias("reason")
-    )
+    ).dropDuplicates(ITEM_KEY)
 
 
 def typed_records(responses: DataFrame, model: FeedModel) -> DataFrame:
     """Items of one feed mapped to the typed record, unvalidated."""
-    checked = checked_responses(dedup_responses(responses).where(F.col("feed") == model.feed))
+    checked = checked_responses(responses.where(F.col("feed") == model.feed))
     items = _exploded_items(checked.where(F.col("_items").isNotNull()))
     return items.select(
         "response_id",
         "pos",
         day_text(F.col("_item"), model).alias("gas_day_text"),
         *[measure_value(F.col("_item"), key).alias(col) for key, col in model.measures.items()],
-    )
+    ).dropDuplicates(ITEM_KEY)
 
 
 def new_row_id() -> Column:
@@ -135,12 +141,14 @@ def accepted_items(responses: DataFrame, model: FeedModel) -> DataFrame:
 
     Columns: response_id, run_id, pos, received_at, gas_day and the feed's measures.
     """
-    checked = checked_responses(dedup_responses(responses).where(F.col("feed") == model.feed))
-    return accepted_items_of(checked, model)
+    return accepted_items_of(checked_responses(responses.where(F.col("feed") == model.feed)), model)
 
 
 def accepted_items_of(checked: DataFrame, model: FeedModel) -> DataFrame:
-    """``accepted_items`` from responses already passed through ``checked_responses``."""
+    """``accepted_items`` from landings already passed through ``checked_responses``.
+
+    Each (response_id, pos) appears once, however often the response landed.
+    """
     mine = checked.where((F.col("feed") == model.feed) & F.col("reason").isNull())
     items = _exploded_items(mine)
     return items.select(
@@ -150,14 +158,14 @@ def accepted_items_of(checked: DataFrame, model: FeedModel) -> DataFrame:
         "received_at",
         day_instant(F.col("_item"), model).alias("gas_day"),
         *[measure_value(F.col("_item"), key).alias(col) for key, col in model.measures.items()],
-    )
+    ).dropDuplicates(ITEM_KEY)
 
 
 def rejected_of(checked: DataFrame) -> DataFrame:
-    """Rejected responses with reason and failing position, from checked responses."""
+    """Rejected responses with reason and failing position, each response once."""
     return checked.where(F.col("reason").isNotNull()).select(
         "response_id", "feed", "reason", F.col("bad_pos").alias("pos")
-    )
+    ).dropDuplicates(["response_id"])
 
 
 def with_audit_columns(items: DataFrame) -> DataFrame:
@@ -173,7 +181,7 @@ def raw_rows(responses: DataFrame, model: FeedModel) -> DataFrame:
 
 def response_window_check(responses: DataFrame) -> DataFrame:
     """Whether each response returned only days inside the window it asked for."""
-    checked = checked_responses(dedup_responses(responses)).where(F.col("_items").isNotNull())
+    checked = checked_responses(responses).where(F.col("_items").isNotNull())
     request = F.try_parse_json(F.col("request_body"))
 
     def bound(key: str) -> Column:
@@ -198,11 +206,11 @@ def response_window_check(responses: DataFrame) -> DataFrame:
         "response_id", "feed", "requested_start", "requested_end", "n_items",
         F.array_min("_days").alias("first_day"), F.array_max("_days").alias("last_day"),
         F.size(outside).cast("bigint").alias("n_outside"),
-    )
+    ).dropDuplicates(["response_id"])
 
 
 __all__ = [
-    "accepted_items", "accepted_items_of", "checked_responses", "rejected_of", "dedup_responses", "item_reason", "json_items_explode",
-    "raw_rows", "record_quarantine", "rejected_responses", "response_quarantine",
-    "response_window_check", "typed_records", "validate_records", "with_audit_columns",
+    "accepted_items", "accepted_items_of", "checked_responses", "dedup_responses", "item_reason",
+    "json_items_explode", "raw_rows", "record_quarantine", "rejected_of", "rejected_responses",
+    "response_quarantine", "response_window_check", "typed_records", "validate_records", "with_audit_columns",
 ]

@@ -51,7 +51,7 @@ def ingest_feed(
     schema = raw_schema(model)
     storage.ensure_table(spark, raw_table, schema)
     # The rows appended and the rejects recorded come from the same deterministic check.
-    checked = records.checked_responses(records.dedup_responses(responses.where(F.col("feed") == model.feed)))
+    checked = records.checked_responses(responses.where(F.col("feed") == model.feed))
     items = records.with_audit_columns(records.accepted_items_of(checked, model))
     written = storage.append_load(spark, items.select(*schema.fieldNames()), raw_table, load_id)
     if written:

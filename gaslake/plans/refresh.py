@@ -40,7 +40,7 @@ def load_outcomes(checked: DataFrame) -> DataFrame:
     """Per run and feed: whether the load succeeds (every response accepted)."""
     return checked.groupBy("run_id", "feed").agg(
         F.bool_and(F.col("reason").isNull()).alias("ok"),
-        F.count(F.lit(1)).alias("n_responses"),
+        F.count_distinct("response_id").alias("n_responses"),
     )
 
 
@@ -79,7 +79,7 @@ def daily_refresh(
     no run ever loaded both feeds and no mart was published before.
     """
     # Loads, rejects and outcomes all derive from one deterministic check of each response.
-    checked = records.checked_responses(records.dedup_responses(responses))
+    checked = records.checked_responses(responses)
     ok_loads = load_outcomes(checked).where("ok").select("run_id", "feed")
     for model, table in ((PRICES, prices_table), (VOLUMES, volumes_table)):
         storage.ensure_table(spark, table, raw_schema(model))
