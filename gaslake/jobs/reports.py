@@ -199,3 +199,20 @@ WHERE p.gas_day IS NULL OR n.gas_day IS NULL
    OR n.ref_price_eur_tcm IS DISTINCT FROM p.ref_price_eur_tcm OR n.ref_price_tl_tcm IS DISTINCT FROM p.ref_price_tl_tcm
    OR n.ref_price_usd_tcm IS DISTINCT FROM p.ref_price_usd_tcm OR n.trade_volume IS DISTINCT FROM p.trade_volume
 """
+
+
+def implied_fx_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.implied_fx_rates(_mart(spark, tables_dir))
+
+
+IMPLIED_FX_RATES_SQL = f"""
+WITH {COMPACT_MART_CTE}
+SELECT gas_day,
+       CASE WHEN ref_price_eur_tcm <> 0 AND ref_price_tl_tcm <> 0
+            THEN CAST(ref_price_tl_tcm AS DOUBLE) / CAST(ref_price_eur_tcm AS DOUBLE) END AS eur_try,
+       CASE WHEN ref_price_usd_tcm <> 0 AND ref_price_tl_tcm <> 0
+            THEN CAST(ref_price_tl_tcm AS DOUBLE) / CAST(ref_price_usd_tcm AS DOUBLE) END AS usd_try,
+       CASE WHEN ref_price_eur_tcm <> 0 AND ref_price_usd_tcm <> 0
+            THEN CAST(ref_price_usd_tcm AS DOUBLE) / CAST(ref_price_eur_tcm AS DOUBLE) END AS eur_usd
+FROM m
+"""

@@ -199,3 +199,29 @@ SELECT id, {_dec('ref_price_eur_tcm')} AS ref_price_eur_tcm, {_dec('ref_price_tl
        {_dec('ref_price_usd_tcm')} AS ref_price_usd_tcm, {_dec('ref_price_usd_mmbtu')} AS ref_price_usd_mmbtu
 FROM gas_reference_prices
 """
+
+
+def revision_settling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per price instant: loads, corrections and hours until the last correction."""
+    return versions.revision_settling(read_table(spark, tables_dir, RAW_PRICES), PRICE_MEASURES)
+
+
+REVISION_SETTLING_SQL = """
+WITH r AS (
+  SELECT gas_day, created_dt, row_number() OVER w AS rn,
+         (ref_price_eur_tcm IS DISTINCT FROM lag(ref_price_eur_tcm) OVER w
+          OR ref_price_tl_tcm IS DISTINCT FROM lag(ref_price_tl_tcm) OVER w
+          OR ref_price_usd_tcm IS DISTINCT FROM lag(ref_price_usd_tcm) OVER w
+          OR ref_price_usd_mmbtu IS DISTINCT FROM lag(ref_price_usd_mmbtu) OVER w) AS diff
+  FROM gas_reference_prices
+  WINDOW w AS (PARTITION BY gas_day ORDER BY created_dt ASC NULLS LAST, id ASC)
+), a AS (
+  SELECT gas_day, count(*) AS n_loads, count(*) FILTER (WHERE rn > 1 AND diff) AS n_changes,
+         arg_max_null(created_dt, rn) FILTER (WHERE rn = 1) AS first_loaded,
+         arg_max_null(created_dt, rn) FILTER (WHERE rn = 1 OR (rn > 1 AND diff)) AS last_changed
+  FROM r GROUP BY gas_day
+)
+SELECT gas_day, n_loads, n_changes, first_loaded, last_changed,
+       CAST(epoch_us(last_changed) - epoch_us(first_loaded) AS DOUBLE) / 3600000000.0 AS settle_hours
+FROM a
+"""

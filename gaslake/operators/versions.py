@@ -206,3 +206,33 @@ def volume_revision_audit(volumes: DataFrame) -> DataFrame:
     return out.join(distinct, KEY).select(
         "gas_day", "n_versions", "first_volume", "last_volume", "n_values", "revised"
     )
+
+
+def revision_settling(prices: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """How long corrections kept arriving for each price instant.
+
+    Per instant: n_loads, n_changes (later loads whose prices differ from the
+    load before), first_loaded (load time of the first load), last_changed
+    (load time of the last load that changed a value, the first load if
+    none did) and settle_hours between the two.  The spread of settle_hours
+    tells how far back a load must reach to pick up corrections.
+    """
+    numbered = number_loads(prices, list(measures))
+    changed = F.lit(False)
+    for m in measures:
+        changed = changed | differs(F.col(m), F.col(f"prev_{m}"))
+    marked = numbered.withColumn("_changed", (F.col("rn") > 1) & changed)
+    point = F.when((F.col("rn") == 1) | F.col("_changed"), F.struct("rn", "created_dt"))
+    per_instant = marked.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("n_loads"),
+        F.count(F.when(F.col("_changed"), 1)).alias("n_changes"),
+        F.min(point).alias("_first"),
+        F.max(point).alias("_last"),
+    )
+    hours = (F.unix_micros("_last.created_dt") - F.unix_micros("_first.created_dt")).cast("double") / 3_600_000_000.0
+    return per_instant.select(
+        KEY, "n_loads", "n_changes",
+        F.col("_first.created_dt").alias("first_loaded"),
+        F.col("_last.created_dt").alias("last_changed"),
+        hours.alias("settle_hours"),
+    )

@@ -54,6 +54,8 @@ CASES.update({
     "load_window_slices": (U.load_window_slices, U.LOAD_WINDOW_SLICES_SQL),
     "run_interval_gaps": (U.run_interval_gaps, U.RUN_INTERVAL_GAPS_SQL),
     "response_dedup": (U.response_dedup, U.RESPONSE_DEDUP_SQL),
+    "implied_fx_rates": (R.implied_fx_rates, R.IMPLIED_FX_RATES_SQL),
+    "revision_settling": (V.revision_settling, V.REVISION_SETTLING_SQL),
 })
 
 
