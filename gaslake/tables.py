@@ -85,3 +85,15 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table of a tables folder with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+
+
+def register_views(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register tables of a folder as temporary views, for ad-hoc ``spark.sql``.
+
+    Each view reads its table with the declared schema, so SQL over the views
+    gets the same pruning and pushdown as the DataFrame jobs.
+    """
+    names = names or list(SCHEMAS)
+    for name in names:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+    return names

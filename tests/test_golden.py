@@ -177,3 +177,11 @@ def test_load_window_slices_cover_each_day_once(spark):
     assert days[0] == dt.date(2025, 3, 1) - dt.timedelta(days=360) and days[-1] == dt.date(2025, 3, 2)
     assert len(days) == len(set(days)) == 362
     assert all((s.last_day - s.first_day).days == 30 for s in slices[:-1])
+
+
+def test_sql_over_registered_views(spark, data_dir):
+    from gaslake.tables import register_views
+
+    register_views(spark, f"{data_dir}/sf0.01", ["gas_trade_volume"])
+    n = spark.sql("SELECT count(DISTINCT gas_day) AS n FROM gas_trade_volume").collect()[0].n
+    assert n == versions.first_version(spark.table("gas_trade_volume")).count()
