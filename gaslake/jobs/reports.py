@@ -216,3 +216,46 @@ SELECT gas_day,
             THEN CAST(ref_price_usd_tcm AS DOUBLE) / CAST(ref_price_eur_tcm AS DOUBLE) END AS eur_usd
 FROM m
 """
+
+# Float-valued reports: compared in tests to about nine significant digits.
+
+PRICE_MOVING_AVERAGE_SQL = f"""
+WITH {COMPACT_MART_CTE}
+SELECT gas_day,
+       CAST(avg(ref_price_tl_tcm) OVER w7 AS DOUBLE) AS ma7, count(ref_price_tl_tcm) OVER w7 AS n7,
+       CAST(avg(ref_price_tl_tcm) OVER w30 AS DOUBLE) AS ma30, count(ref_price_tl_tcm) OVER w30 AS n30
+FROM m
+WINDOW w7 AS (ORDER BY gas_day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW),
+       w30 AS (ORDER BY gas_day RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+MONTHLY_PRICE_SUMMARY_SQL = f"""
+WITH {COMPACT_MART_CTE}
+SELECT CAST(date_trunc('month', gas_day) AS DATE) AS month, count(*) AS n_days,
+       CAST(avg(ref_price_tl_tcm) AS DOUBLE) AS avg_tl, min(ref_price_tl_tcm) AS min_tl, max(ref_price_tl_tcm) AS max_tl,
+       CAST(avg(ref_price_eur_tcm) AS DOUBLE) AS avg_eur, min(ref_price_eur_tcm) AS min_eur,
+       max(ref_price_eur_tcm) AS max_eur
+FROM m GROUP BY 1
+"""
+
+PRICE_VOLUME_CORRELATION_SQL = f"""
+WITH {COMPACT_MART_CTE},
+p AS (SELECT CAST(date_trunc('month', gas_day) AS DATE) AS month,
+             CASE WHEN trade_volume IS NOT NULL THEN CAST(ref_price_tl_tcm AS DOUBLE) END AS x,
+             CASE WHEN ref_price_tl_tcm IS NOT NULL THEN CAST(trade_volume AS DOUBLE) END AS y FROM m)
+SELECT month, count(x) AS n_pairs,
+       CASE WHEN count(x) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(y, x) END AS corr
+FROM p GROUP BY month
+"""
+
+PRICE_VOLUME_FIT_SQL = f"""
+WITH {COMPACT_MART_CTE},
+p AS (SELECT CAST(year(gas_day) AS INTEGER) AS year, CAST(ref_price_tl_tcm AS DOUBLE) AS x,
+             CAST(trade_volume AS DOUBLE) AS y FROM m
+      WHERE ref_price_tl_tcm IS NOT NULL AND trade_volume IS NOT NULL)
+SELECT year, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) * corr(x, y) END AS r2
+FROM p GROUP BY year
+"""

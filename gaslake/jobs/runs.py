@@ -120,3 +120,13 @@ FROM cal WHERE cal.d NOT IN (SELECT d FROM cov)
 """
 
 RESPONSE_DEDUP_SQL = "SELECT DISTINCT * FROM feed_responses"
+
+# Float-valued: compared in tests to about nine significant digits.
+RUN_OUTCOMES_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', data_interval_start AT TIME ZONE 'UTC') AS DATE) AS month, count(*) AS n_runs,
+       count(*) FILTER (WHERE state = 'success') AS n_success,
+       count(*) FILTER (WHERE state IN ('failed', 'upstream_failed')) AS n_failed,
+       count(*) FILTER (WHERE state IS NULL OR state NOT IN ('success', 'failed', 'upstream_failed')) AS n_open,
+       avg(CAST(epoch_us(ended_at) - epoch_us(started_at) AS DOUBLE) / 1000000.0) AS avg_duration_s
+FROM load_runs GROUP BY 1
+"""

@@ -9,10 +9,11 @@ runs, not the size of any raw table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaslake.functions.days import calendar_date, iso_utc_seconds, month_start
+from gaslake.operators.ordered import nearest_marks
 
 
 def is_empty(table: DataFrame) -> Column:
@@ -100,15 +101,10 @@ def run_interval_gaps(runs: DataFrame) -> DataFrame:
     span = covered.agg(F.min("gas_day").alias("lo"), F.max("gas_day").alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("gas_day"))
     marked = calendar.join(covered.withColumn("hit", F.col("gas_day")), "gas_day", "left")
-    # Nearest covered dates on either side; the calendar has one row per day.
-    before = Window.orderBy("gas_day").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.orderBy("gas_day").rowsBetween(1, Window.unboundedFollowing)
-    return marked.select(
-        "gas_day",
-        "hit",
-        F.last("hit", ignorenulls=True).over(before).alias("prev_covered"),
-        F.first("hit", ignorenulls=True).over(after).alias("next_covered"),
-    ).where(F.col("hit").isNull()).drop("hit")
+    near = nearest_marks(marked, "gas_day", "hit")
+    return near.where(F.col("hit").isNull()).select(
+        "gas_day", F.col("mark_before").alias("prev_covered"), F.col("mark_after").alias("next_covered")
+    )
 
 
 def run_outcomes_by_month(runs: DataFrame) -> DataFrame:
