@@ -117,6 +117,14 @@ def ingest_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         load = f"batch-{batch_id:012d}"
+        # Several tables are written from one micro-batch: keep its rows instead of re-running the batch.
+        batch = batch.persist()
+        try:
+            _write_batch(spark, batch, load)
+        finally:
+            batch.unpersist()
+
+    def _write_batch(spark: SparkSession, batch: DataFrame, load: str) -> None:
         items = batch.transform(_batch_items)
         storage.append_load(spark, items, items_table, load)
         written = storage.read_loads(spark, storage.load_path(items_table, load), items.schema)
