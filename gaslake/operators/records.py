@@ -76,16 +76,31 @@ def response_quarantine(responses: DataFrame) -> DataFrame:
     checked = checked_responses(responses)
     level = response_reason(F.col("http_status"), F.col("body"), F.col("_parsed"), F.col("_items"))
     message = F.try_variant_get(F.col("_parsed"), "$.errors[0].errorMessage", "string")
-    return checked.where(level.isNotNull()).select(
+    failing = checked.select("*", level.alias("_level"), message.alias("_message"))
+    return where_once(failing, F.col("_level").isNotNull()).select(
         "response_id", "run_id", "feed", "http_status", "received_at",
-        level.alias("reason"), message.alias("error_message"),
+        F.col("_level").alias("reason"), F.col("_message").alias("error_message"),
     ).dropDuplicates(["response_id"])
 
 
-def _exploded_items(checked: DataFrame) -> DataFrame:
-    return checked.select("*", F.posexplode("_items").alias("pos", "_item")).withColumn(
-        "pos", F.col("pos").cast("int")
-    )
+def where_once(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows where ``condition`` holds, with the condition evaluated once per row.
+
+    A plain ``where`` on a column derived from the parsed body is pushed
+    below the projection with the column's expression inlined, which parses
+    the body again for each reference.  Filtering on the output of an outer
+    generator cannot be pushed down, so the projection computes every
+    derived column once.
+    """
+    keep = F.explode_outer(F.when(condition, F.array(F.lit(True)))).alias("_keep")
+    return df.select("*", keep).where(F.col("_keep").isNotNull()).drop("_keep")
+
+
+def exploded_items(checked: DataFrame, keep: Column | None = None) -> DataFrame:
+    """One row per item (``pos``, ``_item``) of the rows where ``keep`` holds."""
+    items = F.col("_items") if keep is None else F.when(keep, F.col("_items"))
+    exploded = checked.select("*", F.posexplode_outer(items).alias("pos", "_item"))
+    return exploded.where(F.col("pos").isNotNull()).withColumn("pos", F.col("pos").cast("int"))
 
 
 def json_items_explode(responses: DataFrame) -> DataFrame:
@@ -111,18 +126,17 @@ def json_items_explode(responses: DataFrame) -> DataFrame:
 
 def record_quarantine(responses: DataFrame) -> DataFrame:
     """Every item breaking the record model, with its position, text and reason."""
-    checked = checked_responses(responses).where(F.col("_items").isNotNull())
-    items = _exploded_items(checked)
-    reason = feed_item_reason(F.col("feed"), F.col("_item"))
-    return items.where(reason.isNotNull()).select(
-        "response_id", "feed", "pos", F.to_json("_item").alias("item"), reason.alias("reason")
+    items = exploded_items(checked_responses(responses))
+    judged = items.select("response_id", "feed", "pos", "_item",
+                          feed_item_reason(F.col("feed"), F.col("_item")).alias("reason"))
+    return where_once(judged, F.col("reason").isNotNull()).select(
+        "response_id", "feed", "pos", F.to_json("_item").alias("item"), "reason"
     ).dropDuplicates(ITEM_KEY)
 
 
 def typed_records(responses: DataFrame, model: FeedModel) -> DataFrame:
     """Items of one feed mapped to the typed record, unvalidated."""
-    checked = checked_responses(responses.where(F.col("feed") == model.feed))
-    items = _exploded_items(checked.where(F.col("_items").isNotNull()))
+    items = exploded_items(checked_responses(responses.where(F.col("feed") == model.feed)))
     return items.select(
         "response_id",
         "pos",
@@ -149,8 +163,7 @@ def accepted_items_of(checked: DataFrame, model: FeedModel) -> DataFrame:
 
     Each (response_id, pos) appears once, however often the response landed.
     """
-    mine = checked.where((F.col("feed") == model.feed) & F.col("reason").isNull())
-    items = _exploded_items(mine)
+    items = exploded_items(checked, (F.col("feed") == model.feed) & F.col("reason").isNull())
     return items.select(
         "response_id",
         "run_id",
@@ -163,7 +176,7 @@ def accepted_items_of(checked: DataFrame, model: FeedModel) -> DataFrame:
 
 def rejected_of(checked: DataFrame) -> DataFrame:
     """Rejected responses with reason and failing position, each response once."""
-    return checked.where(F.col("reason").isNotNull()).select(
+    return where_once(checked, F.col("reason").isNotNull()).select(
         "response_id", "feed", "reason", F.col("bad_pos").alias("pos")
     ).dropDuplicates(["response_id"])
 
@@ -181,7 +194,7 @@ def raw_rows(responses: DataFrame, model: FeedModel) -> DataFrame:
 
 def response_window_check(responses: DataFrame) -> DataFrame:
     """Whether each response returned only days inside the window it asked for."""
-    checked = checked_responses(responses).where(F.col("_items").isNotNull())
+    checked = where_once(checked_responses(responses), F.col("_items").isNotNull())
     request = F.try_parse_json(F.col("request_body"))
 
     def bound(key: str) -> Column:
@@ -210,7 +223,8 @@ def response_window_check(responses: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "accepted_items", "accepted_items_of", "checked_responses", "dedup_responses", "item_reason",
+    "accepted_items", "accepted_items_of", "checked_responses", "dedup_responses", "exploded_items", "item_reason",
     "json_items_explode", "raw_rows", "record_quarantine", "rejected_of", "rejected_responses",
-    "response_quarantine", "response_window_check", "typed_records", "validate_records", "with_audit_columns",
+    "response_quarantine", "response_window_check", "typed_records", "validate_records", "where_once",
+    "with_audit_columns",
 ]

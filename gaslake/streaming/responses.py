@@ -75,7 +75,7 @@ def dedup_to_table(stream: DataFrame, table: str, checkpoint: str) -> None:
 def quarantine_to_table(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Write every rejected response once, with its reason and failing item."""
     checked = records.checked_responses(unique_responses(stream))
-    rejects = checked.where(F.col("reason").isNotNull()).select(
+    rejects = records.where_once(checked, F.col("reason").isNotNull()).select(
         "response_id", "feed", "reason", F.col("bad_pos").alias("pos")
     )
     query = (
@@ -194,8 +194,7 @@ def latest_price_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
     changed dates are upserted into a keyed table (``streaming.keyed``).
     """
     checked = records.checked_responses(stream.where(F.col("feed") == PRICES.feed))
-    accepted = checked.where(F.col("reason").isNull())
-    items = accepted.select("response_id", "received_at", F.posexplode("_items").alias("pos", "_item"))
+    items = records.exploded_items(checked, F.col("reason").isNull())
     priced = items.select(
         calendar_date(day_instant(F.col("_item"), PRICES)).alias("gas_day"),
         F.struct(
