@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaslake.frames import where_once
 from gaslake.functions.days import calendar_date, parse_iso_instant
 from gaslake.functions.records import (
     MODELS,
@@ -83,19 +84,6 @@ def response_quarantine(responses: DataFrame) -> DataFrame:
     ).dropDuplicates(["response_id"])
 
 
-def where_once(df: DataFrame, condition: Column) -> DataFrame:
-    """Rows where ``condition`` holds, with the condition evaluated once per row.
-
-    A plain ``where`` on a column derived from the parsed body is pushed
-    below the projection with the column's expression inlined, which parses
-    the body again for each reference.  Filtering on the output of an outer
-    generator cannot be pushed down, so the projection computes every
-    derived column once.
-    """
-    keep = F.explode_outer(F.when(condition, F.array(F.lit(True)))).alias("_keep")
-    return df.select("*", keep).where(F.col("_keep").isNotNull()).drop("_keep")
-
-
 def exploded_items(checked: DataFrame, keep: Column | None = None) -> DataFrame:
     """One row per item (``pos``, ``_item``) of the rows where ``keep`` holds."""
     items = F.col("_items") if keep is None else F.when(keep, F.col("_items"))

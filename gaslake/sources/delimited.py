@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaslake.frames import where_once
 from gaslake.functions.days import MICROS_PER_DAY, parse_day_text
 from gaslake.functions.numbers import locale_number_ok, parse_locale_number
 from gaslake.functions.records import MODELS
@@ -37,16 +38,26 @@ def _lines(content: Column) -> Column:
     return F.filter(numbered, lambda x: x["line"] != "")
 
 
+def _split_files(exports: DataFrame) -> DataFrame:
+    """Adds ``header`` and ``_body`` (data lines with their numbers), computed once per file.
+
+    Later filters only read generator outputs, so Catalyst cannot push them
+    below this projection and split every file again for each reference.
+    """
+    lines = _lines(F.col("content"))
+    header = F.split(F.try_element_at(lines, F.lit(1))["line"], SEPARATOR, -1)
+    body = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
+    return exports.select("*", header.alias("header"), body.alias("_body"))
+
+
 def scan_lines(exports: DataFrame) -> DataFrame:
     """One row per data line: the header's fields and the line's fields.
 
     Keeps the input columns and adds ``line_no`` (position in the file,
     counting every line), ``line``, ``header`` and ``fields``.
     """
-    lines = _lines(F.col("content"))
-    header = F.split(F.try_element_at(lines, F.lit(1))["line"], SEPARATOR, -1)
-    body = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
-    rows = exports.select("*", header.alias("header"), F.explode(body).alias("_l"))
+    files = _split_files(exports)
+    rows = files.select("*", F.explode_outer("_body").alias("_l")).where(F.col("_l").isNotNull())
     return rows.select(
         *exports.columns, F.col("_l.line_no").alias("line_no"), F.col("_l.line").alias("line"),
         "header", F.split(F.col("_l.line"), SEPARATOR, -1).alias("fields"),
@@ -82,8 +93,10 @@ def line_reason(fields: Column, header: Column) -> Column:
 
 def reject_lines(exports: DataFrame) -> DataFrame:
     """Every data line that cannot become a record, with its reason."""
-    lines = scan_lines(exports).withColumn("reason", line_reason(F.col("fields"), F.col("header")))
-    return lines.where(F.col("reason").isNotNull()).select("export_id", "file_name", "line_no", "line", "reason")
+    lines = scan_lines(exports)
+    judged = lines.select("export_id", "file_name", "line_no", "line",
+                          line_reason(F.col("fields"), F.col("header")).alias("reason"))
+    return where_once(judged, F.col("reason").isNotNull())
 
 
 def delimited_records(exports: DataFrame, measures: list[str]) -> DataFrame:
@@ -94,11 +107,11 @@ def delimited_records(exports: DataFrame, measures: list[str]) -> DataFrame:
     (midnight UTC) and ``measures``, each filled from the header key of its
     feed's model and null otherwise.
     """
-    lines = _lines(F.col("content"))
-    header = F.split(F.try_element_at(lines, F.lit(1))["line"], SEPARATOR, -1)
-    body = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
-    has_bad = F.exists(body, lambda x: line_reason(F.split(x["line"], SEPARATOR, -1), header).isNotNull())
-    good = exports.where(~has_bad).select("export_id", "feed", header.alias("header"), F.explode(body).alias("_l"))
+    files = _split_files(exports)
+    has_bad = F.exists("_body", lambda x: line_reason(F.split(x["line"], SEPARATOR, -1), F.col("header")).isNotNull())
+    judged = files.select("export_id", "feed", "header", "_body", has_bad.alias("_has_bad"))
+    lines = F.explode_outer(F.when(~F.col("_has_bad"), F.col("_body"))).alias("_l")
+    good = judged.select("export_id", "feed", "header", lines).where(F.col("_l").isNotNull())
     good = good.withColumn("fields", F.split(F.col("_l.line"), SEPARATOR, -1))
     day = parse_day_text(F.col("fields")[0])
     gas_day = F.timestamp_micros(F.unix_date(day).cast("long") * MICROS_PER_DAY)
