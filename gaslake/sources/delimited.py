@@ -24,7 +24,7 @@ FIELD_COUNT, BAD_DAY, BAD_NUMBER = "field_count", "bad_day", "bad_number"
 
 def read_delimited_files(spark: SparkSession, path: str) -> DataFrame:
     """Text files as rows of (file_name, content), one row per whole file."""
-    return spark.read.option("wholetext", True).text(path).select(
+    return spark.read.text(path, wholetext=True).select(
         F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1).alias("file_name"), F.col("value").alias("content")
     )
 

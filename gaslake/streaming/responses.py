@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from gaslake.frames import where_once
 from gaslake.functions.days import calendar_date
 from gaslake.functions.records import PRICES, VOLUMES, day_instant, measure_value
 from gaslake.operators import records
@@ -75,7 +76,7 @@ def dedup_to_table(stream: DataFrame, table: str, checkpoint: str) -> None:
 def quarantine_to_table(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Write every rejected response once, with its reason and failing item."""
     checked = records.checked_responses(unique_responses(stream))
-    rejects = records.where_once(checked, F.col("reason").isNotNull()).select(
+    rejects = where_once(checked, F.col("reason").isNotNull()).select(
         "response_id", "feed", "reason", F.col("bad_pos").alias("pos")
     )
     query = (

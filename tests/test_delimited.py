@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from gaslake.sources import delimited
 from gaslake.tables import DELIMITED_EXPORTS, SCHEMAS
 
@@ -35,3 +37,18 @@ def test_a_bad_line_rejects_the_file(spark):
     assert {r.export_id for r in delimited.delimited_records(df, ["trade_volume"]).collect()} == {1}
     first = delimited.first_bad_lines(df).collect()
     assert [(r.export_id, r.line_no, r.line) for r in first] == [(2, 3, "Toplam;2")]
+
+
+def test_export_files_from_a_folder(spark, scratch_dir):
+    # Made-up export files written as plain text, one per file.
+    files = {"volume_2025-03.csv": "gasDay;tradeVolume\r\n01.03.2025;1.500,25\r\n",
+             "volume_2025-04.csv": "﻿gasDay;tradeVolume\n2025-04-01;7\nToplam;7\n"}
+    for name, text in files.items():
+        with open(f"{scratch_dir}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    raw = delimited.read_delimited_files(spark, scratch_dir)
+    assert sorted(r.file_name for r in raw.collect()) == sorted(files)
+    exports = raw.select(F.monotonically_increasing_id().alias("export_id"), F.lit("total-trade-volume").alias("feed"),
+                         "file_name", F.lit(EXPORTED).alias("exported_at"), "content")
+    recs = delimited.delimited_records(exports, ["trade_volume"]).collect()
+    assert [(r.gas_day, r.trade_volume) for r in recs] == [(dt.datetime(2025, 3, 1), 1500.25)]
