@@ -57,8 +57,10 @@ def sliced_backfill(
         "run_id", F.lit(model.feed).alias("feed"), "slice_no", "first_day", "last_day",
         slice_load_id(F.col("run_id"), model.feed, F.col("slice_no")).alias(storage.LOAD_COLUMN),
     )
-    return status.join(stored, storage.LOAD_COLUMN, "left").select(
+    # The ids of the loads this call moved into the table (one per written slice).
+    written = spark.createDataFrame([(load, True) for load in sorted(added)], f"{storage.LOAD_COLUMN} string, loaded boolean")
+    return status.join(stored, storage.LOAD_COLUMN, "left").join(written, storage.LOAD_COLUMN, "left").select(
         "run_id", "feed", "slice_no", "first_day", "last_day",
         F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-        F.col(storage.LOAD_COLUMN).isin(*sorted(added)).alias("loaded") if added else F.lit(False).alias("loaded"),
+        F.coalesce("loaded", F.lit(False)).alias("loaded"),
     )
