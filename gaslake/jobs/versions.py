@@ -225,3 +225,27 @@ SELECT gas_day, n_loads, n_changes, first_loaded, last_changed,
        CAST(epoch_us(last_changed) - epoch_us(first_loaded) AS DOUBLE) / 3600000000.0 AS settle_hours
 FROM a
 """
+
+
+def polling_waste(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, instant and hour of load: loads and loads that repeated the previous values."""
+    prices, volumes = _raw(spark, tables_dir)
+    return versions.polling_waste(prices, "prices", PRICE_MEASURES).unionByName(
+        versions.polling_waste(volumes, "volumes", ["trade_volume"])
+    )
+
+
+def _polling_waste_sql(feed: str, table: str, measures: list[str]) -> str:
+    same = " AND ".join(f"{m} IS NOT DISTINCT FROM lag({m}) OVER w" for m in measures)
+    return f"""
+SELECT '{feed}' AS feed, gas_day, load_hour, count(*) AS n_loads, count(*) FILTER (WHERE rn > 1 AND same) AS n_repeats
+FROM (SELECT gas_day, date_trunc('hour', created_dt) AS load_hour, row_number() OVER w AS rn, ({same}) AS same
+      FROM {table} WINDOW w AS (PARTITION BY gas_day ORDER BY created_dt ASC NULLS LAST, id ASC))
+GROUP BY gas_day, load_hour"""
+
+
+POLLING_WASTE_SQL = (
+    _polling_waste_sql("prices", "gas_reference_prices", PRICE_MEASURES)
+    + "\nUNION ALL"
+    + _polling_waste_sql("volumes", "gas_trade_volume", ["trade_volume"])
+)

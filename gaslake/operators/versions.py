@@ -236,3 +236,21 @@ def revision_settling(prices: DataFrame, measures: Sequence[str]) -> DataFrame:
         F.col("_last.created_dt").alias("last_changed"),
         hours.alias("settle_hours"),
     )
+
+
+def polling_waste(raw: DataFrame, feed: str, measures: Sequence[str]) -> DataFrame:
+    """Loads that repeated the previous load's values, per instant and hour of load.
+
+    An over-polled gas day collects many loads within an hour; the share
+    of repeats tells how much of that polling brought nothing new.  The
+    first load of an instant is never a repeat; loads without a load time
+    are grouped under a null hour.
+    """
+    numbered = number_loads(raw, list(measures))
+    same = F.lit(True)
+    for m in measures:
+        same = same & ~differs(F.col(m), F.col(f"prev_{m}"))
+    repeat = (F.col("rn") > 1) & same
+    return numbered.groupBy(KEY, F.date_trunc("hour", "created_dt").alias("load_hour")).agg(
+        F.count(F.lit(1)).alias("n_loads"), F.count(F.when(repeat, 1)).alias("n_repeats")
+    ).select(F.lit(feed).alias("feed"), KEY, "load_hour", "n_loads", "n_repeats")
