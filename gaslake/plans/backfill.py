@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gaslake.functions.days import calendar_date
 from gaslake.functions.records import FeedModel
@@ -52,7 +53,9 @@ def sliced_backfill(
     rows = placed.select(*schema.fieldNames(), slice_load_id(F.col("run_id"), model.feed, F.col("slice_no")).alias(storage.LOAD_COLUMN))
     storage.ensure_table(spark, table, schema)
     added = set(storage.append_loads(spark, rows, table))
-    stored = spark.read.parquet(table).groupBy(storage.LOAD_COLUMN).agg(F.count(F.lit(1)).alias("n_rows"))
+    with_load = T.StructType(list(schema.fields) + [T.StructField(storage.LOAD_COLUMN, T.StringType())])
+    stored = spark.read.schema(with_load).parquet(table).groupBy(storage.LOAD_COLUMN).agg(
+        F.count(F.lit(1)).alias("n_rows"))
     status = slices.select(
         "run_id", F.lit(model.feed).alias("feed"), "slice_no", "first_day", "last_day",
         slice_load_id(F.col("run_id"), model.feed, F.col("slice_no")).alias(storage.LOAD_COLUMN),

@@ -90,9 +90,36 @@ def append_loads(spark: SparkSession, rows: DataFrame, table: str) -> list[str]:
 
 
 def ensure_table(spark: SparkSession, table: str, schema: T.StructType) -> None:
-    """Create an empty raw table folder if it is missing."""
-    if not path_exists(spark, table):
-        append_load(spark, spark.createDataFrame([], schema), table, "empty")
+    """Create an empty raw table folder if it is missing.
+
+    An empty folder reads as an empty table under the declared ``schema``.
+    """
+    fs, folder = filesystem(spark, table)
+    if not fs.exists(folder):
+        fs.mkdirs(folder)
+
+
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file in one piece: staged beside ``path``, then renamed onto it."""
+    fs, target = filesystem(spark, path)
+    _, staged = filesystem(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(staged, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    fs.mkdirs(target.getParent())
+    if not fs.rename(staged, target):
+        raise RuntimeError(f"could not write {path}")
+
+
+def read_small_text(spark: SparkSession, path: str) -> str:
+    fs, source = filesystem(spark, path)
+    stream = fs.open(source)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def read_loads(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
@@ -126,10 +153,7 @@ def _point_to(spark: SparkSession, root: str, version: str) -> None:
     # into the pointer folder, so it appears complete or not at all.
     root = root.rstrip("/")
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    staged = f"{root}/_staging/pointer-{uuid.uuid4().hex}"
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.text(staged)
-    if not rename_path(spark, staged, f"{root}/{POINTER}/{stamp}-{uuid.uuid4().hex[:8]}"):
-        raise RuntimeError(f"could not switch {root} to {version}")
+    write_small_text(spark, f"{root}/{POINTER}/{stamp}-{uuid.uuid4().hex[:8]}", version)
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
@@ -137,11 +161,13 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     fs, folder = filesystem(spark, f"{root.rstrip('/')}/{POINTER}")
     if not fs.exists(folder):
         return None
-    names = sorted(str(status.getPath().getName()) for status in fs.listStatus(folder))
+    names = sorted(
+        str(status.getPath().getName()) for status in fs.listStatus(folder)
+        if not str(status.getPath().getName()).endswith(".tmp")
+    )
     if not names:
         return None
-    first = spark.read.text(f"{root.rstrip('/')}/{POINTER}/{names[-1]}").limit(1).collect()
-    return first[0][0] if first else None
+    return read_small_text(spark, f"{root.rstrip('/')}/{POINTER}/{names[-1]}").strip() or None
 
 
 def read_current_mart(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

@@ -40,7 +40,7 @@ def upsert_version(spark: SparkSession, changes: DataFrame, root: str, keys: Seq
     previous = latest_version(spark, root, below=name)
     merged = changes
     if previous is not None:
-        kept = spark.read.parquet(previous).join(changes.select(*keys), list(keys), "left_anti")
+        kept = spark.read.schema(changes.schema).parquet(previous).join(changes.select(*keys), list(keys), "left_anti")
         merged = kept.unionByName(changes)
     staged = f"{root.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex}"
     merged.write.parquet(staged)

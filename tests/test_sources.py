@@ -66,3 +66,10 @@ def test_sliced_backfill_resumes(spark, scratch_dir):
               sliced_backfill(spark, r, responses, VOLUMES, table, lookback_days=40, slice_days=31).collect()}
     assert second == {1: (2, False), 2: (2, False)}
     assert storage.read_loads(spark, table, SCHEMAS[RAW_VOLUMES]).count() == 4
+
+
+def test_sliced_backfill_with_nothing_to_load(spark, scratch_dir):
+    r = runs(spark, [(1, dt.datetime(2025, 3, 1, 9), dt.datetime(2025, 3, 2, 9))])
+    responses = landed(spark, [(10, 1, VOLUMES.feed, 500, None, dt.datetime(2025, 3, 2, 9))])
+    status = sliced_backfill(spark, r, responses, VOLUMES, f"{scratch_dir}/volumes", lookback_days=40).collect()
+    assert sorted((s.slice_no, s.n_rows, s.loaded) for s in status) == [(1, 0, False), (2, 0, False)]
