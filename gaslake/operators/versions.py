@@ -10,9 +10,10 @@ Two shapes of work appear here:
   so an over-polled instant costs one row per input partition.
 * one row per load (``version_rank``, ``revision_history``,
   ``raw_change_points``).  A single window partitioned by instant would put
-  an over-polled instant into one task, so ``number_loads`` cuts each
-  instant into segments by load hour, numbers rows inside a segment and adds
-  the row count of the earlier segments, all as ordinary joins and windows.
+  an over-polled instant into one task, so ``number_loads`` cuts instants
+  above a row budget into segments by load hour, numbers rows inside a
+  segment and adds the row count of the earlier segments, all as ordinary
+  joins and windows.
 """
 
 from __future__ import annotations
@@ -69,15 +70,20 @@ def last_version(raw: DataFrame) -> DataFrame:
     return pick_version(raw, "last")
 
 
+# An instant with more rows than this is numbered in segments (see number_loads).
+HOT_INSTANT_ROWS = 200_000
+
+
 def _segments(segment_unit: str) -> list[Column]:
-    # Segments follow load order: rows without load time come last and are
+    # Only hot instants are cut.  Their segments follow load order: one per
+    # ``segment_unit`` of load time, and rows without load time come last,
     # split by the first characters of their id, which preserves id order.
-    seg_time = F.coalesce(
-        F.unix_micros(F.date_trunc(segment_unit, F.col("created_dt"))), F.lit(LONG_MAX)
-    ).alias("_seg_t")
-    seg_id = F.when(F.col("created_dt").isNull(), F.substring("id", 1, 2)).otherwise(
-        F.lit("")
-    ).alias("_seg_i")
+    # Every other instant is one segment.
+    hot = F.coalesce(F.col("_hot"), F.lit(False))
+    seg_time = F.when(
+        hot, F.coalesce(F.unix_micros(F.date_trunc(segment_unit, F.col("created_dt"))), F.lit(LONG_MAX))
+    ).otherwise(F.lit(0)).alias("_seg_t")
+    seg_id = F.when(hot & F.col("created_dt").isNull(), F.substring("id", 1, 2)).otherwise(F.lit("")).alias("_seg_i")
     return [seg_time, seg_id]
 
 
@@ -86,16 +92,22 @@ def number_loads(
     values: Sequence[str] = (),
     key: str = KEY,
     segment_unit: str = "hour",
+    hot_rows: int = HOT_INSTANT_ROWS,
 ) -> DataFrame:
     """Add ``rn`` (1, 2, ... in load order per instant) and ``prev_<v>``.
 
     ``prev_<v>`` is the value of column ``v`` in the previous load of the
-    same instant, null for the first.  Work per task is bounded by the loads
-    of one instant within one ``segment_unit``, not by the size of the
-    instant, and the segment table is aggregated on the map side.
+    same instant, null for the first.  Instants holding more than
+    ``hot_rows`` rows, found by a map-side combined count, are cut into
+    segments by ``segment_unit`` of load time: rows are numbered within a
+    segment and the counts of earlier segments are added from a small
+    per-segment aggregate.  Work per task is then bounded by one ordinary
+    instant or by the loads of a hot instant in one ``segment_unit``.
     """
     seg_cols = ["_seg_t", "_seg_i"]
-    base = raw.select("*", *_segments(segment_unit))
+    sizes = raw.groupBy(key).agg(F.count(F.lit(1)).alias("_size"))
+    hot = sizes.where(F.col("_size") > hot_rows).select(key, F.lit(True).alias("_hot"))
+    base = raw.join(hot, key, "left").select(*raw.columns, *_segments(segment_unit))
     in_segment = Window.partitionBy(key, *seg_cols).orderBy(*load_order("first"))
     local = base.select(
         "*",

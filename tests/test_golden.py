@@ -128,7 +128,7 @@ def test_numbering_crosses_segments(spark):
             for k in range(120)]
     rows += [("2025-03-01T00:00:00Z", None, 1, 1, 1, f"z{k}", None) for k in range(5)]
     prices = prices_df(spark, rows)
-    numbered = versions.number_loads(prices, ["ref_price_eur_tcm"]).orderBy("rn").collect()
+    numbered = versions.number_loads(prices, ["ref_price_eur_tcm"], hot_rows=10).orderBy("rn").collect()
     assert [r.rn for r in numbered] == list(range(1, 126))
     order = sorted(rows, key=lambda r: (r[6] is None, r[6] or "", r[5]))
     assert [r.id for r in numbered] == [r[5] for r in order]

@@ -29,6 +29,9 @@ def test_validation_stays_in_the_jvm(spark, data_dir):
 
 
 def test_load_numbering_shuffles_on_segments_not_on_the_instant_alone(spark, data_dir):
-    plan = plan_of(versions.version_rank(spark, f"{data_dir}/sf0.01"))
+    from gaslake.operators.versions import number_loads
+    from gaslake.tables import RAW_PRICES, read_table
+
+    plan = plan_of(number_loads(read_table(spark, f"{data_dir}/sf0.01", RAW_PRICES), hot_rows=10))
     exchanges = [line for line in plan.splitlines() if "hashpartitioning(" in line]
     assert any("_seg_t" in line for line in exchanges)

@@ -71,3 +71,14 @@ def test_job_matches_reference_sql(spark, data_dir, scale, name):
     job, sql = CASES[name]
     tables = f"{data_dir}/{scale}"
     assert_same_rows(job(spark, tables), duck_rows(tables, sql))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_segmented_numbering_matches_sql(spark, data_dir, scale):
+    # A small row budget makes the over-polled instants take the segmented path.
+    from gaslake.operators.versions import number_loads
+    from gaslake.tables import RAW_PRICES, read_table
+
+    tables = f"{data_dir}/{scale}"
+    numbered = number_loads(read_table(spark, tables, RAW_PRICES), hot_rows=20)
+    assert_same_rows(numbered.select("id", "gas_day", "created_dt", "rn"), duck_rows(tables, V.VERSION_RANK_SQL))
