@@ -107,7 +107,10 @@ def number_loads(
     seg_cols = ["_seg_t", "_seg_i"]
     sizes = raw.groupBy(key).agg(F.count(F.lit(1)).alias("_size"))
     hot = sizes.where(F.col("_size") > hot_rows).select(key, F.lit(True).alias("_hot"))
-    base = raw.join(hot, key, "left").select(*raw.columns, *_segments(segment_unit))
+    # Each hot instant holds more than hot_rows rows, so there are at most
+    # (rows / hot_rows) of them: broadcasting the list is bounded, and the raw
+    # rows are never shuffled by instant for this join.
+    base = raw.join(F.broadcast(hot), key, "left").select(*raw.columns, *_segments(segment_unit))
     in_segment = Window.partitionBy(key, *seg_cols).orderBy(*load_order("first"))
     local = base.select(
         "*",
