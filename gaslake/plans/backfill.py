@@ -46,9 +46,10 @@ def sliced_backfill(
     starts = slices.where(F.col("slice_no") == 1).select("run_id", F.col("first_day").alias("window_first"))
     items = records.with_audit_columns(records.accepted_items(responses, model))
     day = calendar_date("gas_day")
-    placed = items.join(starts, "run_id").withColumn(
+    # Runs and their slices are a few rows per scheduled day: both are broadcast.
+    placed = items.join(F.broadcast(starts), "run_id").withColumn(
         "slice_no", (F.floor(F.datediff(day, F.col("window_first")) / slice_days) + 1).cast("int")
-    ).join(slices.select("run_id", "slice_no"), ["run_id", "slice_no"], "left_semi")
+    ).join(F.broadcast(slices.select("run_id", "slice_no")), ["run_id", "slice_no"], "left_semi")
     schema = raw_schema(model)
     rows = placed.select(*schema.fieldNames(), slice_load_id(F.col("run_id"), model.feed, F.col("slice_no")).alias(storage.LOAD_COLUMN))
     storage.ensure_table(spark, table, schema)

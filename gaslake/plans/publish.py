@@ -113,8 +113,12 @@ def refresh_mart_incrementally(
     """
     dates = touched_dates(new_prices, new_volumes)
 
+    # Touched dates are distinct calendar days (at most 366 per year the new
+    # rows span), so they are broadcast and the raw rows are not shuffled by date.
+    touched = F.broadcast(dates)
+
     def on_touched(raw: DataFrame) -> DataFrame:
-        return raw.join(dates, calendar_date(raw["gas_day"]) == dates["gas_day"], "left_semi")
+        return raw.join(touched, calendar_date(raw["gas_day"]) == touched["gas_day"], "left_semi")
 
     rebuilt = build_daily_mart(on_touched(prices), on_touched(volumes))
     months = _months_of(dates)

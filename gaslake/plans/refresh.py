@@ -45,7 +45,10 @@ def load_outcomes(checked: DataFrame) -> DataFrame:
 
 
 def _feed_rows(checked: DataFrame, ok_loads: DataFrame, model: FeedModel) -> DataFrame:
-    mine = checked.join(ok_loads.where(F.col("feed") == model.feed), ["run_id", "feed"], "left_semi")
+    # One row per successful run and feed (runs are daily), so the list is
+    # broadcast and landed bodies are not shuffled by run.
+    ok = F.broadcast(ok_loads.where(F.col("feed") == model.feed))
+    mine = checked.join(ok, ["run_id", "feed"], "left_semi")
     audited = records.with_audit_columns(records.accepted_items_of(mine, model))
     return audited.select(*raw_schema(model).fieldNames(), run_load_id(F.col("run_id"), model.feed).alias(storage.LOAD_COLUMN))
 
