@@ -11,7 +11,7 @@ def where_once(df: DataFrame, condition: Column) -> DataFrame:
 
     A plain ``where`` on a column derived from an expensive expression (a
     parsed body, a split file) is pushed below the projection with that
-    expression inlined, so it runs again for each reference.  Filtering on
+    expression inlined, so it runs again for each use.  Filtering on
     the output of an outer generator cannot be pushed down, so the
     projection computes every derived column once.
     """

@@ -71,7 +71,7 @@ def mart_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.mart_reconcile(published, built)
 
 
-# Reference SQL (DuckDB dialect) for the jobs above; tests compare the two.
+# Expected-result SQL (DuckDB dialect) for the jobs above; tests compare the two.
 
 _UTC_DAY = "CAST(gas_day AT TIME ZONE 'UTC' AS DATE)"
 _UTC_MONTH = f"CAST(date_trunc('month', {_UTC_DAY}) AS DATE)"

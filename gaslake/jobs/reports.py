@@ -77,7 +77,7 @@ def mart_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.mart_diff(read_table(spark, tables_dir, MART_ROWS))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above; tests compare the two.
+# Expected-result SQL (DuckDB dialect) for the jobs above; tests compare the two.
 
 COMPACT_MART_CTE = """
 m AS (

@@ -72,7 +72,7 @@ def response_window_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.response_window_check(_responses(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above; tests compare the two.
+# Expected-result SQL (DuckDB dialect) for the jobs above; tests compare the two.
 
 TABLE_IS_EMPTY_SQL = """
 SELECT 'gas_reference_prices' AS table_name, NOT EXISTS (SELECT 1 FROM gas_reference_prices) AS is_empty

@@ -87,7 +87,7 @@ def measures_to_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.select("id", *[to_mart_decimal(m).alias(m) for m in PRICE_MEASURES])
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their
+# Expected-result SQL (DuckDB dialect, tables registered as views under their
 # names) stating what the jobs above return; tests compare the two.
 
 _FIRST = "row_number() OVER (PARTITION BY gas_day ORDER BY created_dt ASC NULLS LAST, id ASC)"

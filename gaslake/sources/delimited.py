@@ -42,7 +42,7 @@ def _split_files(exports: DataFrame) -> DataFrame:
     """Adds ``header`` and ``_body`` (data lines with their numbers), computed once per file.
 
     Later filters only read generator outputs, so Catalyst cannot push them
-    below this projection and split every file again for each reference.
+    below this projection and split every file again for each use.
     """
     lines = _lines(F.col("content"))
     header = F.split(F.try_element_at(lines, F.lit(1))["line"], SEPARATOR, -1)

@@ -1,4 +1,4 @@
-"""Shared test helpers: DuckDB runs of reference SQL and multiset comparison."""
+"""Shared test helpers: DuckDB runs of expected-result SQL and multiset comparison."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, on the sample tables and the odd tables."""
+"""Each job against its expected-result SQL, on the sample tables and the odd tables."""
 
 import pytest
 
@@ -67,7 +67,7 @@ CASES.update({
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_dir, scale, name):
+def test_job_matches_expected_sql(spark, data_dir, scale, name):
     job, sql = CASES[name]
     tables = f"{data_dir}/{scale}"
     assert_same_rows(job(spark, tables), duck_rows(tables, sql))
