@@ -27,6 +27,7 @@ from gaslake.operators.mart import build_daily_mart
 from gaslake.plans import storage
 from gaslake.plans.ingest import REJECTS_SCHEMA, raw_schema
 from gaslake.plans.publish import BUILT_SCHEMA, MART_SCHEMA
+from gaslake.session import new_work_path
 
 RUN_DIGITS = 20
 
@@ -81,13 +82,18 @@ def daily_refresh(
     Returns the live mart (gas_day and the four measures); it has no row if
     no run ever loaded both feeds and no mart was published before.
     """
-    # Loads, rejects and outcomes all derive from one deterministic check of each response.
+    # Each landing is checked once; the narrow verdicts are written so that outcomes,
+    # rejects and the choice of the last complete run read them instead of the bodies.
     checked = records.checked_responses(responses)
-    ok_loads = load_outcomes(checked).where("ok").select("run_id", "feed")
+    verdict_table = new_work_path(spark, "response_verdicts")
+    narrow = checked.select("response_id", "run_id", "feed", "reason", "bad_pos")
+    narrow.write.parquet(verdict_table)
+    verdicts = spark.read.schema(narrow.schema).parquet(verdict_table)
+    ok_loads = load_outcomes(verdicts).where("ok").select("run_id", "feed")
     for model, table in ((PRICES, prices_table), (VOLUMES, volumes_table)):
         storage.ensure_table(spark, table, raw_schema(model))
         storage.append_loads(spark, _feed_rows(checked, ok_loads, model), table)
-    rejected = records.rejected_of(checked).withColumn(
+    rejected = records.rejected_of(verdicts).withColumn(
         storage.LOAD_COLUMN, F.concat(F.lit("response-"), F.col("response_id").cast("string"))
     )
     storage.ensure_table(spark, rejects_table, REJECTS_SCHEMA)

@@ -127,3 +127,11 @@ def test_daily_refresh_publishes_the_last_complete_run(spark, scratch_dir):
     daily_refresh(spark, responses, empty_p, empty_v, *paths)
     assert storage.read_loads(spark, paths[0], SCHEMAS[RAW_PRICES]).count() == 2
     assert storage.read_loads(spark, paths[1], SCHEMAS[RAW_VOLUMES]).count() == 3
+
+
+def test_daily_refresh_with_nothing_landed(spark, scratch_dir):
+    empty = spark.createDataFrame([], SCHEMAS[FEED_RESPONSES])
+    empty_p = spark.createDataFrame([], SCHEMAS[RAW_PRICES])
+    empty_v = spark.createDataFrame([], SCHEMAS[RAW_VOLUMES])
+    mart = daily_refresh(spark, empty, empty_p, empty_v, *[f"{scratch_dir}/{n}" for n in ("p", "v", "r", "m")])
+    assert mart.count() == 0 and mart.columns == BUILT_SCHEMA.fieldNames()
