@@ -120,3 +120,46 @@ def test_accepted_rows_match_plain_python(spark, data_dir, scale):
         cols = model.columns
         got += [(r.response_id, r.pos, *[r[c] for c in cols]) for r in records.accepted_items(df, model).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def canonical(value):
+    """JSON value with every number as a float: 161 and 161.0 are the same JSON number."""
+    if isinstance(value, dict):
+        return {k: canonical(v) for k, v in value.items()}
+    if isinstance(value, list):
+        return [canonical(v) for v in value]
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        return float(value)
+    return value
+
+
+def canonical_text(value) -> str:
+    return json.dumps(canonical(value), sort_keys=True)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_items_and_error_texts_match_plain_python(spark, data_dir, scale):
+    path = f"{data_dir}/{scale}/feed_responses.parquet"
+    landed = pq.read_table(path).to_pylist()
+    want_items, want_errors = [], {}
+    for row in landed:
+        items = items_of(row)
+        if items is None:
+            want_items.append((row["response_id"], None, None, "no_items"))
+        else:
+            want_items += [(row["response_id"], pos, canonical_text(item), None) for pos, item in enumerate(items)]
+        reason, _ = verdict(row)
+        if reason in ("http_status", "no_body", "not_json", "no_items"):
+            try:
+                doc = json.loads(row["body"]) if row["body"] is not None else None
+                errors = doc.get("errors") if isinstance(doc, dict) else None
+                message = errors[0].get("errorMessage") if isinstance(errors, list) and errors else None
+            except ValueError:
+                message = None
+            want_errors[row["response_id"]] = (reason, message if isinstance(message, str) else None)
+    df = spark.read.parquet(path)
+    got_items = [(r.response_id, r.pos, None if r.item is None else canonical_text(json.loads(r.item)), r.error)
+                 for r in records.json_items_explode(df).collect()]
+    assert sorted(got_items, key=repr) == sorted(want_items, key=repr)
+    got_errors = {r.response_id: (r.reason, r.error_message) for r in records.response_quarantine(df).collect()}
+    assert got_errors == want_errors
