@@ -1,4 +1,4 @@
-"""Jobs that write: loads into raw tables, quarantines, publishing.
+"""Jobs that write: loads into raw tables, quarantines, publishing, refreshes and backfills.
 
 Each job writes into fresh tables under the session's working folder
 (``gaslake.session``) and returns what it wrote, read back from storage.
@@ -13,13 +13,18 @@ from gaslake.functions.days import midnight_in_zone, parse_day_text
 from gaslake.functions.numbers import locale_number_ok, parse_locale_number
 from gaslake.functions.records import PRICES, VOLUMES
 from gaslake.operators import records, versions
+from gaslake.operators.mart import build_daily_mart
 from gaslake.plans import storage
+from gaslake.plans.backfill import sliced_backfill as backfill
 from gaslake.plans.ingest import ingest_feed, raw_schema
-from gaslake.plans.publish import publish_daily_mart
+from gaslake.plans.publish import (
+    BUILT_SCHEMA, publish_daily_mart, read_mart_table, refresh_mart_incrementally, write_mart_table,
+)
+from gaslake.plans.refresh import daily_refresh as run_daily_refresh
 from gaslake.session import new_work_path
 from gaslake.sources import delimited
 from gaslake.tables import (
-    DELIMITED_EXPORTS, FEED_RESPONSES, PRICE_MEASURES, RAW_PRICES, RAW_VOLUMES, read_table,
+    DELIMITED_EXPORTS, FEED_RESPONSES, LOAD_RUNS, PRICE_MEASURES, RAW_PRICES, RAW_VOLUMES, read_table,
 )
 
 EXPORT_ZONE = "Europe/Moscow"
@@ -116,3 +121,40 @@ def delimited_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         storage.append_load(spark, rows.select(*raw_schema(model).fieldNames()), new_work_path(spark, name), "exports")
     storage.append_load(spark, delimited.first_bad_lines(exports), new_work_path(spark, "rejected_exports"), "exports")
     return loaded.select("export_id", "feed", "gas_day", *columns)
+
+
+def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the mart from the raw tables, ingest landed responses, update only touched months."""
+    base_prices = read_table(spark, tables_dir, RAW_PRICES)
+    base_volumes = read_table(spark, tables_dir, RAW_VOLUMES)
+    mart = new_work_path(spark, "mart")
+    write_mart_table(build_daily_mart(base_prices, base_volumes), mart)
+    responses = read_table(spark, tables_dir, FEED_RESPONSES)
+    rejects = new_work_path(spark, "rejected_responses")
+    new_prices = ingest_feed(spark, responses, PRICES, new_work_path(spark, RAW_PRICES), rejects)
+    new_volumes = ingest_feed(spark, responses, VOLUMES, new_work_path(spark, RAW_VOLUMES), rejects)
+    prices = base_prices.unionByName(new_prices.select(*raw_schema(PRICES).fieldNames()))
+    volumes = base_volumes.unionByName(new_volumes.select(*raw_schema(VOLUMES).fieldNames()))
+    refresh_mart_incrementally(spark, prices, volumes, new_prices, new_volumes, mart)
+    return read_mart_table(spark, mart, BUILT_SCHEMA)
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the daily refresh over every landed run; return the live mart."""
+    return run_daily_refresh(
+        spark, read_table(spark, tables_dir, FEED_RESPONSES),
+        read_table(spark, tables_dir, RAW_PRICES), read_table(spark, tables_dir, RAW_VOLUMES),
+        new_work_path(spark, RAW_PRICES), new_work_path(spark, RAW_VOLUMES),
+        new_work_path(spark, "rejected_responses"), new_work_path(spark, "mart"),
+    )
+
+
+def sliced_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill both feeds slice by slice from the landed responses of every run."""
+    runs = read_table(spark, tables_dir, LOAD_RUNS)
+    responses = read_table(spark, tables_dir, FEED_RESPONSES)
+    statuses = [
+        backfill(spark, runs, responses, model, new_work_path(spark, name))
+        for model, name in ((PRICES, RAW_PRICES), (VOLUMES, RAW_VOLUMES))
+    ]
+    return statuses[0].unionByName(statuses[1])

@@ -1,4 +1,4 @@
-"""Streaming and incremental jobs over the landing table.
+"""Streaming jobs over the landing table.
 
 Each job streams ``feed_responses`` from a tables folder into fresh tables
 under the session's working folder and returns what it wrote, read back.
@@ -9,17 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from gaslake.functions.records import PRICES, VOLUMES
-from gaslake.operators.mart import build_daily_mart
 from gaslake.plans import storage
-from gaslake.plans.backfill import sliced_backfill as backfill
-from gaslake.plans.ingest import ingest_feed, raw_schema
-from gaslake.plans.publish import BUILT_SCHEMA, read_mart_table, refresh_mart_incrementally, write_mart_table
-from gaslake.plans.refresh import daily_refresh as run_daily_refresh
+from gaslake.plans.publish import BUILT_SCHEMA, read_mart_table
 from gaslake.session import new_work_path
 from gaslake.streaming import responses as streams
 from gaslake.streaming.keyed import read_latest
-from gaslake.tables import FEED_RESPONSES, LOAD_RUNS, RAW_PRICES, RAW_VOLUMES, SCHEMAS, read_table
+from gaslake.tables import FEED_RESPONSES, RAW_PRICES, RAW_VOLUMES, SCHEMAS, read_table
 
 LANDING_FILE = f"{FEED_RESPONSES}.parquet"
 
@@ -92,40 +87,3 @@ def stream_mart_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         new_work_path(spark, "stream_rejects"), mart, new_work_path(spark, "checkpoint"),
     )
     return read_mart_table(spark, mart, BUILT_SCHEMA)
-
-
-def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the mart from the raw tables, ingest landed responses, update only touched months."""
-    base_prices = read_table(spark, tables_dir, RAW_PRICES)
-    base_volumes = read_table(spark, tables_dir, RAW_VOLUMES)
-    mart = new_work_path(spark, "mart")
-    write_mart_table(build_daily_mart(base_prices, base_volumes), mart)
-    responses = read_table(spark, tables_dir, FEED_RESPONSES)
-    rejects = new_work_path(spark, "rejected_responses")
-    new_prices = ingest_feed(spark, responses, PRICES, new_work_path(spark, RAW_PRICES), rejects)
-    new_volumes = ingest_feed(spark, responses, VOLUMES, new_work_path(spark, RAW_VOLUMES), rejects)
-    prices = base_prices.unionByName(new_prices.select(*raw_schema(PRICES).fieldNames()))
-    volumes = base_volumes.unionByName(new_volumes.select(*raw_schema(VOLUMES).fieldNames()))
-    refresh_mart_incrementally(spark, prices, volumes, new_prices, new_volumes, mart)
-    return read_mart_table(spark, mart, BUILT_SCHEMA)
-
-
-def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the daily refresh over every landed run; return the live mart."""
-    return run_daily_refresh(
-        spark, read_table(spark, tables_dir, FEED_RESPONSES),
-        read_table(spark, tables_dir, RAW_PRICES), read_table(spark, tables_dir, RAW_VOLUMES),
-        new_work_path(spark, RAW_PRICES), new_work_path(spark, RAW_VOLUMES),
-        new_work_path(spark, "rejected_responses"), new_work_path(spark, "mart"),
-    )
-
-
-def sliced_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill both feeds slice by slice from the landed responses of every run."""
-    runs = read_table(spark, tables_dir, LOAD_RUNS)
-    responses = read_table(spark, tables_dir, FEED_RESPONSES)
-    statuses = [
-        backfill(spark, runs, responses, model, new_work_path(spark, name))
-        for model, name in ((PRICES, RAW_PRICES), (VOLUMES, RAW_VOLUMES))
-    ]
-    return statuses[0].unionByName(statuses[1])
