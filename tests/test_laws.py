@@ -54,3 +54,29 @@ def test_stream_and_batch_ingest_agree(spark, data_dir, scratch_dir):
         schema = read_table(spark, d, RAW_PRICES if model is PRICES else RAW_VOLUMES).schema
         streamed = storage.read_loads(spark, path, schema).select(*cols)
         assert rows(streamed) == rows(records.raw_rows(responses, model).select(*cols))
+
+
+def test_stream_latest_price_and_load_stats_agree_with_batch(spark, data_dir, scratch_dir):
+    from gaslake.functions.days import calendar_date
+    from gaslake.jobs.streams import LATEST_PRICE_SCHEMA, LOAD_STATS_SCHEMA
+    from gaslake.streaming.keyed import read_latest
+
+    d = f"{data_dir}/sf0.01"
+    landing = streams.read_landing(spark, d, f"{FEED_RESPONSES}.parquet")
+    streams.latest_price_stream(landing, f"{scratch_dir}/latest", f"{scratch_dir}/ck1")
+    streams.load_stats_stream(streams.read_landing(spark, d, f"{FEED_RESPONSES}.parquet"),
+                              f"{scratch_dir}/stats", f"{scratch_dir}/ck2")
+    responses = read_table(spark, d, FEED_RESPONSES)
+    items = records.accepted_items(responses, PRICES)
+    winner = F.max(F.struct("received_at", "response_id", "pos", "ref_price_eur_tcm", "ref_price_tl_tcm",
+                            "ref_price_usd_tcm")).alias("w")
+    batch_latest = items.groupBy(calendar_date("gas_day").alias("gas_day")).agg(winner).select(
+        "gas_day", "w.ref_price_eur_tcm", "w.ref_price_tl_tcm", "w.ref_price_usd_tcm", "w.received_at", "w.response_id")
+    assert rows(read_latest(spark, f"{scratch_dir}/latest", LATEST_PRICE_SCHEMA)) == rows(batch_latest)
+    verdicts = records.validate_records(responses).join(
+        records.dedup_responses(responses).select("response_id", "received_at"), "response_id")
+    batch_stats = verdicts.groupBy("feed", calendar_date("received_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_responses"), F.count(F.when(F.col("accepted"), 1)).alias("n_accepted"),
+        F.count(F.when(~F.col("accepted"), 1)).alias("n_rejected"),
+        F.coalesce(F.sum(F.when(F.col("accepted"), F.col("n_items"))), F.lit(0)).cast("bigint").alias("n_items"))
+    assert rows(read_latest(spark, f"{scratch_dir}/stats", LOAD_STATS_SCHEMA)) == rows(batch_stats)
