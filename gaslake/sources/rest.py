@@ -10,10 +10,15 @@ read the same bytes that were fetched.
 The HTTP layer is a ``Transport``: any picklable callable taking
 (method, url, headers, body, timeout) and returning (status, text).  The
 default uses the standard library; tests pass a fake one.
+
+``FeedApiSource`` offers the same fetch as a data source
+(``spark.read.format("gas_feed_api")``) for a request list planned ahead:
+one input partition per feed and slice.
 """
 
 from __future__ import annotations
 
+import importlib
 import json
 import urllib.error
 import urllib.parse
@@ -23,6 +28,7 @@ from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,3 +122,58 @@ def fetch_slices(requests: DataFrame, client: ApiClient, ticket: str, parallelis
             yield pd.DataFrame(rows, columns=RESPONSE_SCHEMA.fieldNames())
 
     return requests.mapInPandas(fetch, RESPONSE_SCHEMA)
+
+
+# The same fetch as a Spark data source: spark.read.format("gas_feed_api").
+
+def load_transport(path: str) -> Transport:
+    """A transport named ``module:function``, importable on every executor."""
+    module, _, attr = path.partition(":")
+    return getattr(importlib.import_module(module), attr)
+
+
+class FeedRequest(InputPartition):
+    """One feed and date slice, with the ticket the request carries."""
+
+    def __init__(self, request: dict, ticket: str):
+        super().__init__(request)
+        self.request = request
+        self.ticket = ticket
+
+
+class FeedApiReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.options = options
+
+    def _client(self) -> ApiClient:
+        return ApiClient(
+            self.options["base_url"], self.options["login_url"],
+            timeout=float(self.options.get("timeout", "60")),
+            transport=load_transport(self.options.get("transport", "gaslake.sources.rest:urllib_transport")),
+        )
+
+    def partitions(self):
+        # Planned on the driver: log in once; the ticket travels inside the partitions.
+        ticket = self._client().login(self.options["username"], self.options["password"])
+        return [FeedRequest(r, ticket) for r in json.loads(self.options["requests"])]
+
+    def read(self, partition: FeedRequest):
+        r = partition.request
+        body, status, text = self._client().fetch(r["feed"], partition.ticket, r["start_date"], r["end_date"])
+        yield (r.get("run_id"), r.get("slice_no"), r["feed"], body, status,
+               pd.Timestamp.now(tz="UTC").to_pydatetime(), text)
+
+
+class FeedApiSource(DataSource):
+    """Options: base_url, login_url, username, password, requests (a JSON list of
+    {run_id, slice_no, feed, start_date, end_date}), and optionally timeout and transport."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "gas_feed_api"
+
+    def schema(self):
+        return RESPONSE_SCHEMA
+
+    def reader(self, schema):
+        return FeedApiReader(self.options)

@@ -73,3 +73,20 @@ def test_sliced_backfill_with_nothing_to_load(spark, scratch_dir):
     responses = landed(spark, [(10, 1, VOLUMES.feed, 500, None, dt.datetime(2025, 3, 2, 9))])
     status = sliced_backfill(spark, r, responses, VOLUMES, f"{scratch_dir}/volumes", lookback_days=40).collect()
     assert sorted((s.slice_no, s.n_rows, s.loaded) for s in status) == [(1, 0, False), (2, 0, False)]
+
+
+def test_feed_api_data_source(spark):
+    from gaslake.sources.rest import FeedApiSource
+
+    spark.dataSource.register(FeedApiSource)
+    requests = [{"run_id": 1, "slice_no": n, "feed": "total-trade-volume",
+                 "start_date": f"2025-0{n}-01T00:00:00+00:00", "end_date": f"2025-0{n + 1}-01T00:00:00+00:00"}
+                for n in (1, 2, 3)]
+    df = (spark.read.format("gas_feed_api")
+          .option("base_url", BASE).option("login_url", f"{BASE}/login")
+          .option("username", "me").option("password", "pw")
+          .option("transport", "tests.test_sources:fake_api")
+          .option("requests", json.dumps(requests)).load())
+    got = sorted((r.slice_no, r.http_status, json.loads(r.body)["items"][0]["gasDay"]) for r in df.collect())
+    assert got == [(1, 200, "2025-01-01T00:00:00+00:00"), (2, 200, "2025-02-01T00:00:00+00:00"),
+                   (3, 200, "2025-03-01T00:00:00+00:00")]
