@@ -121,7 +121,7 @@ FROM cal WHERE cal.d NOT IN (SELECT d FROM cov)
 
 RESPONSE_DEDUP_SQL = "SELECT DISTINCT * FROM feed_responses"
 
-# Float-valued: compared in tests to about nine significant digits.
+# Mean durations are sums of whole microseconds, exact in both engines.
 RUN_OUTCOMES_BY_MONTH_SQL = """
 SELECT CAST(date_trunc('month', data_interval_start AT TIME ZONE 'UTC') AS DATE) AS month, count(*) AS n_runs,
        count(*) FILTER (WHERE state = 'success') AS n_success,
