@@ -130,3 +130,16 @@ SELECT CAST(date_trunc('month', data_interval_start AT TIME ZONE 'UTC') AS DATE)
        avg(CAST(epoch_us(ended_at) - epoch_us(started_at) AS DOUBLE) / 1000000.0) AS avg_duration_s
 FROM load_runs GROUP BY 1
 """
+
+RESPONSE_QUARANTINE_SQL = """
+SELECT DISTINCT response_id, run_id, feed, http_status, received_at, reason,
+       CASE WHEN json_valid(body) THEN json_extract_string(body, '$.errors[0].errorMessage') END AS error_message
+FROM (
+  SELECT *, CASE WHEN http_status <> 200 THEN 'http_status'
+                 WHEN body IS NULL THEN 'no_body'
+                 WHEN NOT json_valid(body) THEN 'not_json'
+                 WHEN json_type(body, '$.items') IS DISTINCT FROM 'ARRAY' THEN 'no_items' END AS reason
+  FROM feed_responses
+)
+WHERE reason IS NOT NULL
+"""
