@@ -143,3 +143,52 @@ FROM (
 )
 WHERE reason IS NOT NULL
 """
+
+_ISO_DAY = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+_NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def _item_reason_sql(day_key: str, measures: list[str]) -> str:
+    keys = [day_key, *measures]
+    missing = " OR ".join(f"NOT json_exists(item, '$.{k}')" for k in keys)
+    day_text = f"json_extract_string(item, '$.{day_key}')"
+    day_ok = (f"json_type(item, '$.{day_key}') = 'VARCHAR' AND regexp_matches({day_text}, '{_ISO_DAY}') "
+              f"AND TRY_CAST(CASE WHEN length({day_text}) = 10 THEN {day_text} || 'T00:00:00Z' "
+              f"WHEN regexp_matches({day_text}, '(Z|[+-]\\d{{2}}(:?\\d{{2}})?)$') THEN {day_text} "
+              f"ELSE {day_text} || 'Z' END AS TIMESTAMPTZ) IS NOT NULL")
+    bad_number = " OR ".join(
+        f"NOT (json_type(item, '$.{m}') IN ('NULL', 'UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') "
+        f"OR (json_type(item, '$.{m}') = 'VARCHAR' AND regexp_matches(json_extract_string(item, '$.{m}'), '{_NUMERIC_TEXT}')))"
+        for m in measures)
+    return (f"CASE WHEN {missing} THEN 'missing_key' WHEN NOT coalesce({day_ok}, false) THEN 'bad_day' "
+            f"WHEN {bad_number} THEN 'bad_number' END")
+
+
+VALIDATE_RECORDS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM feed_responses),
+level AS (
+  SELECT response_id, feed, body,
+         CASE WHEN http_status <> 200 THEN 'http_status' WHEN body IS NULL THEN 'no_body'
+              WHEN NOT json_valid(body) THEN 'not_json'
+              WHEN json_type(body, '$.items') IS DISTINCT FROM 'ARRAY' THEN 'no_items' END AS reason,
+         CASE WHEN json_valid(body) AND json_type(body, '$.items') = 'ARRAY'
+              THEN CAST(json_array_length(body, '$.items') AS INTEGER) END AS n_items
+  FROM r
+),
+items AS (
+  SELECT response_id, feed, pos - 1 AS pos, json_extract(body, '$.items[' || (pos - 1) || ']') AS item
+  FROM level, generate_series(1, coalesce(n_items, 0)) AS g(pos)
+  WHERE n_items > 0
+),
+judged AS (
+  SELECT response_id, pos,
+         CASE WHEN feed = 'daily-reference-price'
+              THEN {_item_reason_sql("date", ["grfEur", "grfTl", "grfUsd", "grfUsdMmBtu"])}
+              WHEN feed = 'total-trade-volume' THEN {_item_reason_sql("gasDay", ["tradeVolume"])} END AS reason
+  FROM items
+),
+first_bad AS (SELECT response_id, arg_min(reason, pos) AS reason FROM judged WHERE reason IS NOT NULL GROUP BY response_id)
+SELECT l.response_id, l.feed, coalesce(l.reason, f.reason) IS NULL AS accepted,
+       coalesce(l.reason, f.reason) AS reason, l.n_items
+FROM level l LEFT JOIN first_bad f ON l.reason IS NULL AND f.response_id = l.response_id
+"""
