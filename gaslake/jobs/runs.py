@@ -192,3 +192,32 @@ SELECT l.response_id, l.feed, coalesce(l.reason, f.reason) IS NULL AS accepted,
        coalesce(l.reason, f.reason) AS reason, l.n_items
 FROM level l LEFT JOIN first_bad f ON l.reason IS NULL AND f.response_id = l.response_id
 """
+
+
+def _records_sql(feed: str, day_key: str, measures: dict[str, str]) -> str:
+    def value(key: str) -> str:
+        kind = f"json_type(item, '$.{key}')"
+        text = f"json_extract_string(item, '$.{key}')"
+        return (f"CASE WHEN {kind} IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') THEN CAST({text} AS DOUBLE) "
+                f"WHEN {kind} = 'VARCHAR' AND regexp_matches({text}, '{_NUMERIC_TEXT}') "
+                f"THEN CAST(trim({text}) AS DOUBLE) END")
+    cols = ", ".join(f"{value(k)} AS {c}" for k, c in measures.items())
+    return f"""
+WITH r AS (SELECT DISTINCT response_id, body FROM feed_responses
+           WHERE feed = '{feed}' AND json_valid(body) AND json_type(body, '$.items') = 'ARRAY'),
+items AS (
+  SELECT response_id, CAST(pos - 1 AS INTEGER) AS pos, json_extract(body, '$.items[' || (pos - 1) || ']') AS item
+  FROM r, generate_series(1, CAST(json_array_length(body, '$.items') AS BIGINT)) AS g(pos)
+)
+SELECT response_id, pos,
+       CASE WHEN json_type(item, '$.{day_key}') = 'VARCHAR' THEN json_extract_string(item, '$.{day_key}') END
+         AS gas_day_text,
+       {cols}
+FROM items
+"""
+
+
+PRICE_RECORDS_SQL = _records_sql("daily-reference-price", "date", {
+    "grfEur": "ref_price_eur_tcm", "grfTl": "ref_price_tl_tcm", "grfUsd": "ref_price_usd_tcm",
+    "grfUsdMmBtu": "ref_price_usd_mmbtu"})
+VOLUME_RECORDS_SQL = _records_sql("total-trade-volume", "gasDay", {"tradeVolume": "trade_volume"})
