@@ -221,3 +221,37 @@ PRICE_RECORDS_SQL = _records_sql("daily-reference-price", "date", {
     "grfEur": "ref_price_eur_tcm", "grfTl": "ref_price_tl_tcm", "grfUsd": "ref_price_usd_tcm",
     "grfUsdMmBtu": "ref_price_usd_mmbtu"})
 VOLUME_RECORDS_SQL = _records_sql("total-trade-volume", "gasDay", {"tradeVolume": "trade_volume"})
+
+
+def _utc_day_sql(text: str) -> str:
+    """UTC date of an ISO 8601 text (date-only or zone-less meaning UTC), null when it does not parse."""
+    zoned = (f"CASE WHEN length({text}) = 10 THEN {text} || 'T00:00:00Z' "
+             f"WHEN regexp_matches({text}, '(Z|[+-]\\d{{2}}(:?\\d{{2}})?)$') THEN {text} ELSE {text} || 'Z' END")
+    return (f"CASE WHEN regexp_matches({text}, '{_ISO_DAY}') "
+            f"THEN CAST(TRY_CAST({zoned} AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) END")
+
+
+RESPONSE_WINDOW_CHECK_SQL = f"""
+WITH r AS (SELECT DISTINCT response_id, feed, request_body, body FROM feed_responses
+           WHERE json_valid(body) AND json_type(body, '$.items') = 'ARRAY'),
+items AS (
+  SELECT response_id, json_extract(body, '$.items[' || (pos - 1) || ']') AS item, feed
+  FROM r, generate_series(1, CAST(json_array_length(body, '$.items') AS BIGINT)) AS g(pos)
+),
+days AS (
+  SELECT response_id,
+         {_utc_day_sql("CASE WHEN json_type(item, CASE WHEN feed = 'daily-reference-price' THEN '$.date' ELSE '$.gasDay' END) = 'VARCHAR' THEN json_extract_string(item, CASE WHEN feed = 'daily-reference-price' THEN '$.date' ELSE '$.gasDay' END) END")} AS day
+  FROM items
+),
+bounds AS (
+  SELECT response_id, feed, CAST(json_array_length(body, '$.items') AS BIGINT) AS n_items,
+         {_utc_day_sql("CASE WHEN json_valid(request_body) THEN json_extract_string(request_body, '$.startDate') END")} AS requested_start,
+         {_utc_day_sql("CASE WHEN json_valid(request_body) THEN json_extract_string(request_body, '$.endDate') END")} AS requested_end
+  FROM r
+)
+SELECT b.response_id, b.feed, b.requested_start, b.requested_end, b.n_items,
+       min(d.day) AS first_day, max(d.day) AS last_day,
+       count(d.day) FILTER (WHERE d.day < b.requested_start OR d.day > b.requested_end) AS n_outside
+FROM bounds b LEFT JOIN days d ON d.response_id = b.response_id
+GROUP BY ALL
+"""

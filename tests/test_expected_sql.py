@@ -61,6 +61,7 @@ CASES.update({
     "validate_records": (U.validate_records, U.VALIDATE_RECORDS_SQL),
     "price_records": (U.price_records, U.PRICE_RECORDS_SQL),
     "volume_records": (U.volume_records, U.VOLUME_RECORDS_SQL),
+    "response_window_check": (U.response_window_check, U.RESPONSE_WINDOW_CHECK_SQL),
     "price_moving_average": (R.price_moving_average, R.PRICE_MOVING_AVERAGE_SQL),
     "monthly_price_summary": (R.monthly_price_summary, R.MONTHLY_PRICE_SUMMARY_SQL),
     "price_volume_correlation": (R.price_volume_correlation, R.PRICE_VOLUME_CORRELATION_SQL),
