@@ -158,3 +158,31 @@ def sliced_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
         for model, name in ((PRICES, RAW_PRICES), (VOLUMES, RAW_VOLUMES))
     ]
     return statuses[0].unionByName(statuses[1])
+
+
+# Expected-result SQL (DuckDB dialect) for the export jobs; tests compare the two.
+
+_EXPORT_LINES_CTE = """
+f AS (SELECT export_id, string_split(regexp_replace(content, '^' || chr(65279), ''), chr(10)) AS parts
+      FROM delimited_exports),
+raw_lines AS (SELECT export_id, CAST(generate_subscripts(parts, 1) AS INTEGER) AS line_no, unnest(parts) AS raw FROM f),
+lines AS (SELECT export_id, line_no, regexp_replace(raw, chr(13) || '$', '') AS line FROM raw_lines),
+kept AS (SELECT * FROM lines WHERE line <> ''),
+headers AS (SELECT export_id, arg_min(line, line_no) AS header_line, min(line_no) AS header_no FROM kept GROUP BY export_id),
+data AS (SELECT k.export_id, k.line_no, k.line, string_split(h.header_line, ';') AS header, string_split(k.line, ';') AS fields
+         FROM kept k JOIN headers h ON k.export_id = h.export_id AND k.line_no > h.header_no)"""
+
+DELIMITED_SCAN_SQL = f"""
+WITH {_EXPORT_LINES_CTE}
+SELECT export_id, line_no, header, fields FROM data
+"""
+
+NORMALIZE_LOCALE_NUMBERS_SQL = f"""
+WITH {_EXPORT_LINES_CTE},
+texts AS (SELECT DISTINCT unnest(fields[2:]) AS value_text FROM data),
+cleaned AS (SELECT value_text, replace(replace(trim(value_text, ' '), '.', ''), ',', '.') AS c FROM texts)
+SELECT value_text,
+       CASE WHEN regexp_matches(c, '^[+-]?(\\d+(\\.\\d*)?|\\.\\d+)$') THEN CAST(c AS DOUBLE) END AS value,
+       trim(value_text, ' ') = '' OR regexp_matches(c, '^[+-]?(\\d+(\\.\\d*)?|\\.\\d+)$') AS ok
+FROM cleaned
+"""

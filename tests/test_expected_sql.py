@@ -2,6 +2,7 @@
 
 import pytest
 
+from gaslake.jobs import loads as L
 from gaslake.jobs import quality as Q
 from gaslake.jobs import reports as R
 from gaslake.jobs import runs as U
@@ -62,6 +63,8 @@ CASES.update({
     "price_records": (U.price_records, U.PRICE_RECORDS_SQL),
     "volume_records": (U.volume_records, U.VOLUME_RECORDS_SQL),
     "response_window_check": (U.response_window_check, U.RESPONSE_WINDOW_CHECK_SQL),
+    "delimited_scan": (L.delimited_scan, L.DELIMITED_SCAN_SQL),
+    "normalize_locale_numbers": (L.normalize_locale_numbers, L.NORMALIZE_LOCALE_NUMBERS_SQL),
     "price_moving_average": (R.price_moving_average, R.PRICE_MOVING_AVERAGE_SQL),
     "monthly_price_summary": (R.monthly_price_summary, R.MONTHLY_PRICE_SUMMARY_SQL),
     "price_volume_correlation": (R.price_volume_correlation, R.PRICE_VOLUME_CORRELATION_SQL),
