@@ -186,3 +186,46 @@ SELECT value_text,
        trim(value_text, ' ') = '' OR regexp_matches(c, '^[+-]?(\\d+(\\.\\d*)?|\\.\\d+)$') AS ok
 FROM cleaned
 """
+
+_NUMBER_OK = "(trim({t}, ' ') = '' OR regexp_matches(replace(replace(trim({t}, ' '), '.', ''), ',', '.'), '^[+-]?(\\d+(\\.\\d*)?|\\.\\d+)$'))"
+_NUMBER = ("CASE WHEN regexp_matches(replace(replace(trim({t}, ' '), '.', ''), ',', '.'), '^[+-]?(\\d+(\\.\\d*)?|\\.\\d+)$') "
+           "THEN CAST(replace(replace(trim({t}, ' '), '.', ''), ',', '.') AS DOUBLE) END")
+_DAY = ("CASE WHEN regexp_matches({t}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN TRY_CAST({t} AS DATE) "
+        "WHEN regexp_matches({t}, '^\\d{{1,2}}\\.\\d{{1,2}}\\.\\d{{4}}$') THEN TRY_CAST(string_split({t}, '.')[3] || '-' "
+        "|| lpad(string_split({t}, '.')[2], 2, '0') || '-' || lpad(string_split({t}, '.')[1], 2, '0') AS DATE) END")
+
+_JUDGED_LINES_CTE = _EXPORT_LINES_CTE + """,
+judged AS (
+  SELECT *, CASE WHEN len(fields) <> len(header) THEN 'field_count'
+                 WHEN """ + _DAY.format(t="fields[1]") + """ IS NULL THEN 'bad_day'
+                 WHEN NOT list_bool_and(list_transform(fields[2:], lambda v: """ + _NUMBER_OK.format(t="v") + """)) THEN 'bad_number'
+            END AS reason
+  FROM data)"""
+
+DELIMITED_REJECT_LINES_SQL = f"""
+WITH {_JUDGED_LINES_CTE}
+SELECT j.export_id, e.file_name, j.line_no, j.line, j.reason
+FROM judged j JOIN delimited_exports e ON e.export_id = j.export_id
+WHERE j.reason IS NOT NULL
+"""
+
+
+def _column_sql(column: str) -> str:
+    out = []
+    for feed, model in (("daily-reference-price", PRICES), ("total-trade-volume", VOLUMES)):
+        for key, col in model.measures.items():
+            if col == column:
+                pick = f"fields[list_position(header, '{key}')]"
+                out.append(f"WHEN e.feed = '{feed}' AND list_position(header, '{key}') > 0 THEN {_NUMBER.format(t=pick)}")
+    return f"CASE {' '.join(out)} END AS {column}" if out else f"CAST(NULL AS DOUBLE) AS {column}"
+
+
+DELIMITED_INGEST_SQL = f"""
+WITH {_JUDGED_LINES_CTE},
+bad AS (SELECT DISTINCT export_id FROM judged WHERE reason IS NOT NULL)
+SELECT j.export_id, e.feed,
+       CAST({_DAY.format(t="fields[1]")} AS TIMESTAMP) AT TIME ZONE 'UTC' AS gas_day,
+       {", ".join(_column_sql(c) for c in PRICE_MEASURES + ["trade_volume"])}
+FROM judged j JOIN delimited_exports e ON e.export_id = j.export_id
+WHERE j.export_id NOT IN (SELECT export_id FROM bad)
+"""
