@@ -229,3 +229,10 @@ SELECT j.export_id, e.feed,
 FROM judged j JOIN delimited_exports e ON e.export_id = j.export_id
 WHERE j.export_id NOT IN (SELECT export_id FROM bad)
 """
+
+NORMALIZE_DATES_SQL = f"""
+WITH {_EXPORT_LINES_CTE},
+texts AS (SELECT DISTINCT fields[1] AS day_text FROM data),
+parsed AS (SELECT day_text, {_DAY.format(t="day_text")} AS day FROM texts)
+SELECT day_text, day, CAST(day AS TIMESTAMP) AT TIME ZONE '{EXPORT_ZONE}' AS local_midnight FROM parsed
+"""
