@@ -24,6 +24,7 @@ from gaslake.tables import table_path
 
 # Labelled texts per label value that a classifier is fitted to.
 SAMPLE_PER_LABEL = 2_000
+SAMPLE_PER_TOXICITY = 1_500
 SAMPLE_PER_LANGUAGE = 500
 # Most languages that are learned, the most frequent first.
 LANGUAGES = 64
@@ -37,7 +38,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document for toxicity; one fold in five is held out of training."""
     docs, held_out = _read(spark, tables_dir, "documents"), fold(F.col("doc_id"), 5) == 0
     labels = _read(spark, tables_dir, "labels").where(~held_out)
-    rows = labelled_sample(docs, labels, "toxic", SAMPLE_PER_LABEL).collect()
+    rows = labelled_sample(docs, labels, "toxic", SAMPLE_PER_TOXICITY).collect()
     model = toxicity.train([r["text"] for r in rows], [r["label"] for r in rows])
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 

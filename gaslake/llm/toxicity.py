@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaslake.llm.text_bytes import ALNUM, SPACE, blocks, ngram_buckets
+from gaslake.llm.text_bytes import ALNUM, blocks, ngram_buckets
 
 SIZES = (4, 6, 8)
 BUCKETS = 1 << 18
@@ -58,21 +58,20 @@ class ToxicityModel:
 
 def _bags(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The texts' n-grams as a sparse matrix: row starts, columns, their shares, and each column's bucket."""
-    rows, buckets, shares = [], [], []
-    for row, text in enumerate(texts):
-        data = ALNUM[np.frombuffer(text.encode() + b" ", np.uint8)]
-        data = np.concatenate((np.array([SPACE], np.uint8), data))
+    bags, texts_with = [], np.zeros(BUCKETS, np.int32)
+    for text in texts:
+        data = ALNUM[np.frombuffer(b" " + text.encode() + b" ", np.uint8)]
         found, n = np.unique(np.concatenate([ngram_buckets(data, s, BUCKETS)[0] for s in SIZES]), return_counts=True)
-        rows.append(np.full(len(found), row))
-        buckets.append(found)
-        shares.append((n / max(n.sum(), 1)).astype(np.float32))
-    row, bucket, share = np.concatenate(rows), np.concatenate(buckets), np.concatenate(shares)
-    kept = np.flatnonzero(np.bincount(bucket, minlength=BUCKETS) >= LEAST_TEXTS)
-    column = np.full(BUCKETS, -1)
+        bags.append((found.astype(np.int32), (n / max(n.sum(), 1)).astype(np.float32)))
+        texts_with[found] += 1
+    kept = np.flatnonzero(texts_with >= LEAST_TEXTS)
+    column = np.full(BUCKETS, -1, np.int32)
     column[kept] = np.arange(len(kept))
-    use = column[bucket] >= 0
-    starts = np.concatenate(([0], np.cumsum(np.bincount(row[use], minlength=len(texts)))))
-    return starts, column[bucket[use]], share[use], kept
+    for i, (found, share) in enumerate(bags):
+        use = column[found] >= 0
+        bags[i] = column[found[use]], share[use]
+    starts = np.concatenate(([0], np.cumsum([len(found) for found, _ in bags])))
+    return starts, np.concatenate([b for b, _ in bags]), np.concatenate([s for _, s in bags]), kept
 
 
 def train(texts: list[str], labels: list[int], epochs: int = 12, batch: int = 128, rate: float = 0.3,
