@@ -142,9 +142,22 @@ def feed_item_reason(feed: Column, item: Column) -> Column:
     return out
 
 
+# Follows the body inside the array that it is parsed in (see parsed_body).
+BODY_END = "end of response body"
+
+
 def parsed_body(body: Column) -> Column:
-    """The body as a VARIANT; null when it is not one complete JSON value."""
-    return F.try_parse_json(body)
+    """The body as a VARIANT; null when it is not one complete JSON value.
+
+    The parser stops after the first complete value, so it would accept a
+    body with text behind it.  Parsed as the first of exactly two elements of
+    an array, the body must be one value that ends where the body ends.
+    """
+    pair = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{BODY_END}"]'))), "$", "array<variant>")
+    whole = (F.size(pair) == 2) & F.coalesce(
+        F.try_variant_get(F.try_element_at(pair, F.lit(2)), "$", "string") == BODY_END, F.lit(False))
+    return F.when(whole, F.try_element_at(pair, F.lit(1)))
 
 
 def items_of(parsed: Column) -> Column:

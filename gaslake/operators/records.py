@@ -28,6 +28,7 @@ from gaslake.functions.records import (
     parsed_body,
     response_reason,
 )
+from gaslake.session import keep_last_of_repeated_keys
 
 
 def dedup_responses(responses: DataFrame) -> DataFrame:
@@ -41,6 +42,7 @@ def checked_responses(responses: DataFrame) -> DataFrame:
     ``reason`` is the response-level reason if any, else the reason of the
     first failing item; ``bad_pos`` is that item's 0-based position.
     """
+    keep_last_of_repeated_keys(responses.sparkSession)
     parsed = responses.withColumn("_parsed", parsed_body(F.col("body")))
     parsed = parsed.withColumn("_items", items_of(F.col("_parsed")))
     level = response_reason(F.col("http_status"), F.col("body"), F.col("_parsed"), F.col("_items"))
@@ -97,6 +99,7 @@ def json_items_explode(responses: DataFrame) -> DataFrame:
     Every landing is exploded, repeated ones included.  A body without an
     items array gives one row with error ``no_items``; an empty array none.
     """
+    keep_last_of_repeated_keys(responses.sparkSession)
     items = items_of(parsed_body(F.col("body")))
     elements = F.transform(
         items,

@@ -27,3 +27,8 @@ def work_root(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder for one run's table or checkpoint."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key, the last value counting, as most JSON readers do."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

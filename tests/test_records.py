@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from gaslake.functions.records import VOLUMES
 from gaslake.operators import records
 from gaslake.tables import FEED_RESPONSES, SCHEMAS
 
@@ -82,3 +83,17 @@ def test_one_bad_item_rejects_the_whole_response(spark):
     quarantined = records.record_quarantine(df).collect()
     assert [(q.response_id, q.pos, q.reason) for q in quarantined] == [(1, 1, "bad_number")]
     assert json.loads(quarantined[0].item)["grfTl"] == "1,5"
+
+
+def test_a_body_is_exactly_one_json_value(spark):
+    # Bodies corrupted for this test.
+    good = '{"items": [{"gasDay": "2025-02-01", "tradeVolume": 1}]}'
+    repeated = '{"items": [{"gasDay": "2025-02-01", "tradeVolume": 1, "tradeVolume": 7}]}'
+    bodies = [good, f"  {good}\n", repeated, f"{good} trailing", f"{good} {good}", f"{good},{good}", f"{good}] [", "",
+              "{", "null", good[:-1]]
+    rows = [(i, 1, VOLUMES.feed, "{}", 200, None, b) for i, b in enumerate(bodies)]
+    responses = spark.createDataFrame(rows, SCHEMAS[FEED_RESPONSES])
+    reasons = {r.response_id: r.reason for r in records.validate_records(responses).collect()}
+    assert reasons == {0: None, 1: None, 2: None, 9: "no_items", **dict.fromkeys([3, 4, 5, 6, 7, 8, 10], "not_json")}
+    loaded = {r.response_id: r.trade_volume for r in records.accepted_items(responses, VOLUMES).collect()}
+    assert loaded == {0: 1.0, 1: 1.0, 2: 7.0}
