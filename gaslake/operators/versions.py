@@ -10,10 +10,9 @@ Two shapes of work appear here:
   so an over-polled instant costs one row per input partition.
 * one row per load (``version_rank``, ``revision_history``,
   ``raw_change_points``).  A single window partitioned by instant would put
-  an over-polled instant into one task, so ``number_loads`` cuts instants
-  above a row budget into segments by load hour, numbers rows inside a
-  segment and adds the row count of the earlier segments, all as ordinary
-  joins and windows.
+  an over-polled instant into one task, so ``number_loads`` cuts the table
+  into slices along the whole load order, numbers rows inside a slice and
+  adds the counts of the instant's earlier slices.
 """
 
 from __future__ import annotations
@@ -23,8 +22,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaslake.operators.positions import SLICE, sliced
+
 KEY = "gas_day"
-LONG_MAX = 9_223_372_036_854_775_807
 
 
 def load_order(keep: str = "first") -> list[Column]:
@@ -70,74 +70,39 @@ def last_version(raw: DataFrame) -> DataFrame:
     return pick_version(raw, "last")
 
 
-# An instant with more rows than this is numbered in segments (see number_loads).
-HOT_INSTANT_ROWS = 200_000
-
-
-def _segments(segment_unit: str) -> list[Column]:
-    # Only hot instants are cut.  Their segments follow load order: one per
-    # ``segment_unit`` of load time, and rows without load time come last,
-    # split by the first characters of their id, which preserves id order.
-    # Every other instant is one segment.
-    hot = F.coalesce(F.col("_hot"), F.lit(False))
-    seg_time = F.when(
-        hot, F.coalesce(F.unix_micros(F.date_trunc(segment_unit, F.col("created_dt"))), F.lit(LONG_MAX))
-    ).otherwise(F.lit(0)).alias("_seg_t")
-    seg_id = F.when(hot & F.col("created_dt").isNull(), F.substring("id", 1, 2)).otherwise(F.lit("")).alias("_seg_i")
-    return [seg_time, seg_id]
-
-
-def number_loads(
-    raw: DataFrame,
-    values: Sequence[str] = (),
-    key: str = KEY,
-    segment_unit: str = "hour",
-    hot_rows: int = HOT_INSTANT_ROWS,
-) -> DataFrame:
+def number_loads(raw: DataFrame, values: Sequence[str] = (), key: str = KEY) -> DataFrame:
     """Add ``rn`` (1, 2, ... in load order per instant) and ``prev_<v>``.
 
     ``prev_<v>`` is the value of column ``v`` in the previous load of the
-    same instant, null for the first.  Instants holding more than
-    ``hot_rows`` rows, found by a map-side combined count, are cut into
-    segments by ``segment_unit`` of load time: rows are numbered within a
-    segment and the counts of earlier segments are added from a small
-    per-segment aggregate.  Work per task is then bounded by one ordinary
-    instant or by the loads of a hot instant in one ``segment_unit``.
+    same instant, null for the first.  Slices of the load order hold near
+    equal rows however the instants are spread, so no task grows with an
+    over-polled instant.
     """
-    seg_cols = ["_seg_t", "_seg_i"]
-    sizes = raw.groupBy(key).agg(F.count(F.lit(1)).alias("_size"))
-    hot = sizes.where(F.col("_size") > hot_rows).select(key, F.lit(True).alias("_hot"))
-    # Each hot instant holds more than hot_rows rows, so there are at most
-    # (rows / hot_rows) of them: broadcasting the list is bounded, and the raw
-    # rows are never shuffled by instant for this join.
-    base = raw.join(F.broadcast(hot), key, "left").select(*raw.columns, *_segments(segment_unit))
-    in_segment = Window.partitionBy(key, *seg_cols).orderBy(*load_order("first"))
-    local = base.select(
+    rows = sliced(raw, [F.col(key), *load_order("first")], "loads")
+    in_slice = Window.partitionBy(key, SLICE).orderBy(*load_order("first"))
+    local = rows.select(
         "*",
-        F.row_number().over(in_segment).alias("_local_rn"),
-        *[F.lag(v).over(in_segment).alias(f"_local_prev_{v}") for v in values],
-    )
-    last_of_segment = F.max_by(F.struct(*[F.col(v) for v in values] or [F.lit(0)]), load_key())
-    stats = base.groupBy(key, *seg_cols).agg(
-        F.count(F.lit(1)).alias("_n"), last_of_segment.alias("_last")
+        F.row_number().over(in_slice).alias("_local_rn"),
+        *[F.lag(v).over(in_slice).alias(f"_local_prev_{v}") for v in values],
     )
-    earlier = Window.partitionBy(key).orderBy(*seg_cols)
+    last_of_slice = F.max_by(F.struct(*[F.col(v) for v in values] or [F.lit(0)]), load_key())
+    stats = rows.groupBy(key, SLICE).agg(F.count(F.lit(1)).alias("_n"), last_of_slice.alias("_last"))
+    earlier = Window.partitionBy(key).orderBy(SLICE)
     stats = stats.select(
         key,
-        *seg_cols,
+        SLICE,
         F.coalesce(
             F.sum("_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
         F.lag("_last").over(earlier).alias("_prev_last"),
     )
-    joined = local.join(stats, [key, *seg_cols], "inner")
     prev = [
         F.when(F.col("_local_rn") == 1, F.col(f"_prev_last.{v}"))
         .otherwise(F.col(f"_local_prev_{v}"))
         .alias(f"prev_{v}")
         for v in values
     ]
-    return joined.select(
+    return local.join(stats, [key, SLICE]).select(
         *raw.columns,
         (F.col("_offset") + F.col("_local_rn")).cast("int").alias("rn"),
         *prev,

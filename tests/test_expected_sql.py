@@ -91,5 +91,5 @@ def test_segmented_numbering_matches_sql(spark, data_dir, scale):
     from gaslake.tables import RAW_PRICES, read_table
 
     tables = f"{data_dir}/{scale}"
-    numbered = number_loads(read_table(spark, tables, RAW_PRICES), hot_rows=20)
+    numbered = number_loads(read_table(spark, tables, RAW_PRICES))
     assert_same_rows(numbered.select("id", "gas_day", "created_dt", "rn"), duck_rows(tables, V.VERSION_RANK_SQL))

@@ -28,10 +28,10 @@ def test_validation_stays_in_the_jvm(spark, data_dir):
     assert not any(op in plan for op in PYTHON_OPERATORS)
 
 
-def test_load_numbering_shuffles_on_segments_not_on_the_instant_alone(spark, data_dir):
+def test_load_numbering_shuffles_on_slices_not_on_the_instant_alone(spark, data_dir):
     from gaslake.operators.versions import number_loads
     from gaslake.tables import RAW_PRICES, read_table
 
-    plan = plan_of(number_loads(read_table(spark, f"{data_dir}/sf0.01", RAW_PRICES), hot_rows=10))
+    plan = plan_of(number_loads(read_table(spark, f"{data_dir}/sf0.01", RAW_PRICES)))
     exchanges = [line for line in plan.splitlines() if "hashpartitioning(" in line]
-    assert any("_seg_t" in line for line in exchanges)
+    assert any("_slice" in line for line in exchanges)
