@@ -59,6 +59,14 @@ def mart_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def corrected_mart_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the mart with corrected values, local dates and price days without a volume."""
+    return publish_daily_mart(
+        spark, read_table(spark, tables_dir, RAW_PRICES), read_table(spark, tables_dir, RAW_VOLUMES),
+        new_work_path(spark, "mart"), keep="last", how="left", day_tz="Europe/Istanbul",
+    )
+
+
 def record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failing items, written to a quarantine table."""
     rows = records.record_quarantine(read_table(spark, tables_dir, FEED_RESPONSES))
@@ -124,7 +132,7 @@ def delimited_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the mart from the raw tables, ingest landed responses, update only touched months."""
+    """Build the mart from the raw tables, ingest landed responses, update only touched dates."""
     base_prices = read_table(spark, tables_dir, RAW_PRICES)
     base_volumes = read_table(spark, tables_dir, RAW_VOLUMES)
     mart = new_work_path(spark, "mart")

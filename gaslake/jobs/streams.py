@@ -14,9 +14,7 @@ from gaslake.plans.publish import BUILT_SCHEMA, read_mart_table
 from gaslake.session import new_work_path
 from gaslake.streaming import responses as streams
 from gaslake.streaming.keyed import read_latest
-from gaslake.tables import FEED_RESPONSES, RAW_PRICES, RAW_VOLUMES, SCHEMAS, read_table
-
-LANDING_FILE = f"{FEED_RESPONSES}.parquet"
+from gaslake.tables import FEED_RESPONSES, RAW_PRICES, RAW_VOLUMES, SCHEMAS, read_table, table_path
 
 LATEST_PRICE_SCHEMA = T.StructType([
     T.StructField("gas_day", T.DateType()),
@@ -40,7 +38,7 @@ QUARANTINE_SCHEMA = T.StructType([
 
 
 def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streams.read_landing(spark, tables_dir, LANDING_FILE)
+    return streams.read_landing(spark, table_path(tables_dir, FEED_RESPONSES))
 
 
 def incremental_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

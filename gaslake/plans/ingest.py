@@ -53,7 +53,7 @@ def ingest_feed(
     # The rows appended and the rejects recorded come from the same deterministic check.
     checked = records.checked_responses(responses.where(F.col("feed") == model.feed))
     items = records.with_audit_columns(records.accepted_items_of(checked, model))
-    written = storage.append_load(spark, items.select(*schema.fieldNames()), raw_table, load_id)
-    if written:
-        storage.append_load(spark, records.rejected_of(checked), rejects_table, load_id)
+    storage.append_load(spark, items.select(*schema.fieldNames()), raw_table, load_id)
+    # Either append skips a load that is there, so a load that stopped between the two is completed by a retry.
+    storage.append_load(spark, records.rejected_of(checked), rejects_table, load_id)
     return storage.read_loads(spark, storage.load_path(raw_table, load_id), schema)

@@ -1,81 +1,55 @@
-"""Publishing the daily mart, and updating it without a full rewrite.
-
-``publish_daily_mart`` rebuilds the whole mart and switches readers to it
-(see ``storage``).  ``upsert_mart`` and ``refresh_mart_incrementally``
-keep a mart table partitioned by month and rewrite only the months that a
-batch of rows touches, with Spark's dynamic partition overwrite: untouched
-months are never read or written, and a failed job leaves every month as
-it was.
+"""Publishing the daily mart, and updating it from new rows only.
+
+Every change writes a complete new version and then switches readers to it
+(see ``storage``), so a failure at any step leaves the old mart live.  The mart
+has one row per calendar date; an update computes only the dates that new rows
+touch, from the raw rows around those dates, and carries the other rows over.
 """
 
 from __future__ import annotations
 
-import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gaslake.functions.days import calendar_date, month_start
+from gaslake.functions.days import UTC, calendar_date
 from gaslake.operators.mart import build_daily_mart
 from gaslake.plans import storage
-from gaslake.session import new_work_path
 from gaslake.tables import MART_MEASURES, MART_ROWS, SCHEMAS
 
-MONTH = "month"
 MART_SCHEMA = SCHEMAS[MART_ROWS]
 MART_COLUMNS = MART_SCHEMA.fieldNames()
 BUILT_SCHEMA = T.StructType([f for f in MART_SCHEMA.fields if f.name != "ts"])
 
 
-def publish_daily_mart(spark: SparkSession, prices: DataFrame, volumes: DataFrame, root: str) -> DataFrame:
-    """Build the first-version mart, publish it, and return the live mart."""
-    storage.publish_mart(spark, build_daily_mart(prices, volumes), root)
+def publish_daily_mart(
+    spark: SparkSession, prices: DataFrame, volumes: DataFrame, root: str,
+    keep: str = "first", how: str = "inner", day_tz: str = UTC,
+) -> DataFrame:
+    """Build the mart as ``build_daily_mart`` does, publish it, and return the live mart."""
+    storage.publish_mart(spark, build_daily_mart(prices, volumes, keep, how, day_tz), root)
     return storage.read_current_mart(spark, root, MART_SCHEMA)
 
 
 def write_mart_table(mart: DataFrame, table: str) -> None:
-    """Write a mart as a month-partitioned table, replacing only the months present."""
-    (
-        mart.withColumn(MONTH, month_start("gas_day"))
-        .repartition(MONTH)
-        .sortWithinPartitions("gas_day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH)
-        .parquet(table)
-    )
+    """Make ``mart`` the live version of a mart table."""
+    storage.publish_version(mart.sparkSession, mart, table)
 
 
 def read_mart_table(spark: SparkSession, table: str, schema: T.StructType = MART_SCHEMA) -> DataFrame:
-    with_month = T.StructType(list(schema.fields) + [T.StructField(MONTH, T.DateType())])
-    return spark.read.schema(with_month).parquet(table).select(*schema.fieldNames())
-
-
-def _months_of(rows: DataFrame) -> DataFrame:
-    return rows.select(month_start("gas_day").alias(MONTH)).distinct()
-
-
-def _staged_rewrite(spark: SparkSession, rows: DataFrame, table: str, schema: T.StructType) -> None:
-    # The new month contents are written to a staging table first: a table
-    # cannot be overwritten from a read of itself, and the staging write also
-    # cuts the lineage before the partitions are swapped.
-    staging = new_work_path(spark, "mart-staging")
-    rows.write.parquet(staging)
-    write_mart_table(spark.read.schema(schema).parquet(staging), table)
+    return storage.read_current_mart(spark, table, schema)
 
 
 def upsert_mart(spark: SparkSession, batch: DataFrame, table: str) -> None:
-    """Merge versioned mart rows into a month-partitioned mart table by date.
+    """Merge versioned mart rows into a mart table by date.
 
     The batch row of a date replaces the current one when its ``ts`` is
     greater or equal; a date only in the batch is added.
     """
     order = ["ts", "_from_batch", "ref_price_tl_tcm", "ref_price_eur_tcm", "ref_price_usd_tcm", "trade_volume"]
-    months = _months_of(batch)
-    current = read_mart_table(spark, table).join(
-        months, month_start("gas_day") == months[MONTH], "left_semi"
-    )
+    current = read_mart_table(spark, table)
     candidates = current.withColumn("_from_batch", F.lit(False)).unionByName(
         batch.select(*MART_COLUMNS).withColumn("_from_batch", F.lit(True))
     )
@@ -83,7 +57,7 @@ def upsert_mart(spark: SparkSession, batch: DataFrame, table: str) -> None:
     merged = candidates.groupBy("gas_day").agg(best).select(
         "gas_day", *[F.col(f"_b.{m}").alias(m) for m in MART_MEASURES], F.col("_b.ts").alias("ts")
     )
-    _staged_rewrite(spark, merged, table, MART_SCHEMA)
+    write_mart_table(merged, table)
 
 
 def touched_dates(new_prices: DataFrame, new_volumes: DataFrame) -> DataFrame:
@@ -106,27 +80,23 @@ def refresh_mart_incrementally(
     """Bring a first-version mart table up to date after rows were appended.
 
     ``prices`` and ``volumes`` are the raw tables including the new rows.
-    Only raw rows of touched dates are read back into the build, only the
-    months holding touched dates are rewritten, and within them dates that
-    were not touched keep their stored row.  The result equals a full
-    rebuild, and applying the same new rows again changes nothing.
+    Only raw rows of touched dates enter the build, and Parquet skips those
+    far from them; dates that were not touched keep their row.  The result
+    equals a full rebuild, and applying the same new rows again changes
+    nothing.
     """
     dates = touched_dates(new_prices, new_volumes)
-
-    # Touched dates are distinct calendar days (at most 366 per year the new
-    # rows span), so they are broadcast and the raw rows are not shuffled by date.
-    touched = F.broadcast(dates)
+    first, last = dates.agg(F.min("gas_day"), F.max("gas_day")).first()
+    if first is None:
+        return
+    # A day more on either side covers any zone the session reads dates in.
+    around = F.col("gas_day").between(
+        F.lit(first - timedelta(days=2)).cast("timestamp"), F.lit(last + timedelta(days=3)).cast("timestamp"))
 
     def on_touched(raw: DataFrame) -> DataFrame:
-        return raw.join(touched, calendar_date(raw["gas_day"]) == touched["gas_day"], "left_semi")
+        raw = raw.where(around)
+        return raw.join(dates, calendar_date(raw["gas_day"]) == dates["gas_day"], "left_semi")
 
     rebuilt = build_daily_mart(on_touched(prices), on_touched(volumes))
-    months = _months_of(dates)
-    kept = read_mart_table(spark, table, BUILT_SCHEMA).join(
-        months, month_start("gas_day") == months[MONTH], "left_semi"
-    ).join(dates, "gas_day", "left_anti")
-    _staged_rewrite(spark, kept.unionByName(rebuilt), table, BUILT_SCHEMA)
-
-
-def new_mart_table(spark: SparkSession) -> str:
-    return new_work_path(spark, f"mart-{uuid.uuid4().hex[:6]}")
+    kept = read_mart_table(spark, table, BUILT_SCHEMA).join(dates, "gas_day", "left_anti")
+    write_mart_table(kept.unionByName(rebuilt), table)

@@ -65,28 +65,35 @@ def append_load(spark: SparkSession, rows: DataFrame, table: str, load_id: str |
     return True
 
 
-def append_loads(spark: SparkSession, rows: DataFrame, table: str) -> list[str]:
-    """Append rows that carry their own ``load_id`` column, one load per value.
+def append_new_responses(spark: SparkSession, rows: DataFrame, table: str) -> str | None:
+    """Append the rows of responses that ``table`` does not hold yet, as one load.
 
-    All loads are written in one Spark job to a staging folder; each load
-    folder is then renamed into the table unless that load is already there.
-    Returns the load ids added.
+    Rows carry the ``response_id`` and ``run_id`` they came from, which are
+    stored with them, so a late response of a run that was loaded before is
+    appended and a repeated call adds nothing.  Returns the load's id, or
+    None if there was nothing new.
     """
-    staging = f"{table.rstrip('/')}/_staging/batch-{uuid.uuid4().hex}"
-    rows.write.partitionBy(LOAD_COLUMN).parquet(staging)
-    fs, folder = filesystem(spark, staging)
-    added = []
-    for status in fs.listStatus(folder):
-        name = str(status.getPath().getName())
-        if not name.startswith(f"{LOAD_COLUMN}="):
-            continue
-        target = f"{table.rstrip('/')}/{name}"
-        if path_exists(spark, target):
-            continue
-        if not rename_path(spark, f"{staging}/{name}", target):
-            raise RuntimeError(f"could not move {name} into {table}")
-        added.append(name.split("=", 1)[1])
-    return added
+    known = read_origins(spark, table).select("response_id").distinct()
+    load_id = uuid.uuid4().hex
+    staging = f"{table.rstrip('/')}/_staging/{load_id}"
+    rows.join(known, "response_id", "left_anti").write.parquet(staging)
+    if spark.read.schema(rows.schema).parquet(staging).isEmpty():
+        fs, folder = filesystem(spark, staging)
+        fs.delete(folder, True)
+        return None
+    if not rename_path(spark, staging, load_path(table, load_id)):
+        raise RuntimeError(f"could not move load {load_id} into {table}")
+    return load_id
+
+
+def read_origins(spark: SparkSession, table: str, columns: list[T.StructField] | None = None) -> DataFrame:
+    """Rows of a table with the response and run they came from, and further ``columns``.
+
+    Both ids are null for rows that were loaded without them.
+    """
+    ids = [T.StructField("response_id", T.LongType()), T.StructField("run_id", T.LongType())]
+    schema = T.StructType([*ids, *(columns or []), T.StructField(LOAD_COLUMN, T.StringType())])
+    return spark.read.schema(schema).parquet(table)
 
 
 def ensure_table(spark: SparkSession, table: str, schema: T.StructType) -> None:
@@ -134,15 +141,18 @@ def build_time() -> datetime:
 
 
 def publish_mart(spark: SparkSession, mart: DataFrame, root: str, ts: datetime | None = None) -> str:
-    """Write ``mart`` as a new version stamped ``ts`` and make it current.
+    """Write ``mart`` as a new version stamped ``ts`` and make it current; returns the version folder."""
+    return publish_version(spark, mart.withColumn("ts", F.lit(ts or build_time()).cast("timestamp")), root)
+
+
+def publish_version(spark: SparkSession, mart: DataFrame, root: str) -> str:
+    """Write ``mart`` as it is as a new version and make it current.
 
     Rows are stored sorted by ``gas_day`` so Parquet statistics prune date
     ranges.  Returns the version folder.
     """
-    ts = ts or build_time()
-    version = f"{root.rstrip('/')}/v-{ts.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    stamped = mart.withColumn("ts", F.lit(ts).cast("timestamp"))
-    stamped.repartitionByRange("gas_day").sortWithinPartitions("gas_day").write.parquet(version)
+    version = f"{root.rstrip('/')}/v-{build_time().strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    mart.repartitionByRange("gas_day").sortWithinPartitions("gas_day").write.parquet(version)
     _point_to(spark, root, version)
     return version
 

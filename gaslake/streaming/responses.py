@@ -44,12 +44,17 @@ ITEM_COLUMNS = ["response_id", "feed", "gas_day", "ref_price_eur_tcm", "ref_pric
                 "ref_price_usd_tcm", "ref_price_usd_mmbtu", "trade_volume", "created_dt"]
 
 
-def read_landing(spark: SparkSession, folder: str, file_pattern: str | None = None) -> DataFrame:
-    """The landing table as a stream; ``file_pattern`` narrows which files count."""
+def read_landing(spark: SparkSession, path: str) -> DataFrame:
+    """The landing table as a stream, be it one file or a folder of part files.
+
+    A stream reads folders, so a single file is read from its folder by name.
+    """
     reader = spark.readStream.schema(SCHEMAS[FEED_RESPONSES])
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    return reader.parquet(folder)
+    fs, location = storage.filesystem(spark, path)
+    if fs.exists(location) and fs.getFileStatus(location).isFile():
+        folder, name = path.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
 
 
 def unique_responses(stream: DataFrame) -> DataFrame:
@@ -160,11 +165,11 @@ def mart_upsert_stream(
     mart_table: str,
     checkpoint: str,
 ) -> None:
-    """Ingest as ``ingest_stream`` and rewrite the mart months each batch touches.
+    """Ingest as ``ingest_stream`` and update the mart dates each batch touches.
 
     A raw table is ``base_*`` plus the loads the stream appended.  The mart
-    table is built in full from the raw tables if it is missing; after that
-    every batch rewrites only the months holding dates it touched.
+    table is built in full from the raw tables if it has no live version; after that
+    every batch computes only the dates it touched.
     """
     spark = stream.sparkSession
 
@@ -174,7 +179,8 @@ def mart_upsert_stream(
         rows = base.select(*schema.fieldNames())
         return rows if loaded is None else rows.unionByName(loaded)
 
-    if not storage.path_exists(spark, mart_table):
+    # A first build that did not finish has no live version and is done again.
+    if storage.current_version(spark, mart_table) is None:
         write_mart_table(build_daily_mart(raw(base_prices, prices_table, PRICES),
                                           raw(base_volumes, volumes_table, VOLUMES)), mart_table)
 

@@ -47,7 +47,7 @@ def test_reduced_history_builds_the_same_mart(spark, data_dir):
 def test_stream_and_batch_ingest_agree(spark, data_dir, scratch_dir):
     d = f"{data_dir}/sf0.01"
     paths = [f"{scratch_dir}/{n}" for n in ("items", "p", "v", "r")]
-    streams.ingest_stream(streams.read_landing(spark, d, f"{FEED_RESPONSES}.parquet"), *paths, f"{scratch_dir}/ck")
+    streams.ingest_stream(streams.read_landing(spark, f"{d}/{FEED_RESPONSES}.parquet"), *paths, f"{scratch_dir}/ck")
     responses = read_table(spark, d, FEED_RESPONSES)
     for model, path in ((PRICES, paths[1]), (VOLUMES, paths[2])):
         cols = ["gas_day", *model.columns, "created_dt"]
@@ -62,9 +62,9 @@ def test_stream_latest_price_and_load_stats_agree_with_batch(spark, data_dir, sc
     from gaslake.streaming.keyed import read_latest
 
     d = f"{data_dir}/sf0.01"
-    landing = streams.read_landing(spark, d, f"{FEED_RESPONSES}.parquet")
+    landing = streams.read_landing(spark, f"{d}/{FEED_RESPONSES}.parquet")
     streams.latest_price_stream(landing, f"{scratch_dir}/latest", f"{scratch_dir}/ck1")
-    streams.load_stats_stream(streams.read_landing(spark, d, f"{FEED_RESPONSES}.parquet"),
+    streams.load_stats_stream(streams.read_landing(spark, f"{d}/{FEED_RESPONSES}.parquet"),
                               f"{scratch_dir}/stats", f"{scratch_dir}/ck2")
     responses = read_table(spark, d, FEED_RESPONSES)
     items = records.accepted_items(responses, PRICES)

@@ -2,19 +2,21 @@
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from gaslake.functions.records import PRICES, VOLUMES
 from gaslake.operators.mart import build_daily_mart, compact_mart
+from gaslake.jobs.versions import daily_mart_latest
 from gaslake.plans import storage
 from gaslake.plans.ingest import ingest_feed
 from gaslake.plans.publish import (
-    BUILT_SCHEMA, MART_SCHEMA, read_mart_table, refresh_mart_incrementally, upsert_mart, write_mart_table,
+    BUILT_SCHEMA, MART_SCHEMA, publish_daily_mart, read_mart_table, refresh_mart_incrementally, upsert_mart, write_mart_table,
 )
 from gaslake.plans.refresh import daily_refresh
-from gaslake.tables import FEED_RESPONSES, RAW_PRICES, RAW_VOLUMES, SCHEMAS
+from gaslake.tables import FEED_RESPONSES, RAW_PRICES, RAW_VOLUMES, SCHEMAS, read_table
 from tests.test_golden import prices_df, volumes_df
 
 RECEIVED = dt.datetime(2025, 2, 6, 9, 0)
@@ -135,3 +137,58 @@ def test_daily_refresh_with_nothing_landed(spark, scratch_dir):
     empty_v = spark.createDataFrame([], SCHEMAS[RAW_VOLUMES])
     mart = daily_refresh(spark, empty, empty_p, empty_v, *[f"{scratch_dir}/{n}" for n in ("p", "v", "r", "m")])
     assert mart.count() == 0 and mart.columns == BUILT_SCHEMA.fieldNames()
+
+
+def test_daily_refresh_loads_late_responses_in_one_folder_per_load(spark, scratch_dir):
+    def days(*rows):
+        return landed(spark, [
+            r for i, d in enumerate(rows) for r in (
+                (10 + i, 1, PRICES.feed, 200, price_body([d]), RECEIVED),
+                (20 + i, 1, VOLUMES.feed, 200, volume_body([d]), RECEIVED),
+                (30 + i, 50 + i, PRICES.feed, 500, None, RECEIVED))])
+
+    empty_p = spark.createDataFrame([], SCHEMAS[RAW_PRICES])
+    empty_v = spark.createDataFrame([], SCHEMAS[RAW_VOLUMES])
+    paths = [f"{scratch_dir}/{n}" for n in ("p", "v", "r", "m")]
+    first, both = days("2025-02-01"), days("2025-02-01", "2025-02-02")
+    for responses, dates, loads in ((first, 1, 1), (both, 2, 2), (both, 2, 2)):
+        assert daily_refresh(spark, responses, empty_p, empty_v, *paths).count() == dates
+        for path in paths[:3]:
+            assert sum(name.startswith("load_id=") for name in os.listdir(path)) == loads
+
+
+def test_rejects_survive_a_load_that_stopped_half_way(spark, scratch_dir, monkeypatch):
+    responses = landed(spark, [(1, 1, PRICES.feed, 500, None, RECEIVED),
+                               (2, 1, PRICES.feed, 200, price_body(["2025-02-01"]), RECEIVED)])
+    table, rejects, append = f"{scratch_dir}/prices", f"{scratch_dir}/rejects", storage.append_load
+
+    def stops_at_rejects(spark, rows, path, load_id=None):
+        if path == rejects:
+            raise InterruptedError
+        return append(spark, rows, path, load_id)
+
+    monkeypatch.setattr(storage, "append_load", stops_at_rejects)
+    with pytest.raises(InterruptedError):
+        ingest_feed(spark, responses, PRICES, table, rejects, load_id="l1")
+    monkeypatch.setattr(storage, "append_load", append)
+    assert ingest_feed(spark, responses, PRICES, table, rejects, load_id="l1").count() == 1
+    assert [r.response_id for r in spark.read.parquet(rejects).collect()] == [1]
+
+
+def test_failed_update_keeps_the_live_mart(spark, scratch_dir):
+    prices, volumes, table = prices_df(spark), volumes_df(spark), f"{scratch_dir}/mart"
+    write_mart_table(build_daily_mart(prices, volumes), table)
+    before = sorted_rows(read_mart_table(spark, table, BUILT_SCHEMA), *BUILT_SCHEMA.fieldNames())
+    broken = prices.withColumn("ref_price_tl_tcm", F.when(F.raise_error("lost").isNull(), F.col("ref_price_tl_tcm")))
+    with pytest.raises(Exception, match="lost"):
+        refresh_mart_incrementally(spark, broken, volumes, prices, volumes, table)
+    assert sorted_rows(read_mart_table(spark, table, BUILT_SCHEMA), *BUILT_SCHEMA.fieldNames()) == before
+
+
+def test_published_mart_takes_the_build_options(spark, data_dir, scratch_dir):
+    tables = f"{data_dir}/sf0.01"
+    prices, volumes = read_table(spark, tables, RAW_PRICES), read_table(spark, tables, RAW_VOLUMES)
+    live = publish_daily_mart(spark, prices, volumes, f"{scratch_dir}/mart", keep="last", how="left")
+    columns = BUILT_SCHEMA.fieldNames()
+    assert sorted(map(str, live.select(*columns).collect())) == sorted(
+        map(str, daily_mart_latest(spark, tables).select(*columns).collect()))

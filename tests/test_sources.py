@@ -61,13 +61,24 @@ def test_sliced_backfill_resumes(spark, scratch_dir):
     table = f"{scratch_dir}/volumes"
     first = {s.slice_no: (s.n_rows, s.loaded) for s in
              sliced_backfill(spark, r, responses, VOLUMES, table, lookback_days=40, slice_days=31).collect()}
-    assert first == {1: (2, True), 2: (2, True)}
+    # 2024-12-01 lies outside the window: it is reported, not loaded.
+    assert first == {1: (2, True), 2: (2, True), None: (1, False)}
     second = {s.slice_no: (s.n_rows, s.loaded) for s in
               sliced_backfill(spark, r, responses, VOLUMES, table, lookback_days=40, slice_days=31).collect()}
-    assert second == {1: (2, False), 2: (2, False)}
+    assert second == {1: (2, False), 2: (2, False), None: (1, False)}
     assert storage.read_loads(spark, table, SCHEMAS[RAW_VOLUMES]).count() == 4
 
 
+def test_sliced_backfill_takes_local_midnights_and_late_responses(spark, scratch_dir):
+    r = runs(spark, [(1, dt.datetime(2025, 3, 1, 9), dt.datetime(2025, 3, 2, 9))])
+    table, at = f"{scratch_dir}/volumes", dt.datetime(2025, 3, 2, 9)
+    local = landed(spark, [(10, 1, VOLUMES.feed, 200, volume_body(["2025-01-20T00:00:00+03:00"]), at)])
+    late = landed(spark, [(11, 1, VOLUMES.feed, 200, volume_body(["2025-01-21"]), at)])
+    for responses, rows in ((local, 1), (local.unionByName(late), 2), (late, 2)):
+        status = sliced_backfill(spark, r, responses, VOLUMES, table, lookback_days=40, slice_days=31).collect()
+        assert sorted((s.slice_no, s.n_rows) for s in status) == [(1, rows), (2, 0)]
+
+
 def test_sliced_backfill_with_nothing_to_load(spark, scratch_dir):
     r = runs(spark, [(1, dt.datetime(2025, 3, 1, 9), dt.datetime(2025, 3, 2, 9))])
     responses = landed(spark, [(10, 1, VOLUMES.feed, 500, None, dt.datetime(2025, 3, 2, 9))])

@@ -1,9 +1,15 @@
 """Streams over a landing folder that fills in two rounds, with a restart between them."""
 
 import datetime as dt
+import os
+
+import pytest
 
 from gaslake.functions.records import PRICES, VOLUMES
-from gaslake.jobs.streams import LATEST_PRICE_SCHEMA, LOAD_STATS_SCHEMA
+from gaslake.jobs.streams import (
+    LATEST_PRICE_SCHEMA, LOAD_STATS_SCHEMA, incremental_ingest_stream, stream_latest_price, stream_load_stats,
+    stream_record_quarantine, stream_response_dedup,
+)
 from gaslake.operators import records
 from gaslake.plans import storage
 from gaslake.plans.publish import BUILT_SCHEMA, read_mart_table
@@ -101,3 +107,27 @@ def test_mart_upsert_stream_equals_batch_mart(spark, scratch_dir):
     assert [r[0] for r in got] == [dt.date(2025, 2, 1), dt.date(2025, 2, 2), dt.date(2025, 2, 3)]
     # 2025-02-02 keeps its first load (100), not the later one (120).
     assert got[1][2] == 100
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_jobs_read_the_landing_table_as_a_file_or_a_folder(spark, scratch_dir, files):
+    path = f"{scratch_dir}/{FEED_RESPONSES}.parquet"
+    if files == 1:
+        all_landed(spark).toPandas().astype({"http_status": "int32"}).to_parquet(path, coerce_timestamps="us")
+    else:
+        all_landed(spark).repartition(files).write.parquet(path)
+    assert sorted(r.response_id for r in stream_response_dedup(spark, scratch_dir).collect()) == [1, 2, 3, 4, 5, 6]
+    assert incremental_ingest_stream(spark, scratch_dir).count() == 7
+    assert stream_record_quarantine(spark, scratch_dir).count() == 2
+    assert stream_latest_price(spark, scratch_dir).count() == 3
+    assert stream_load_stats(spark, scratch_dir).count() == 4
+
+
+def test_first_mart_build_that_stopped_is_done_again(spark, scratch_dir):
+    landing, paths = f"{scratch_dir}/landing", [f"{scratch_dir}/{n}" for n in ("items", "p", "v", "r", "mart")]
+    land(spark, landing, "a", ROUND_ONE)
+    os.makedirs(f"{paths[4]}/v-unfinished")
+    base = spark.createDataFrame([(T0, 1.0, 1.0, 1.0, 1.0, "x", T0)], SCHEMAS[RAW_PRICES])
+    volumes = spark.createDataFrame([(T0, 1.0, "y", T0)], SCHEMAS[RAW_VOLUMES])
+    streams.mart_upsert_stream(stream_of(spark, landing), base, volumes, *paths, f"{scratch_dir}/ck")
+    assert read_mart_table(spark, paths[4], BUILT_SCHEMA).count() == 3
