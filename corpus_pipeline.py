@@ -7,7 +7,6 @@ it keeps, with their columns; the last adds each document's shard and slot.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaslake.llm.decontamination import contamination
 from gaslake.llm.jobs import quality_model
