@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gaslake.functions.days import midnight_in_zone, parse_day_text
 from gaslake.functions.numbers import locale_number_ok, parse_locale_number
 from gaslake.functions.records import PRICES, VOLUMES
+from gaslake.operators import exports as export_checks
 from gaslake.operators import records, versions
 from gaslake.operators.mart import build_daily_mart
 from gaslake.plans import storage
@@ -131,6 +132,15 @@ def delimited_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loaded.select("export_id", "feed", "gas_day", *columns)
 
 
+def export_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days and measures where the raw tables lack or contradict the market's exports."""
+    exports = _exports(spark, tables_dir)
+    prices, volumes = (
+        export_checks.export_reconcile(exports, read_table(spark, tables_dir, table), model, feed)
+        for table, model, feed in ((RAW_PRICES, PRICES, "prices"), (RAW_VOLUMES, VOLUMES, "volumes")))
+    return prices.unionByName(volumes)
+
+
 def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the mart from the raw tables, ingest landed responses, update only touched dates."""
     base_prices = read_table(spark, tables_dir, RAW_PRICES)
@@ -244,3 +254,29 @@ texts AS (SELECT DISTINCT fields[1] AS day_text FROM data),
 parsed AS (SELECT day_text, {_DAY.format(t="day_text")} AS day FROM texts)
 SELECT day_text, day, CAST(day AS TIMESTAMP) AT TIME ZONE '{EXPORT_ZONE}' AS local_midnight FROM parsed
 """
+
+
+def _reconcile_sql(feed: str, name: str, table: str, measures: list[str]) -> str:
+    """Disagreements of one feed, a branch per measure."""
+    sides = f"""
+      (SELECT * FROM exported WHERE feed = '{feed}'
+       QUALIFY row_number() OVER (PARTITION BY day ORDER BY exported_at DESC, export_id DESC, line_no DESC) = 1) e
+      LEFT JOIN (SELECT *, CAST(gas_day AT TIME ZONE 'Europe/Istanbul' AS DATE) AS local_day FROM {table}
+       QUALIFY row_number() OVER (PARTITION BY CAST(gas_day AT TIME ZONE 'Europe/Istanbul' AS DATE)
+                                  ORDER BY created_dt DESC NULLS FIRST, id DESC) = 1) r ON r.local_day = e.day"""
+    return " UNION ALL ".join(
+        f"""SELECT '{name}', e.day, '{m}', CASE WHEN r.local_day IS NULL THEN 'not_loaded' ELSE 'differs' END, e.{m}, r.{m},
+        e.export_id FROM {sides} WHERE r.local_day IS NULL OR e.{m} IS DISTINCT FROM r.{m}""" for m in measures)
+
+
+EXPORT_RECONCILE_SQL = f"""
+WITH {_JUDGED_LINES_CTE},
+bad AS (SELECT DISTINCT export_id FROM judged WHERE reason IS NOT NULL),
+exported AS (
+  SELECT j.export_id, e.feed, e.exported_at, j.line_no, {_DAY.format(t="fields[1]")} AS day,
+         {", ".join(_column_sql(c) for c in PRICE_MEASURES + ["trade_volume"])}
+  FROM judged j JOIN delimited_exports e ON e.export_id = j.export_id
+  WHERE j.export_id NOT IN (SELECT export_id FROM bad))
+{_reconcile_sql(PRICES.feed, "prices", RAW_PRICES, PRICE_MEASURES)}
+UNION ALL {_reconcile_sql(VOLUMES.feed, "volumes", RAW_VOLUMES, ["trade_volume"])}
+"""

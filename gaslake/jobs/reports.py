@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaslake.operators import mart as marts
 from gaslake.operators import quality, reports
+from gaslake.operators.markets import market_comparison as compare_markets
 from gaslake.operators.mart import compact_mart
-from gaslake.tables import MART_ROWS, read_table
+from gaslake.tables import MARKET_PRICES, MARKET_VOLUMES, MART_ROWS, read_table
 
 
 def _mart(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,6 +79,17 @@ def mart_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.mart_diff(read_table(spark, tables_dir, MART_ROWS))
 
 
+def mart_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of every mart date with its period, so past reports can be reproduced."""
+    return marts.mart_history(read_table(spark, tables_dir, MART_ROWS))
+
+
+def market_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each market's daily price and volume against all markets of the day."""
+    return compare_markets(
+        read_table(spark, tables_dir, MARKET_PRICES), read_table(spark, tables_dir, MARKET_VOLUMES))
+
+
 # Expected-result SQL (DuckDB dialect) for the jobs above; tests compare the two.
 
 COMPACT_MART_CTE = """
@@ -259,3 +272,41 @@ SELECT year, count(*) AS n,
        CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) * corr(x, y) END AS r2
 FROM p GROUP BY year
 """
+
+MART_HISTORY_SQL = """
+WITH v AS (
+  SELECT *, struct_pack(e := ref_price_eur_tcm, t := ref_price_tl_tcm, u := ref_price_usd_tcm, v := trade_volume) AS state
+  FROM mart_rows
+  QUALIFY row_number() OVER (PARTITION BY gas_day, ts ORDER BY ref_price_tl_tcm DESC, ref_price_eur_tcm DESC,
+          ref_price_usd_tcm DESC, trade_volume DESC) = 1),
+marked AS (SELECT *, CASE WHEN state IS DISTINCT FROM lag(state) OVER (PARTITION BY gas_day ORDER BY ts) THEN 1 ELSE 0 END AS starts
+           FROM v),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY gas_day ORDER BY ts) AS no FROM marked),
+periods AS (SELECT gas_day, no, any_value(state) AS state, min(ts) AS valid_from, count(*) AS n_versions
+            FROM numbered GROUP BY gas_day, no)
+SELECT gas_day, state.e, state.t, state.u, state.v, valid_from,
+       lead(valid_from) OVER (PARTITION BY gas_day ORDER BY valid_from) AS valid_to, n_versions
+FROM periods
+"""
+
+MARKET_COMPARISON_SQL = """
+WITH p AS (
+  SELECT * FROM market_reference_prices
+  QUALIFY row_number() OVER (PARTITION BY market_id, gas_day ORDER BY created_dt ASC NULLS LAST, id) = 1),
+v AS (
+  SELECT * FROM market_trade_volume
+  QUALIFY row_number() OVER (PARTITION BY market_id, gas_day ORDER BY created_dt ASC NULLS LAST, id) = 1),
+d AS (
+  SELECT p.market_id, CAST(p.gas_day AT TIME ZONE 'UTC' AS DATE) AS gas_day,
+         CASE WHEN NOT isnan(ref_price_tl_tcm) THEN ref_price_tl_tcm END AS price,
+         CASE WHEN NOT isnan(trade_volume) THEN trade_volume END AS volume
+  FROM p JOIN v ON p.market_id = v.market_id
+       AND CAST(p.gas_day AT TIME ZONE 'UTC' AS DATE) = CAST(v.gas_day AT TIME ZONE 'UTC' AS DATE)
+  QUALIFY row_number() OVER (PARTITION BY p.market_id, CAST(p.gas_day AT TIME ZONE 'UTC' AS DATE)
+          ORDER BY p.gas_day DESC, v.gas_day DESC) = 1),
+s AS (SELECT gas_day, count(price) AS n_markets, median(price) AS median_tl, sum(volume) AS total FROM d GROUP BY gas_day)
+SELECT d.market_id, d.gas_day, d.price, d.volume, s.n_markets, s.median_tl,
+       CASE WHEN s.median_tl <> 0 THEN (d.price / s.median_tl - 1) * 100 END,
+       CASE WHEN s.total <> 0 THEN d.volume / s.total END
+FROM d JOIN s ON d.gas_day = s.gas_day
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaslake.functions.records import PRICES, VOLUMES
-from gaslake.operators import records, runs
+from gaslake.operators import payloads, records, runs
 from gaslake.tables import FEED_RESPONSES, LOAD_RUNS, RAW_PRICES, RAW_VOLUMES, read_table
 
 
@@ -72,6 +72,11 @@ def response_window_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.response_window_check(_responses(spark, tables_dir))
 
 
+def payload_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys, JSON types and text formats of the landed items, to notice changes at the API."""
+    return payloads.payload_profile(_responses(spark, tables_dir))
+
+
 # Expected-result SQL (DuckDB dialect) for the jobs above; tests compare the two.
 
 TABLE_IS_EMPTY_SQL = """

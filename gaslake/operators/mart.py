@@ -16,24 +16,27 @@ from pyspark.sql import functions as F
 
 from gaslake.functions.days import UTC, calendar_date
 from gaslake.functions.decimals import to_mart_decimal
-from gaslake.operators.versions import pick_version
+from gaslake.operators.versions import KEY, pick_version
 from gaslake.tables import MART_MEASURES, MART_PRICES
 
 JOIN_TYPES = ("inner", "left")
 
 
-def dated_versions(raw: DataFrame, measures: list[str], keep: str, day_tz: str) -> DataFrame:
-    """Kept version per instant with its calendar date as ``day``."""
-    return pick_version(raw, keep).select(
+def dated_versions(
+    raw: DataFrame, measures: list[str], keep: str, day_tz: str, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Kept version per instant (of each value of ``by``) with its calendar date as ``day``."""
+    return pick_version(raw, keep, [*by, KEY]).select(
+        *by,
         calendar_date("gas_day", day_tz).alias("day"),
         F.col("gas_day").alias("instant"),
         *measures,
     )
 
 
-def latest_instant_per_day(dated: DataFrame) -> DataFrame:
-    """One row per date: the version of the date's latest instant."""
-    w = Window.partitionBy("day").orderBy(F.col("instant").desc())
+def latest_instant_per_day(dated: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per date (and value of ``by``): the version of the date's latest instant."""
+    w = Window.partitionBy(*by, "day").orderBy(F.col("instant").desc())
     return dated.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
@@ -88,3 +91,26 @@ def compact_mart(mart_rows: DataFrame) -> DataFrame:
     return mart_rows.groupBy("gas_day").agg(best).select(
         "gas_day", *[F.col(f"_best.{m}").alias(m) for m in MART_MEASURES], F.col("_best.ts").alias("ts")
     )
+
+
+def mart_history(mart_rows: DataFrame) -> DataFrame:
+    """Every state a mart date has had, with the time it was valid.
+
+    The builds of a date are its versions; consecutive versions with the same
+    four measures form one state, and a value that comes back later starts a
+    new one.  ``valid_to`` is the start of the next state, null for the
+    current one.  The mart as it stood at a time t is the rows with
+    valid_from <= t and valid_to null or later than t.  Copies of a row merge
+    on the map side; what is ordered is one row per date and build.
+    """
+    order = ["ref_price_tl_tcm", "ref_price_eur_tcm", "ref_price_usd_tcm", "trade_volume"]
+    versions = mart_rows.groupBy("gas_day", "ts").agg(F.max(F.struct(*order)).alias("_state"))
+    along = Window.partitionBy("gas_day").orderBy("ts")
+    starts = (~F.col("_state").eqNullSafe(F.lag("_state").over(along))).cast("int")
+    numbered = versions.withColumn("_starts", starts).withColumn("_no", F.sum("_starts").over(along))
+    states = numbered.groupBy("gas_day", "_no").agg(
+        F.first("_state").alias("_state"), F.min("ts").alias("valid_from"), F.count(F.lit(1)).alias("n_versions"))
+    following = F.lead("valid_from").over(Window.partitionBy("gas_day").orderBy("valid_from"))
+    return states.select(
+        "gas_day", *[F.col(f"_state.{m}").alias(m) for m in MART_MEASURES],
+        "valid_from", following.alias("valid_to"), "n_versions")

@@ -50,8 +50,8 @@ def load_key() -> Column:
     )
 
 
-def pick_version(raw: DataFrame, keep: str = "first", key: str = KEY) -> DataFrame:
-    """The whole kept row of every instant, nulls included.
+def pick_version(raw: DataFrame, keep: str = "first", key: str | list[str] = KEY) -> DataFrame:
+    """The whole kept row of every instant (or other ``key``), nulls included.
 
     ``row_number() = 1`` becomes a WindowGroupLimit that also runs before the
     shuffle, so each input partition sends at most one row per instant.

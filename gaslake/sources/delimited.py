@@ -103,7 +103,7 @@ def delimited_records(exports: DataFrame, measures: list[str]) -> DataFrame:
     """Records of files without a bad line; a file with one bad line gives none.
 
     Whole files are checked inside their own row with ``exists``, so a
-    rejected file costs no shuffle.  Columns: export_id, feed, gas_day
+    rejected file costs no shuffle.  Columns: export_id, feed, line_no, gas_day
     (midnight UTC) and ``measures``, each filled from the header key of its
     feed's model and null otherwise.
     """
@@ -126,7 +126,7 @@ def delimited_records(exports: DataFrame, measures: list[str]) -> DataFrame:
                 pick = F.when(pos > 0, parse_locale_number(F.try_element_at(F.col("fields"), pos)))
                 value = (F.when if value is None else value.when)(F.col("feed") == feed, pick)
         values.append((value if value is not None else F.lit(None)).cast("double").alias(column))
-    return good.select("export_id", "feed", gas_day.alias("gas_day"), *values)
+    return good.select("export_id", "feed", F.col("_l.line_no").alias("line_no"), gas_day.alias("gas_day"), *values)
 
 
 def first_bad_lines(exports: DataFrame) -> DataFrame:

@@ -104,6 +104,15 @@ def request_slices(slices: DataFrame, feeds: list[str], zone: str = "UTC") -> Da
     )
 
 
+def fetch_batch(requests: pd.DataFrame, client: ApiClient, ticket: str) -> pd.DataFrame:
+    """One response row per request, fetched one after the other."""
+    rows = []
+    for r in requests.itertuples(index=False):
+        request_body, status, text = client.fetch(r.feed, ticket, r.start_date, r.end_date)
+        rows.append((r.run_id, r.slice_no, r.feed, request_body, status, pd.Timestamp.now(tz="UTC"), text))
+    return pd.DataFrame(rows, columns=RESPONSE_SCHEMA.fieldNames())
+
+
 def fetch_slices(requests: DataFrame, client: ApiClient, ticket: str, parallelism: int | None = None) -> DataFrame:
     """Fetch every request on the executors; one response row per request.
 
@@ -115,11 +124,7 @@ def fetch_slices(requests: DataFrame, client: ApiClient, ticket: str, parallelis
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for r in batch.itertuples(index=False):
-                request_body, status, text = client.fetch(r.feed, ticket, r.start_date, r.end_date)
-                rows.append((r.run_id, r.slice_no, r.feed, request_body, status, pd.Timestamp.now(tz="UTC"), text))
-            yield pd.DataFrame(rows, columns=RESPONSE_SCHEMA.fieldNames())
+            yield fetch_batch(batch, client, ticket)
 
     return requests.mapInPandas(fetch, RESPONSE_SCHEMA)
 

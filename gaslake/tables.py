@@ -15,6 +15,8 @@ LOAD_RUNS = "load_runs"
 FEED_RESPONSES = "feed_responses"
 DELIMITED_EXPORTS = "delimited_exports"
 MART_ROWS = "mart_rows"
+MARKET_PRICES = "market_reference_prices"
+MARKET_VOLUMES = "market_trade_volume"
 
 MART_DECIMAL = T.DecimalType(38, 10)
 
@@ -68,6 +70,22 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("trade_volume", MART_DECIMAL),
         T.StructField("ts", T.TimestampType()),
     ]),
+    MARKET_PRICES: T.StructType([
+        T.StructField("id", T.LongType()),
+        T.StructField("market_id", T.LongType()),
+        T.StructField("gas_day", T.TimestampType()),
+        T.StructField("ref_price_eur_tcm", T.DoubleType()),
+        T.StructField("ref_price_tl_tcm", T.DoubleType()),
+        T.StructField("ref_price_usd_tcm", T.DoubleType()),
+        T.StructField("created_dt", T.TimestampType()),
+    ]),
+    MARKET_VOLUMES: T.StructType([
+        T.StructField("id", T.LongType()),
+        T.StructField("market_id", T.LongType()),
+        T.StructField("gas_day", T.TimestampType()),
+        T.StructField("trade_volume", T.DoubleType()),
+        T.StructField("created_dt", T.TimestampType()),
+    ]),
 }
 
 # Measures of each raw feed, in the order reports list them.

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "gas_reference_prices", "gas_trade_volume", "load_runs", "feed_responses",
-    "delimited_exports", "mart_rows",
+    "delimited_exports", "mart_rows", "market_reference_prices", "market_trade_volume",
 ]
 
 

@@ -68,6 +68,9 @@ CASES.update({
     "delimited_reject_lines": (L.delimited_reject_lines, L.DELIMITED_REJECT_LINES_SQL),
     "delimited_ingest": (L.delimited_ingest, L.DELIMITED_INGEST_SQL),
     "normalize_dates": (L.normalize_dates, L.NORMALIZE_DATES_SQL),
+    "mart_history": (R.mart_history, R.MART_HISTORY_SQL),
+    "market_comparison": (R.market_comparison, R.MARKET_COMPARISON_SQL),
+    "export_reconcile": (L.export_reconcile, L.EXPORT_RECONCILE_SQL),
     "price_moving_average": (R.price_moving_average, R.PRICE_MOVING_AVERAGE_SQL),
     "monthly_price_summary": (R.monthly_price_summary, R.MONTHLY_PRICE_SUMMARY_SQL),
     "price_volume_correlation": (R.price_volume_correlation, R.PRICE_VOLUME_CORRELATION_SQL),

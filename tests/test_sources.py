@@ -4,12 +4,13 @@ import datetime as dt
 import json
 import urllib.parse
 
-from gaslake.functions.records import VOLUMES
+from gaslake.functions.records import MODELS, VOLUMES
 from gaslake.operators.runs import load_window_slices
 from gaslake.plans import storage
 from gaslake.plans.backfill import sliced_backfill
+from gaslake.plans.fetch import fetch_and_load, window_requests
 from gaslake.sources.rest import ApiClient, fetch_slices, request_slices
-from gaslake.tables import LOAD_RUNS, RAW_VOLUMES, SCHEMAS
+from gaslake.tables import FEED_RESPONSES, LOAD_RUNS, RAW_VOLUMES, SCHEMAS
 from tests.test_pipelines import landed, volume_body
 
 BASE = "https://api.example.test"
@@ -45,6 +46,27 @@ def test_login_and_fetch_every_slice(spark):
     assert json.loads(got[0].body)["url"].endswith("/total-trade-volume")
 
 
+def test_fetch_lands_validates_and_loads(spark, scratch_dir):
+    def api(method, url, headers, body, timeout):
+        """Made-up API: volumes answer with one day, prices with an error."""
+        return fake_api(method, url, headers, body, timeout) if "price" not in url else (500, "down")
+
+    r = runs(spark, [(1, dt.datetime(2025, 3, 1, 9), dt.datetime(2025, 3, 2, 9)), (2, None, None)])
+    empty = spark.createDataFrame([], SCHEMAS[RAW_VOLUMES])
+    requests = window_requests(r, {feed: empty for feed in MODELS})
+    tables = {feed: f"{scratch_dir}/{feed}" for feed in MODELS}
+    client = ApiClient(BASE, f"{BASE}/login", transport=api)
+    for call in (1, 2):
+        rows = fetch_and_load(spark, requests, client, "me", "pw", f"{scratch_dir}/landing", tables,
+                              f"{scratch_dir}/rejects").collect()
+        assert [(x.run_id, x.feed, x.start_date, x.trade_volume, x.ref_price_tl_tcm) for x in rows] == [
+            (1, VOLUMES.feed, "2024-03-06T09:00:00+00:00", 1.0, None)]
+        landing = storage.read_loads(spark, f"{scratch_dir}/landing", SCHEMAS[FEED_RESPONSES])
+        assert landing.select("response_id").distinct().count() == landing.count() == 2 * call
+        rejects = spark.read.parquet(f"{scratch_dir}/rejects").collect()
+        assert [x.reason for x in rejects] == ["http_status"] * call
+
+
 def test_login_refused(spark):
     client = ApiClient(BASE, f"{BASE}/login", transport=fake_api)
     try:
