@@ -2,13 +2,16 @@
 
 Every stage takes the documents that the one before kept and returns the ones
 it keeps, with their columns; the last adds each document's shard and slot.
+Rows that share a doc_id but not a text are separate documents.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaslake.llm.decontamination import contamination
+from gaslake.llm.identity import identified, identity
 from gaslake.llm.jobs import quality_model
 from gaslake.llm.mixing import mix
 from gaslake.llm.quality import score_quality
@@ -17,22 +20,25 @@ from gaslake.llm.simhash import near_duplicates
 from gaslake.session import new_work_path
 from gaslake.tables import table_path
 
+IDENTITY = "_identity"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality_model(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return _only(docs, score_quality(docs, model).where("predicted = 1"))
+    return _only(docs, score_quality(identified(docs), model).where("predicted = 1"))
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    return _only(docs, near_duplicates(docs, shingle=3, bits=2).where("doc_id = component_id"))
+    """Keep the document with the smallest id of every group of near duplicates, and repeated rows once."""
+    first = near_duplicates(identified(docs), shingle=3, bits=2).where("doc_id = component_id")
+    return _only(docs, first, once=True)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat a passage of the benchmark."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return _only(docs, contamination(docs, benchmark, 10).where("not contaminated"))
+    return _only(docs, contamination(identified(docs), benchmark, 10).where("not contaminated"))
 
 
 def keep_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,14 +47,19 @@ def keep_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def add_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the shard of every document and its slot there."""
-    places = assign_shards(docs, 16).select("doc_id", "shard", "slot")
-    return docs.drop("shard", "slot").join(places, "doc_id")
-
-
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Whole rows of the kept documents."""
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Add the shard of every document and its slot there; rows repeated as a whole share a slot."""
+    places = assign_shards(identified(docs), 16).select(F.col("doc_id").alias(IDENTITY), "shard", "slot")
+    docs = docs.drop("shard", "slot")
+    found = docs.withColumn(IDENTITY, identity()).join(places.dropDuplicates([IDENTITY]), IDENTITY)
+    return found.select(*docs.columns, "shard", "slot")
+
+
+def _only(docs: DataFrame, kept: DataFrame, once: bool = False) -> DataFrame:
+    """Whole rows of the documents whose identities are kept; with ``once``, repeated rows a single time."""
+    found = docs.withColumn(IDENTITY, identity()).join(
+        kept.select(F.col("doc_id").alias(IDENTITY)), IDENTITY, "left_semi")
+    # The join has already brought equal identities together, so this needs no further shuffle.
+    return (found.dropDuplicates([IDENTITY]) if once else found).select(*docs.columns)
 
 
 STAGES = [

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaslake.llm.identity import identified
 from gaslake.session import new_work_path
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -102,13 +103,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """What each document shares with the benchmark.
 
-    Returns a row per doc_id: n_words, n_hit (words inside any repeated
+    Returns a row per input row: doc_id, n_words, n_hit (words inside any repeated
     window), item_ids (the items found, sorted as text) and contaminated.
-    An empty benchmark leaves every document clean.  Documents are expected
-    once each; a repeated doc_id is reported for each of its rows with the
-    hits of all.  Other columns are ignored.
+    An empty benchmark leaves every document clean.  Rows that share a doc_id,
+    or have none, are judged by their own texts.  Other columns are ignored.
     """
     spark = docs.sparkSession
+    docs = identified(docs.select("doc_id", "text"))
     path = new_work_path(spark, "benchmark-hits")
     find_passages(docs, benchmark, window).write.parquet(path)
     found = spark.read.parquet(path)
@@ -120,6 +121,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     return (
         docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
         .join(hits, "doc_id", "left").join(items, "doc_id", "left")
-        .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        .select("doc_id.doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                 F.coalesce("item_ids", none).alias("item_ids"), F.col("n_hit").isNotNull().alias("contaminated"))
     )

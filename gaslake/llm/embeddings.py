@@ -101,15 +101,17 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     component_id, kept): how many other vectors are linked directly, the
     smallest vec_id reachable over links, and whether that is the vector
     itself.  Vectors that are null, empty or zero, or that hold a null or
-    non-finite component, and vectors without a label, link with nothing, nor
-    do vectors of different lengths.  Other columns are ignored.
+    non-finite component, and vectors without a label or an id, link with
+    nothing, nor do vectors of different lengths.  A vector that is repeated
+    with its id counts as one and gets a row each time.  Other columns are
+    ignored.
 
     No link is missed: a cell is left out only if no vector in it can be near
     enough.  A crowded cell is compared in blocks, each a task's work.
     """
     spark = vectors.sparkSession
     usable = (
-        F.col("label").isNotNull() & (F.size("embedding") > 0)
+        F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (F.size("embedding") > 0)
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0)
     )
@@ -169,7 +171,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
         ids, part = table.column("vec_id").to_numpy(), table.column("part").to_numpy()
         matrix = _matrix(table.column("vector").combine_chunks())
         matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-        member, guest = np.flatnonzero(part == 0), np.flatnonzero(part > 0)
+        # Repeated vectors share an id and so a block; the first of them stands for all.
+        member, guest = (np.flatnonzero(side)[np.unique(ids[side], return_index=True)[1]] for side in (part == 0, part > 0))
         near = matrix[guest] @ matrix[member].T >= cosine
         # Vectors at home in the cell meet twice, so each such pair counts from its larger id.
         near &= (part[guest] == 2)[:, None] | (ids[guest][:, None] > ids[member][None, :])
@@ -192,5 +195,5 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
         .join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
         .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                 F.coalesce("component", "vec_id").alias("component_id"))
-        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+        .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
     )

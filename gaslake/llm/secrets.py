@@ -52,20 +52,25 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     ``spans`` is an array of (start, kind, end), sorted, in characters with
     an exclusive end; ``kind`` is a position in KINDS.  Matches of one kind
     do not overlap; spans of different kinds may.  Every document gets a row;
-    null and empty texts have no spans.  Repeated rows of a doc_id are merged
-    into one row, other columns are ignored.
+    null and empty texts have no spans.  Rows that share a doc_id are separate
+    documents, a null doc_id is one like any other, and other columns are
+    ignored.
     """
     kinds = list(KINDS.values())
     text = F.coalesce("text", F.lit(""))
     none = F.array().cast("array<struct<kind:int,number:int,gap:int,size:int,valid:boolean>>")
     found = F.concat(*[F.coalesce(_matches(text, i, p, g, n), none) for i, (p, g, n, _) in enumerate(kinds)])
     # One shuffle by doc_id serves the running lengths, the scopes and the final list; only lengths are moved.
-    pieces = docs.select("doc_id", F.explode_outer(found).alias("m")).select("doc_id", "m.*").repartition("doc_id")
-    so_far = Window.partitionBy("doc_id", "kind").orderBy("number")
+    # The text's hash tells documents with one id apart; rows repeated as a whole are searched once and counted.
+    doc = ["doc_id", "text_hash"]
+    pieces = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode_outer(found).alias("m"))
+    pieces = pieces.select(*doc, "m.*").repartition("doc_id").groupBy(
+        *doc, "kind", "number", "gap", "size", "valid").agg(F.count(F.lit(1)).alias("copies"))
+    so_far = Window.partitionBy(*doc, "kind").orderBy("number")
     placed = pieces.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int")).withColumn(
         "start", F.col("end") - F.col("size"))
     placed = placed.withColumn("role", F.element_at(F.array(*[F.lit(r) for *_, r in kinds]), F.col("kind") + 1))
-    near = Window.partitionBy("doc_id").orderBy("start").rangeBetween(-scope, scope)
+    near = Window.partitionBy(*doc).orderBy("start").rangeBetween(-scope, scope)
     beside = {role: F.coalesce(F.bool_or(F.col("valid") & (F.col("role") == role)).over(near), F.lit(False))
               for role in ("identifier", "secret")}
     placed = placed.select("*", *[c.alias(f"near_{role}") for role, c in beside.items()])
@@ -76,7 +81,8 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
         | ((F.col("role") == "endpoint") & F.col("near_secret") & F.col("near_identifier"))
     )
     span = F.when(F.col("valid") & linked, F.struct("start", "kind", "end"))
-    return placed.groupBy("doc_id").agg(F.array_sort(F.collect_list(span)).alias("spans"))
+    merged = placed.groupBy(*doc).agg(F.array_sort(F.collect_list(span)).alias("spans"), F.max("copies").alias("copies"))
+    return merged.select("doc_id", "spans", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("col")
 
 
 def span_text(spans: Column) -> Column:
