@@ -8,7 +8,6 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels``
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,9 +44,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Trees:
     """Fit quality trees to a bounded sample of labelled documents."""
-    rows = labelled_sample(docs, labels, "quality", SAMPLE_PER_LABEL).collect()
-    texts = pa.array([r["text"] for r in rows], pa.string())
-    return quality.train(quality.statistics(texts), np.array([r["label"] for r in rows], np.float64))
+    rows = quality.described(labelled_sample(docs, labels, "quality", SAMPLE_PER_LABEL)).collect()
+    found = np.array([r["statistics"] for r in rows], np.float64).reshape(-1, len(quality.FEATURES))
+    return quality.train(found, np.array([r["label"] for r in rows], np.float64))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

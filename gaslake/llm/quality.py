@@ -65,6 +65,21 @@ def statistics(texts: pa.Array) -> np.ndarray:
     return np.column_stack([per_byte, per_word, np.log1p(count)])
 
 
+def described(sample: DataFrame) -> DataFrame:
+    """(statistics, label) for every row of (text, label), in the same order.
+
+    The texts are read where they lie, so a sample costs the driver a few numbers per text.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.array(list(statistics(batch.column(0))), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([rows, batch.column(1)], ["statistics", "label"])
+
+    return sample.select("text", F.col("label").cast("double")).mapInArrow(
+        run, "statistics array<double>, label double")
+
+
 @dataclass
 class Trees:
     """Complete binary trees of one depth, as arrays.

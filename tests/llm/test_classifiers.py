@@ -54,6 +54,14 @@ def test_trees_split_on_statistics(spark):
     assert quality.statistics(pa.array([], pa.string())).shape == (0, len(quality.FEATURES))
 
 
+def test_a_sample_is_described_where_it_lies(spark):
+    sample = spark.createDataFrame([(t, i % 2) for i, t in enumerate(odd_texts())], "text string, label int").coalesce(1)
+    rows = quality.described(sample).collect()
+    assert np.array_equal([r["statistics"] for r in rows], quality.statistics(pa.array(odd_texts(), pa.string())))
+    assert [r["label"] for r in rows] == [i % 2 for i in range(len(rows))]
+    assert quality.described(sample.limit(0)).collect() == []
+
+
 def test_statistics_of_a_text():
     row = dict(zip(quality.FEATURES, quality.statistics(pa.array(["Aa aa b1!"]))[0]))
     assert np.isclose(row["upper"], 1 / 9) and np.isclose(row["exclamation"], 1 / 9)
