@@ -1,7 +1,8 @@
 """Prepare a corpus for training: filter, deduplicate, decontaminate, mix and shard.
 
 Every stage takes the documents that the one before kept and returns the ones
-it keeps, with their columns; the last adds each document's shard and slot.
+it keeps, with their columns; mixing adds each document's weight in the mix,
+and the last stage its shard and slot.
 Rows that share a doc_id but not a text are separate documents.
 """
 
@@ -42,8 +43,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that smaller sources, languages and topics gain weight."""
-    return mix(docs).where("sampled").select(*docs.columns)
+    """Sample documents so that smaller sources, languages and topics gain weight; adds how often each counts."""
+    return mix(docs).where("sampled").select(*docs.drop("weight").columns, "weight")
 
 
 def add_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixing_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents stay in a mix that gives smaller sources, languages and topics more weight."""
     return mix(_read(spark, tables_dir, "documents")).select(
-        "doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
+        "doc_id", "source", "lang", "topic", "tokens", "probability", "sampled", "weight")
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Documents fall into cells by source, language and topic.  Iterative
 proportional fitting scales the cells' tokens until the shares of every
-source, every language and every topic are the wanted ones; documents are
-then drawn with probabilities in proportion to their cell's factor.  All of
-it is joins and sums over the cells.
+source, every language and every topic are the wanted ones.  A token budget
+turns the factors into rates: documents of cells with a rate below 1 are drawn
+with that probability, those of other cells all stay and count as often as the
+rate says.  All of it is joins and sums over the cells.
 """
 
 from __future__ import annotations
@@ -74,17 +75,19 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     return fitted
 
 
-def mix(docs: DataFrame, power: float = 0.9, seed: int = 11) -> DataFrame:
-    """Decide for every document whether it stays in the mix.
+def mix(docs: DataFrame, power: float = 0.9, seed: int = 11, budget: int | None = None) -> DataFrame:
+    """Decide for every document whether it stays in the mix, and how often it counts there.
 
-    Adds topic, tokens, probability and sampled to the columns of ``docs``
-    (doc_id, text, source and lang among them; columns of these four names
-    are replaced).  Shares of sources, languages and topics are tempered by
-    ``power``; the cell that is shortest of tokens keeps all its documents.
+    Adds topic, tokens, probability, sampled and weight to the columns of
+    ``docs`` (doc_id, text, source and lang among them; columns of these five
+    names are replaced).  Shares of sources, languages and topics are tempered
+    by ``power``.  The mix has about ``budget`` tokens, by default as many as
+    ``docs``, when each document counts ``weight`` times: 0 if it is not
+    sampled, and more than 1 where a cell has too few tokens for its share.
     Decisions depend on doc_id and ``seed`` alone, so repeated rows share
     their fate.  Null sources and languages are values of their own.
     """
-    made = ["topic", "tokens", "probability", "sampled"]
+    made = ["topic", "tokens", "probability", "sampled", "weight"]
     marked = docs.drop(*made).withColumn("topic", layout_topic(F.col("text"))).withColumn(
         "tokens", word_count(F.col("text")))
     by = ["source", "lang", "topic"]
@@ -92,11 +95,14 @@ def mix(docs: DataFrame, power: float = 0.9, seed: int = 11) -> DataFrame:
     marked.groupBy(*by).agg(F.sum("tokens").alias("tokens")).write.parquet(path)
     cells = docs.sparkSession.read.parquet(path)
     fitted = rake(cells, {name: tempered_shares(cells, name, power) for name in by})
-    most = fitted.where("tokens > 0").agg(F.max("factor")).first()[0] or 1.0
+    sums = fitted.agg(F.sum("tokens").alias("tokens"), F.sum(F.col("tokens") * F.col("factor")).alias("scaled")).first()
+    scale = (sums["tokens"] if budget is None else budget) / (sums["scaled"] or 1.0) if sums["tokens"] else 1.0
+    # Cells without any words cost nothing and stay.
+    rate = F.when(F.col("tokens") > 0, F.col("factor") * scale).otherwise(1.0)
     chances = fitted.select(*[F.col(name).alias(f"_{name}") for name in by],
-                            # Cells without any words cost nothing and stay.
-                            F.when(F.col("tokens") > 0, F.col("factor") / most).otherwise(1.0).alias("probability"))
+                            F.least(rate, F.lit(1.0)).alias("probability"), F.greatest(rate, F.lit(1.0)).alias("_times"))
     same = [marked[name].eqNullSafe(chances[f"_{name}"]) for name in by]
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
     return marked.join(chances, same).drop(*[f"_{name}" for name in by]).withColumn(
-        "sampled", draw < F.col("probability"))
+        "sampled", draw < F.col("probability")).withColumn(
+        "weight", F.when(F.col("sampled"), F.col("_times")).otherwise(0.0)).drop("_times")

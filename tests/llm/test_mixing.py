@@ -29,7 +29,24 @@ def test_sampled_tokens_follow_the_probabilities(spark):
         F.avg(F.col("sampled").cast("int")).alias("share")).collect()}
     chance = {r["source"]: r["share"] for r in mixed.groupBy("source").agg(F.avg("probability").alias("share")).collect()}
     assert all(abs(kept[s] - chance[s]) < 0.06 for s in kept)
-    assert kept["small"] > 2 * kept["big"]
+    counted = {r["source"]: r["times"] for r in mixed.groupBy("source").agg(F.avg("weight").alias("times")).collect()}
+    assert counted["small"] > 2 * counted["big"]
+
+
+def test_a_rare_source_does_not_thin_out_the_others(spark):
+    rng = random.Random(10)
+    rows = [(i, made_up_text(rng, words=30), "en" if i % 4 else "de", "big" if i % 10 else "small") for i in range(2000)]
+    rows.append((2000, "only three words", "nl", "rare"))
+    mixed = mix(spark.createDataFrame(rows, DOCS), power=0.5).cache()
+    sums = {r["source"]: r for r in mixed.groupBy("source").agg(
+        F.sum("tokens").alias("tokens"), F.sum(F.col("tokens") * F.col("weight")).alias("counted"),
+        F.avg(F.col("sampled").cast("int")).alias("kept")).collect()}
+    assert sums["rare"]["kept"] == sums["small"]["kept"] == 1 and sums["big"]["kept"] > 0.7
+    wanted, total = sum(r["tokens"] ** 0.5 for r in sums.values()), sum(r["tokens"] for r in sums.values())
+    for r in sums.values():
+        assert abs(r["counted"] / total - r["tokens"] ** 0.5 / wanted) < 0.03
+    half = mix(spark.createDataFrame(rows, DOCS), budget=total // 2)
+    assert abs(half.agg(F.sum(F.col("tokens") * F.col("weight"))).first()[0] / total - 0.5) < 0.04
 
 
 def test_odd_rows(spark):
