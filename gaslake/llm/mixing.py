@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaslake.llm.identity import identity
 from gaslake.session import new_work_path
 
 
@@ -84,8 +85,9 @@ def mix(docs: DataFrame, power: float = 0.9, seed: int = 11, budget: int | None
     by ``power``.  The mix has about ``budget`` tokens, by default as many as
     ``docs``, when each document counts ``weight`` times: 0 if it is not
     sampled, and more than 1 where a cell has too few tokens for its share.
-    Decisions depend on doc_id and ``seed`` alone, so repeated rows share
-    their fate.  Null sources and languages are values of their own.
+    Decisions depend on doc_id, text and ``seed`` alone, so repeated rows share
+    their fate and documents without an id are drawn one by one.  Null sources
+    and languages are values of their own.
     """
     made = ["topic", "tokens", "probability", "sampled", "weight"]
     marked = docs.drop(*made).withColumn("topic", layout_topic(F.col("text"))).withColumn(
@@ -102,7 +104,7 @@ def mix(docs: DataFrame, power: float = 0.9, seed: int = 11, budget: int | None
     chances = fitted.select(*[F.col(name).alias(f"_{name}") for name in by],
                             F.least(rate, F.lit(1.0)).alias("probability"), F.greatest(rate, F.lit(1.0)).alias("_times"))
     same = [marked[name].eqNullSafe(chances[f"_{name}"]) for name in by]
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
+    draw = F.pmod(F.xxhash64(identity(), F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
     return marked.join(chances, same).drop(*[f"_{name}" for name in by]).withColumn(
         "sampled", draw < F.col("probability")).withColumn(
         "weight", F.when(F.col("sampled"), F.col("_times")).otherwise(0.0)).drop("_times")

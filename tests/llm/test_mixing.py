@@ -49,6 +49,14 @@ def test_a_rare_source_does_not_thin_out_the_others(spark):
     assert abs(half.agg(F.sum(F.col("tokens") * F.col("weight"))).first()[0] / total - 0.5) < 0.04
 
 
+def test_documents_without_an_id_are_drawn_one_by_one(spark):
+    rng = random.Random(12)
+    docs = spark.createDataFrame([(None, made_up_text(rng, words=30), "en", "web") for _ in range(400)], DOCS)
+    mixed = mix(docs.unionByName(docs), budget=12_000)
+    kept = [r["n"] for r in mixed.where("sampled").groupBy("text").agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert 140 < len(kept) < 260 and set(kept) == {2}
+
+
 def test_odd_rows(spark):
     assert mix(documents(spark, [])).count() == 0
     docs = documents(spark, odd_texts()).withColumn("source", F.when(F.col("doc_id") > 3, F.col("source")))
