@@ -25,8 +25,9 @@ from gaslake.tables import table_path
 SAMPLE_PER_LABEL = 2_000
 SAMPLE_PER_TOXICITY = 1_500
 SAMPLE_PER_LANGUAGE = 500
-# Most languages that are learned, the most frequent first.
-LANGUAGES = 64
+# Texts that all languages share if there are many, and the least that each of them gets.
+SAMPLE_OF_LANGUAGES = 4_000
+LEAST_PER_LANGUAGE = 8
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,8 +74,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict every document's language; one fold in five is held out of training."""
     docs, held_out = _read(spark, tables_dir, "documents"), fold(F.col("doc_id"), 5) == 0
     known = docs.where(~held_out & F.col("lang").isNotNull())
-    names = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    rows = labelled_sample(known, known, "lang", SAMPLE_PER_LANGUAGE, values=tuple(r["lang"] for r in names)).collect()
+    share = SAMPLE_OF_LANGUAGES // max(known.select("lang").distinct().count(), 1)
+    per_language = max(LEAST_PER_LANGUAGE, min(SAMPLE_PER_LANGUAGE, share))
+    rows = labelled_sample(known, known, "lang", per_language, values=None).collect()
     model = language.train([r["text"] for r in rows], [r["label"] for r in rows])
     return language.predict_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -12,22 +12,24 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label: str, per_label: int, max_chars: int = 20_000, values: tuple = (0, 1)
+    docs: DataFrame, labels: DataFrame, label: str, per_label: int, max_chars: int = 20_000,
+    values: tuple | None = (0, 1)
 ) -> DataFrame:
     """Up to ``per_label`` texts of each label value, as (text, label).
 
     The rows are the first in the order of a hash of doc_id, so a sample does
     not depend on how the tables are partitioned.  Only texts of at most
     ``max_chars`` characters are drawn, which bounds the sample's bytes; rows
-    without a label are never drawn.
+    without a label are never drawn.  Without ``values`` every label counts.
     """
-    chosen = None
-    for value in values:
-        one = (
-            labels.where(F.col(label) == value).select("doc_id", F.col(label).alias("label"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
-        )
-        chosen = one if chosen is None else chosen.unionByName(one)
+    wanted = F.col(label).isNotNull() if values is None else F.col(label).isin(*values)
+    known = labels.where(wanted).select("doc_id", F.col(label).alias("label"))
     texts = docs.select("doc_id", "text").where(F.length("text") <= max_chars)
-    # At most per_label * len(values) ids: small enough to broadcast at any corpus size.
+    sizes = known.groupBy("label").agg(F.approx_count_distinct("doc_id").alias("ids"))
+    # Hashes are spread evenly, so this part of them holds about twice the wanted ids, and few rows are ranked.
+    part = F.xxhash64("doc_id") / float(1 << 64) + 0.5
+    likely = known.join(F.broadcast(sizes), "label").where(part * F.col("ids") <= 2 * per_label + 50)
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = likely.withColumn("rank", rank).where(F.col("rank") <= per_label).select("doc_id", "label")
+    # At most per_label ids of each label: small enough to broadcast at any corpus size.
     return texts.join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "label")

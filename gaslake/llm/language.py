@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaslake.llm.text_bytes import LETTERS, SPACE, blocks, mixed, ngram_buckets, word_codes, words
+from gaslake.llm.text_bytes import BLOCK_BYTES, LETTERS, SPACE, blocks, mixed, ngram_buckets, word_codes, words
 
 NGRAMS = (3, 4)
 BUCKETS = 1 << 15
@@ -49,7 +49,8 @@ class LanguageModel:
     def shares(self, texts: pa.Array) -> np.ndarray:
         """Share of each text's words in each language; zeros for texts without words."""
         total = np.zeros((len(texts), len(self.languages)))
-        for block in blocks(texts):
+        # Scores take memory per byte and language, so many languages get smaller blocks.
+        for block in blocks(texts, 8 * BLOCK_BYTES // max(8, len(self.languages))):
             data = np.concatenate((np.array([SPACE], np.uint8), LETTERS[block.data]))
             starts, ends = words(data)
             if not len(starts):

@@ -4,9 +4,10 @@ import numpy as np
 import pyarrow as pa
 
 from gaslake.llm import language, quality, toxicity
+from gaslake.llm.jobs import document_languages
 from gaslake.llm.labelled import labelled_sample
 from gaslake.llm.text_bytes import SPACE, blocks
-from tests.llm.cases import documents, made_up_text, odd_texts
+from tests.llm.cases import DOCS, documents, made_up_text, odd_texts
 
 # Insults made up of syllables, so that no real ones are needed.
 INSULTS = ["grobnak", "wuzzlet", "fikkerdop"]
@@ -106,3 +107,14 @@ def test_sample_is_bounded_and_skips_missing_labels(spark):
     rows = labelled_sample(docs, labels, "toxic", 1).collect()
     assert {r["label"] for r in rows} <= {0, 1} and len(rows) <= 2
     assert len(labelled_sample(docs, labels, "toxic", 10).collect()) == 3
+
+
+def test_every_language_is_learned(spark, scratch_dir):
+    rng = random.Random(17)
+    # Seventy made-up languages with twelve words each.
+    words = {f"l{k:02}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12)] for k in range(70)}
+    rows = [(i, " ".join(rng.choices(words[k], k=15)), k, "web") for i, k in enumerate(sorted(words) * 10)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {r["doc_id"]: r["lang_pred"] for r in document_languages(spark, scratch_dir).collect()}
+    assert set(found.values()) == set(words)
+    assert np.mean([found[i] == k for i, _, k, _ in rows]) > 0.95
