@@ -45,7 +45,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Trees:
     """Fit quality trees to a bounded sample of labelled documents."""
-    rows = quality.described(labelled_sample(docs, labels, "quality", SAMPLE_PER_LABEL)).collect()
+    rows = quality.described(labelled_sample(docs, labels, "quality", SAMPLE_PER_LABEL, whole=True)).collect()
     found = np.array([r["statistics"] for r in rows], np.float64).reshape(-1, len(quality.FEATURES))
     return quality.train(found, np.array([r["label"] for r in rows], np.float64))
 

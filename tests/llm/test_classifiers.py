@@ -109,6 +109,15 @@ def test_sample_is_bounded_and_skips_missing_labels(spark):
     assert len(labelled_sample(docs, labels, "toxic", 10).collect()) == 3
 
 
+def test_long_texts_neither_use_up_nor_empty_a_label(spark):
+    docs = documents(spark, ["x" * 30] * 20 + ["y" * 5] + ["z" * 30] * 3)
+    labels = spark.createDataFrame([(i, int(i > 20)) for i in range(24)], "doc_id long, toxic int")
+    rows = labelled_sample(docs, labels, "toxic", 2, max_chars=10).collect()
+    assert sorted((r["label"], r["text"]) for r in rows) == [(0, "y" * 5), (1, "z" * 10), (1, "z" * 10)]
+    rows = labelled_sample(docs, labels, "toxic", 2, max_chars=10, whole=True).collect()
+    assert sorted(len(r["text"]) for r in rows) == [5, 30, 30]
+
+
 def test_every_language_is_learned(spark, scratch_dir):
     rng = random.Random(17)
     # Seventy made-up languages with twelve words each.
