@@ -8,10 +8,11 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels``
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaslake.llm import language, quality, toxicity
+from gaslake.llm.byte_pairs import decode_texts, encode_texts, read_vocabulary
 from gaslake.llm.decontamination import contamination
 from gaslake.llm.embeddings import near_vectors
 from gaslake.llm.labelled import fold, labelled_sample
@@ -102,9 +103,21 @@ def shard_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find credentials, and linked parts of credentials, in every document."""
     found = find_secrets(_read(spark, tables_dir, "documents"))
-    kinds = list(KINDS)
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kinds[k]}")
-              for k in range(len(BASE))]
+
+    def count_of(kind: str) -> Column:
+        order = list(KINDS).index(kind)
+        return F.size(F.filter("spans", lambda s: s["kind"] == order)).cast("long").alias(f"n_{kind}")
+
+    counts = [count_of(kind) for kind in BASE]
     base = F.filter("spans", lambda s: s["kind"] < len(BASE))
     return found.select("doc_id", *counts, F.sha2(span_text(base).cast("binary"), 256).alias("base_sha256"),
                         span_text(F.col("spans")).alias("spans"))
+
+
+def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document with a byte-pair vocabulary, decode it again, and give digests of both."""
+    vocabulary = read_vocabulary()
+    encoded = encode_texts(_read(spark, tables_dir, "documents"), vocabulary)
+    return decode_texts(encoded, vocabulary).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
