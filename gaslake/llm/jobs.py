@@ -17,6 +17,7 @@ from gaslake.llm.decontamination import contamination
 from gaslake.llm.embeddings import near_vectors
 from gaslake.llm.labelled import fold, labelled_sample
 from gaslake.llm.mixing import mix
+from gaslake.llm.phrases import collocations
 from gaslake.llm.secrets import BASE, KINDS, find_secrets, span_text
 from gaslake.llm.sharding import assign_shards
 from gaslake.llm.simhash import near_duplicates
@@ -121,3 +122,8 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_texts(encoded, vocabulary).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two thousand phrases of two or three words that hold together best, per language."""
+    return collocations(_read(spark, tables_dir, "documents"), least=10, longest=3, top=2_000, inside_percent=50)
