@@ -2,18 +2,19 @@
 
 Counting every sequence of words of a large corpus would move far more data
 than the corpus holds, yet nearly all sequences are rare.  A sample therefore
-proposes phrases first.  One pass over all texts then counts every word, and
-every longer phrase whose parts were proposed: this covers the proposed phrases
-and their border, the smallest phrases that were not proposed.  Where something
-on the border turns out frequent after all, further passes count the phrases
-that it may be part of, until nothing new is found.  The result does not depend
-on the sample.
+proposes phrases first.  One pass over all texts then counts the proposed
+phrases and their border, the smallest phrases that were not proposed; the
+many on the border count by a 64-bit code, which moves little data and never
+gives too low a count.  Where something on the border turns out frequent after
+all, a further pass counts it by name, together with the border around it, until
+nothing new is found.  The result does not depend on the sample.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +39,11 @@ SAMPLE_SHARE, SAMPLE_LEAST = 0.1, 2
 # Bits of the filters that executors hold; a fuller filter only makes them count more than they need.
 FILTER_BITS = 1 << 24
 # Bytes of text that are counted together.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 22
 
-COUNTS = "lang string, size int, phrase string, n long, code long"
-PHRASE = ["lang", "size", "phrase"]
+COUNTS = "code long, name string, n long"
+# Stands between language and phrase in a name; neither words nor languages hold it.
+NAME_GAP = "\t"
 
 
 @dataclass
@@ -50,11 +52,14 @@ class Filter:
 
     bits: np.ndarray
 
-    def holds(self, codes: np.ndarray) -> np.ndarray:
-        mask = np.uint64(len(self.bits) * 64 - 1)
-        found = np.ones(len(codes), bool)
-        for place in (codes & mask, (codes >> np.uint64(32)) & mask):
-            found &= (self.bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+    def holds(self, codes: np.ndarray, among: np.ndarray | None = None) -> np.ndarray:
+        """Which of the codes are in the set; only those ``among`` are looked up, the others are not."""
+        at = np.arange(len(codes)) if among is None else np.flatnonzero(among)
+        for shift in (0, 32):
+            place = codes[at] >> np.uint64(shift) & np.uint64(len(self.bits) * 64 - 1)
+            at = at[(self.bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)]
+        found = np.zeros(len(codes), bool)
+        found[at] = True
         return found
 
 
@@ -91,13 +96,18 @@ def _blocks(texts: list[bytes]) -> Iterator[bytes]:
         yield b"\n".join(held) + b"\n"
 
 
-def count_phrases(lang: str, block: bytes, longest: int, known: Filter | None, fresh: Filter | None) -> Iterator[pa.RecordBatch]:
+def count_phrases(
+    lang: str, block: bytes, longest: int, known: Filter | None, fresh: Filter | None, number: int,
+) -> Iterator[pa.RecordBatch]:
     """Phrases in a block of texts with their counts, as batches of COUNTS.
 
-    Without filters all phrases of up to ``longest`` words count.  With them a
-    phrase counts if its parts without the last and without the first word are
-    ``known``, and one of them is ``fresh``.  Single words count where fresh is
-    not given; their total is the count of the empty phrase.
+    ``fresh`` phrases count by name.  Phrases on their border count by code:
+    those that are not fresh themselves, but whose parts without the last and
+    without the first word are all ``known`` and one of them fresh.  Single
+    words are on the border in the first pass (``number`` 1), which also gives
+    the number of all words, under the name without a phrase.  From the third
+    pass on little is left on the border, so its longest phrases count by name
+    at once.  Without filters every phrase counts by code.
     """
     data = LOWER[np.frombuffer(block, np.uint8)]
     role = ROLE[data]
@@ -109,48 +119,56 @@ def count_phrases(lang: str, block: bytes, longest: int, known: Filter | None, f
     offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
     words = pa.StringArray.from_buffers(
         len(starts), pa.py_buffer(offsets), pa.py_buffer(data[role == 0])).dictionary_encode()
-    ids, names = words.indices.to_numpy().astype(np.int64), words.dictionary
-    piece = np.searchsorted(np.flatnonzero(role == 2), starts)
+    ids, texts = words.indices.to_numpy().astype(np.int64), words.dictionary
+    piece = np.searchsorted(np.flatnonzero(role == 2), starts).astype(np.int32)
+    del data, role, inside, edges, starts, sizes
 
-    def rows(size: int, phrases: pa.Array, n: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
+    def rows(codes: np.ndarray, n: np.ndarray, phrases: pa.Array | None = None) -> pa.RecordBatch:
+        names = pa.nulls(len(n), pa.string()) if phrases is None else pc.binary_join_element_wise(lang, phrases, NAME_GAP)
         return pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(n)), pa.array(np.full(len(n), size, np.int32)), phrases,
-             pa.array(n.astype(np.int64)), pa.array(codes.view(np.int64))], ["lang", "size", "phrase", "n", "code"])
+            [pa.array(codes.view(np.int64)), names, pa.array(n.astype(np.int64))], ["code", "name", "n"])
 
     seed = xxhash.xxh32_intdigest(lang)
-    code_of_word = np.array([xxhash.xxh64_intdigest(w, seed) for w in names.to_pylist()], np.uint64)
-    if fresh is None:
-        yield rows(0, pa.array([""]), np.array([len(ids)]), np.zeros(1, np.uint64))
-        yield rows(1, names, np.bincount(ids, minlength=len(names)), code_of_word)
-
-    # Phrases of the length reached so far: where they begin, their codes, and what the filters say of them.
+    code_of_word = np.array([xxhash.xxh64_intdigest(w, seed) for w in texts.to_pylist()], np.uint64)
+    n_of_word = np.bincount(ids, minlength=len(texts))
+    named = np.zeros(len(texts), bool) if fresh is None else fresh.holds(code_of_word)
+    yield rows(code_of_word[named], n_of_word[named], texts.filter(pa.array(named)))
+    if number == 1:
+        yield rows(np.zeros(1, np.uint64), np.array([len(ids)]), pa.array([""]))
+        yield rows(code_of_word[~named], n_of_word[~named])
+
+    # Of the phrases of the length reached so far: their codes, and whether they may be part of a longer one.
     codes = code_of_word[ids]
-    is_known, is_fresh = np.ones(len(ids), bool), np.ones(len(ids), bool)
-    for size in range(2, longest + 1):
-        if known is not None:
-            is_known &= known.holds(codes)
-            is_fresh = is_known if fresh is None else is_known & fresh.holds(codes)
-        follows = np.zeros(len(ids), bool)
-        follows[:len(ids) - size + 1] = piece[size - 1:] == piece[:len(piece) - size + 1] if len(ids) >= size else False
-        after_known, after_fresh = np.roll(is_known, -1), np.roll(is_fresh, -1)
-        counts = follows & is_known & after_known & (is_fresh | after_fresh)
-        # A longer phrase may hold this one whether or not it counts in this pass.
-        is_known = follows & is_known & after_known
+    is_known = np.ones(len(ids), bool) if known is None else known.holds(code_of_word)[ids]
+    is_fresh = is_known if known is None else is_known & named[ids]
+    for size in range(2, min(longest, len(ids)) + 1):
+        whole = np.zeros(len(ids), bool)
+        whole[:len(ids) - size + 1] = piece[size - 1:] == piece[:len(piece) - size + 1]
+        whole &= is_known & np.roll(is_known, -1)
+        border = whole & (is_fresh | np.roll(is_fresh, -1))
         codes = (codes ^ (codes >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + np.roll(code_of_word[ids], 1 - size)
-        at = np.flatnonzero(counts)
-        if len(at):
+        is_known = is_fresh = whole
+        if fresh is not None:
+            is_fresh = named = fresh.holds(codes, whole)
+            if size < longest:
+                is_known = known.holds(codes, whole)
+            elif number >= 3:
+                named = named | border
+            border &= ~named
+            at = np.flatnonzero(named)
             key = ids[at]
             for k in range(1, size):
-                key = key * len(names) + ids[at + k]
-                if k < size - 1:
-                    key = np.unique(key, return_inverse=True)[1]
-            _, first, n = np.unique(key, return_index=True, return_counts=True)
-            first = at[first]
-            phrases = pc.binary_join_element_wise(*[names.take(pa.array(ids[first + k])) for k in range(size)], " ")
-            yield rows(size, phrases, n, codes[first])
+                key = np.unique(key, return_inverse=True)[1] * len(texts) + ids[at + k]
+            _, example, n = np.unique(key, return_index=True, return_counts=True)
+            example = at[example]
+            phrases = pc.binary_join_element_wise(*[texts.take(pa.array(ids[example + k])) for k in range(size)], " ")
+            yield rows(codes[example], n, phrases)
+        yield rows(*np.unique(codes[border], return_counts=True))
 
 
-def _counts(texts: DataFrame, longest: int, known: Filter | None = None, fresh: Filter | None = None) -> DataFrame:
+def _counts(
+    texts: DataFrame, longest: int, known: Filter | None = None, fresh: Filter | None = None, number: int = 1,
+) -> DataFrame:
     """Counts of the phrases that ``count_phrases`` takes, over all ``texts`` (lang, text)."""
     # The filters have a fixed size.
     held = texts.sparkSession.sparkContext.broadcast((known, fresh))
@@ -161,9 +179,9 @@ def _counts(texts: DataFrame, longest: int, known: Filter | None = None, fresh:
             for lang in langs.unique().to_pylist():
                 of_lang = batch.column("text").filter(pc.equal(langs, lang)).cast(pa.binary()).to_pylist()
                 for block in _blocks(of_lang):
-                    yield from count_phrases(lang, block, longest, *held.value)
+                    yield from count_phrases(lang, block, longest, *held.value, number)
 
-    return texts.mapInArrow(run, COUNTS).groupBy(*PHRASE).agg(F.sum("n").alias("n"), F.min("code").alias("code"))
+    return texts.mapInArrow(run, COUNTS).groupBy("code", "name").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(
@@ -171,29 +189,32 @@ def frequent_phrases(
 ) -> DataFrame:
     """Phrases of up to ``longest`` words that occur ``least`` times in their language, with exact counts.
 
-    Returns lang, size, phrase, n and code; the phrase of size 0 counts all
-    words of the language.  ``share`` and ``sample_least`` set what the sample
-    proposes; they change the work, never the result.
+    Returns lang, size, phrase and n; the phrase of size 0 counts all words of
+    the language.  ``share`` and ``sample_least`` set what the sample proposes;
+    they change the work, never the result.
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-
-    def written(phrases: DataFrame) -> DataFrame:
-        path = new_work_path(spark, "phrases")
-        phrases.write.parquet(path)
-        return spark.read.schema(COUNTS).parquet(path)
-
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    proposed = written(_counts(sample, longest - 1).where((F.col("n") >= sample_least) & (F.col("size") > 0)))
-    known, fresh, handled, found = phrase_filter(proposed), None, proposed, None
-    while True:
-        counted = written(_counts(texts, longest, known, fresh).where((F.col("n") >= least) | (F.col("size") == 0)))
-        found = counted if found is None else found.unionByName(counted).dropDuplicates(PHRASE)
-        news = counted.where(F.col("size").between(1, longest - 1)).join(handled, PHRASE, "left_anti")
-        if news.isEmpty():
-            return found
-        known, fresh = phrase_filter(found), phrase_filter(news)
+    fresh = known = phrase_filter(_counts(sample, longest).where(F.col("name").isNull() & (F.col("n") >= sample_least)))
+    handled = spark.createDataFrame([], COUNTS)
+    for number in count(1):
+        path = new_work_path(spark, "phrases")
+        total = F.coalesce(F.col("name").endswith(NAME_GAP), F.lit(False))
+        _counts(texts, longest, known, fresh, number).where((F.col("n") >= least) | total).write.parquet(path)
+        counted = spark.read.schema(COUNTS).parquet(path)
+        # Frequent after all, though neither the sample nor an earlier pass made it likely.
+        missed = counted.where("name is null").join(handled, "code", "left_anti")
         handled = handled.unionByName(counted)
+        if missed.isEmpty():
+            break
+        fresh = phrase_filter(missed)
+        known = Filter(known.bits | fresh.bits)
+    # A filter may let a phrase through that was counted before, with the same result.
+    parts = F.split("name", NAME_GAP)
+    return handled.where("name is not null").dropDuplicates(["name"]).select(
+        parts[0].alias("lang"), F.when(parts[1] == "", 0).otherwise(F.size(F.split(parts[1], " "))).alias("size"),
+        parts[1].alias("phrase"), "n")
 
 
 def collocations(
