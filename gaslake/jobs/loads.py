@@ -22,8 +22,11 @@ from gaslake.plans.publish import (
     BUILT_SCHEMA, publish_daily_mart, read_mart_table, refresh_mart_incrementally, write_mart_table,
 )
 from gaslake.plans.refresh import daily_refresh as run_daily_refresh
+from gaslake.plans.rollups import SUMMARY, add_to_summaries
+from gaslake.plans.rollups import loads_rollup as roll_up_loads
 from gaslake.session import new_work_path
 from gaslake.sources import delimited
+from gaslake.streaming.keyed import read_latest
 from gaslake.tables import (
     DELIMITED_EXPORTS, FEED_RESPONSES, LOAD_RUNS, PRICE_MEASURES, RAW_PRICES, RAW_VOLUMES, read_table,
 )
@@ -167,6 +170,14 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def loads_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summarise both raw tables by month, store the summaries, and estimate quarters and years from them."""
+    table = new_work_path(spark, "load_summaries")
+    for batch, (feed, name) in enumerate([("prices", RAW_PRICES), ("volumes", RAW_VOLUMES)]):
+        add_to_summaries(spark, read_table(spark, tables_dir, name), feed, table, batch)
+    return roll_up_loads(read_latest(spark, table, SUMMARY))
+
+
 def sliced_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill both feeds slice by slice from the landed responses of every run."""
     runs = read_table(spark, tables_dir, LOAD_RUNS)

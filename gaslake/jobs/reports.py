@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaslake.operators import mart as marts
-from gaslake.operators import quality, reports
+from gaslake.operators import known, quality, reports
 from gaslake.operators.markets import market_comparison as compare_markets
 from gaslake.operators.mart import compact_mart
-from gaslake.tables import MARKET_PRICES, MARKET_VOLUMES, MART_ROWS, read_table
+from gaslake.tables import LOAD_RUNS, MARKET_PRICES, MARKET_VOLUMES, MART_ROWS, read_table
 
 
 def _mart(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,6 +84,12 @@ def mart_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.mart_history(read_table(spark, tables_dir, MART_ROWS))
 
 
+def price_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mart values that held when each run ended, for the days it requested."""
+    return known.price_as_known(
+        read_table(spark, tables_dir, LOAD_RUNS), read_table(spark, tables_dir, MART_ROWS), lookback_days=360)
+
+
 def market_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each market's daily price and volume against all markets of the day."""
     return compare_markets(
@@ -310,3 +316,17 @@ SELECT d.market_id, d.gas_day, d.price, d.volume, s.n_markets, s.median_tl,
        CASE WHEN s.total <> 0 THEN d.volume / s.total END
 FROM d JOIN s ON d.gas_day = s.gas_day
 """
+
+PRICE_AS_KNOWN_SQL = f"""
+WITH {COMPACT_MART_CTE},
+r AS (SELECT run_id, ended_at, CAST(data_interval_start AT TIME ZONE 'UTC' AS DATE) - 360 AS a,
+             CAST(data_interval_end AT TIME ZONE 'UTC' AS DATE) AS b
+      FROM load_runs WHERE ended_at IS NOT NULL AND data_interval_start IS NOT NULL AND data_interval_end IS NOT NULL),
+k AS (SELECT r.run_id, v.* FROM r JOIN mart_rows v ON v.gas_day BETWEEN r.a AND r.b AND v.ts <= r.ended_at
+      QUALIFY row_number() OVER (PARTITION BY run_id, gas_day ORDER BY ts DESC, ref_price_tl_tcm DESC,
+              ref_price_eur_tcm DESC, ref_price_usd_tcm DESC, trade_volume DESC) = 1)
+SELECT k.run_id, k.gas_day, k.ref_price_eur_tcm, k.ref_price_tl_tcm, k.ref_price_usd_tcm, k.trade_volume, k.ts,
+       k.ref_price_eur_tcm <> m.ref_price_eur_tcm OR k.ref_price_tl_tcm <> m.ref_price_tl_tcm
+         OR k.ref_price_usd_tcm <> m.ref_price_usd_tcm OR k.trade_volume <> m.trade_volume AS restated
+FROM k JOIN m ON m.gas_day = k.gas_day
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaslake.functions.records import PRICES, VOLUMES
-from gaslake.operators import payloads, records, runs
+from gaslake.operators import coverage, known, payloads, records, runs
 from gaslake.tables import FEED_RESPONSES, LOAD_RUNS, RAW_PRICES, RAW_VOLUMES, read_table
 
 
@@ -30,10 +30,25 @@ def run_outcomes_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.run_outcomes_by_month(read_table(spark, tables_dir, LOAD_RUNS))
 
 
+def run_window_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many runs requested each gas day."""
+    return coverage.run_window_overlap(read_table(spark, tables_dir, LOAD_RUNS), lookback_days=360)
+
+
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FEED_RESPONSES)
 
 
+def refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which windows to request again so that every gas day has a value."""
+    return coverage.refetch_plan(_responses(spark, tables_dir))
+
+
+def mart_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which responses and runs delivered each mart day."""
+    return known.mart_provenance(_responses(spark, tables_dir), read_table(spark, tables_dir, LOAD_RUNS))
+
+
 def response_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.dedup_responses(_responses(spark, tables_dir))
 
@@ -260,3 +275,12 @@ SELECT b.response_id, b.feed, b.requested_start, b.requested_end, b.n_items,
 FROM bounds b LEFT JOIN days d ON d.response_id = b.response_id
 GROUP BY ALL
 """
+
+RUN_WINDOW_OVERLAP_SQL = """
+WITH w AS (
+  SELECT CAST(data_interval_start AT TIME ZONE 'UTC' AS DATE) - 360 AS a, CAST(data_interval_end AT TIME ZONE 'UTC' AS DATE) AS b,
+         state IS NOT DISTINCT FROM 'success' AS ok
+  FROM load_runs WHERE started_at IS NOT NULL AND data_interval_start IS NOT NULL AND data_interval_end IS NOT NULL),
+d AS (SELECT CAST(unnest(generate_series(min(a), max(b), INTERVAL 1 DAY)) AS DATE) AS gas_day FROM w WHERE a <= b)
+SELECT gas_day, count(w.a), count(w.a) FILTER (ok) FROM d LEFT JOIN w ON gas_day BETWEEN a AND b GROUP BY gas_day
+"""

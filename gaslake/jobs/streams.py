@@ -13,6 +13,7 @@ from gaslake.plans import storage
 from gaslake.plans.publish import BUILT_SCHEMA, read_mart_table
 from gaslake.session import new_work_path
 from gaslake.streaming import responses as streams
+from gaslake.streaming import silences
 from gaslake.streaming.keyed import read_latest
 from gaslake.tables import FEED_RESPONSES, RAW_PRICES, RAW_VOLUMES, SCHEMAS, read_table, table_path
 
@@ -85,3 +86,10 @@ def stream_mart_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         new_work_path(spark, "stream_rejects"), mart, new_work_path(spark, "checkpoint"),
     )
     return read_mart_table(spark, mart, BUILT_SCHEMA)
+
+
+def feed_silence_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow the landed responses and list every silence of a feed longer than 25 hours."""
+    table = new_work_path(spark, "feed_stretches")
+    silences.watch_feeds(_landing(spark, tables_dir), table, new_work_path(spark, "checkpoint"))
+    return silences.silence_alarms(spark, table)

@@ -46,3 +46,19 @@ def running_sums(rows: DataFrame, order: list[Column], sums: dict[str, Column],
     on = [inside[SLICE] == offsets["_in"]] + [inside[b].eqNullSafe(offsets[f"_by_{b}"]) for b in by]
     return inside.join(offsets, on).select(
         *rows.columns, *[(F.col(f"_before_{n}") + F.col(f"_inside_{n}")).alias(n) for n in sums])
+
+
+def with_neighbours(rows: DataFrame, by: list[str], key: Column, value: Column) -> DataFrame:
+    """Add ``previous`` and ``next``: ``value`` of the rows before and after, per value of ``by``.
+
+    ``key`` sorts the rows of a group as the order did that ``sliced`` them.
+    Neighbours are found within a slice; at its ends they come from the
+    group's nearest other slice, through a summary of one row per slice.
+    """
+    inside = Window.partitionBy(*by, SLICE).orderBy(key)
+    local = rows.select("*", F.lag(value).over(inside).alias("_lag"), F.lead(value).over(inside).alias("_lead"))
+    ends = rows.groupBy(*by, SLICE).agg(F.min_by(value, key).alias("_first"), F.max_by(value, key).alias("_last"))
+    slices = Window.partitionBy(*by).orderBy(SLICE)
+    ends = ends.select(*by, SLICE, F.lag("_last").over(slices).alias("_before"), F.lead("_first").over(slices).alias("_after"))
+    return local.join(ends, [*by, SLICE]).select(
+        *rows.columns, F.coalesce("_lag", "_before").alias("previous"), F.coalesce("_lead", "_after").alias("next"))

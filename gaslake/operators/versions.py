@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaslake.operators.positions import SLICE, sliced
+from gaslake.operators.positions import SLICE, running_sums, sliced, with_neighbours
 
 KEY = "gas_day"
 
@@ -234,3 +234,24 @@ def polling_waste(raw: DataFrame, feed: str, measures: Sequence[str]) -> DataFra
     return numbered.groupBy(KEY, F.date_trunc("hour", "created_dt").alias("load_hour")).agg(
         F.count(F.lit(1)).alias("n_loads"), F.count(F.when(repeat, 1)).alias("n_repeats")
     ).select(F.lit(feed).alias("feed"), KEY, "load_hour", "n_loads", "n_repeats")
+
+
+def revision_reversals(prices: DataFrame, by: Sequence[str], measure: str = "ref_price_tl_tcm") -> DataFrame:
+    """Corrections that were later taken back, per value of ``by`` and instant.
+
+    Loads that repeat a price form one step, and loads without one are passed
+    over.  A step is a correction taken back if the steps before and after it
+    have the same price.  Steps are read along slices of the load order, so an
+    instant that was polled again and again spans as many tasks as it needs.
+    """
+    keys, order = [*by, KEY], [*by, KEY, *load_order("first")]
+    loads = prices.where(F.col(measure).isNotNull() & ~F.isnan(measure)).select(*keys, "created_dt", "id", F.col(measure).alias("price"))
+    placed = running_sums(sliced(loads, order, "steps"), order, {"earlier": F.lit(1)}, keys)
+    marked = with_neighbours(placed, keys, load_key(), F.struct("price")).drop("next")
+    starts = marked.where(F.col("previous").isNull() | (F.col("previous.price") != F.col("price"))).withColumnRenamed(
+        "previous", "before")
+    steps = with_neighbours(starts, keys, load_key(), F.struct("price", "earlier", "created_dt"))
+    return steps.where(F.col("before.price") == F.col("next.price")).select(
+        *keys, F.col("id").alias("first_id"), F.col("before.price").alias("price_before"), F.col("price").alias("price_taken_back"),
+        (F.col("next.earlier") - F.col("earlier")).alias("n_rows"), F.col("created_dt").alias("corrected_at"),
+        F.col("next.created_dt").alias("reversed_at"))

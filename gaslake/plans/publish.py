@@ -8,19 +8,22 @@ touch, from the raw rows around those dates, and carries the other rows over.
 
 from __future__ import annotations
 
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gaslake.functions.days import UTC, calendar_date
+from gaslake.functions.days import MARKET_ZONE, UTC, calendar_date
+from gaslake.operators.market_marts import market_mart, misplaced_loads, sound_prices
 from gaslake.operators.mart import build_daily_mart
 from gaslake.plans import storage
 from gaslake.tables import MART_MEASURES, MART_ROWS, SCHEMAS
 
 MART_SCHEMA = SCHEMAS[MART_ROWS]
 MART_COLUMNS = MART_SCHEMA.fieldNames()
+MARKET_MART_SCHEMA = T.StructType([T.StructField("market_id", T.LongType()), *MART_SCHEMA.fields])
 BUILT_SCHEMA = T.StructType([f for f in MART_SCHEMA.fields if f.name != "ts"])
 
 
@@ -33,6 +36,24 @@ def publish_daily_mart(
     return storage.read_current_mart(spark, root, MART_SCHEMA)
 
 
+def publish_market_mart(
+    spark: SparkSession, prices: DataFrame, volumes: DataFrame, root: str, misplaced_table: str,
+    limit: float = 10.0, keep: str = "last", how: str = "left", day_tz: str = MARKET_ZONE,
+) -> DataFrame:
+    """Build and publish the mart of all markets, and return the live one.
+
+    Loads whose prices lost their decimal point are first recorded in
+    ``misplaced_table``, one load of that table per call, and then left out.
+    """
+    call = uuid.uuid4().hex
+    found = misplaced_loads(prices, limit, day_tz)
+    storage.append_load(spark, found, misplaced_table, call)
+    recorded = storage.read_loads(spark, storage.load_path(misplaced_table, call), found.schema)
+    mart = market_mart(sound_prices(prices, recorded), volumes, keep, how, day_tz)
+    storage.publish_mart(spark, mart, root, order=("market_id", "gas_day"))
+    return storage.read_current_mart(spark, root, MARKET_MART_SCHEMA)
+
+
 def write_mart_table(mart: DataFrame, table: str) -> None:
     """Make ``mart`` the live version of a mart table."""
     storage.publish_version(mart.sparkSession, mart, table)

@@ -16,6 +16,7 @@ the old mart live.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,19 +141,21 @@ def build_time() -> datetime:
     return datetime.now(timezone.utc).replace(microsecond=0)
 
 
-def publish_mart(spark: SparkSession, mart: DataFrame, root: str, ts: datetime | None = None) -> str:
+def publish_mart(
+    spark: SparkSession, mart: DataFrame, root: str, ts: datetime | None = None, order: Sequence[str] = ("gas_day",),
+) -> str:
     """Write ``mart`` as a new version stamped ``ts`` and make it current; returns the version folder."""
-    return publish_version(spark, mart.withColumn("ts", F.lit(ts or build_time()).cast("timestamp")), root)
+    return publish_version(spark, mart.withColumn("ts", F.lit(ts or build_time()).cast("timestamp")), root, order)
 
 
-def publish_version(spark: SparkSession, mart: DataFrame, root: str) -> str:
+def publish_version(spark: SparkSession, mart: DataFrame, root: str, order: Sequence[str] = ("gas_day",)) -> str:
     """Write ``mart`` as it is as a new version and make it current.
 
-    Rows are stored sorted by ``gas_day`` so Parquet statistics prune date
-    ranges.  Returns the version folder.
+    Rows are stored sorted by ``order`` so Parquet statistics prune ranges of
+    its columns.  Returns the version folder.
     """
     version = f"{root.rstrip('/')}/v-{build_time().strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    mart.repartitionByRange("gas_day").sortWithinPartitions("gas_day").write.parquet(version)
+    mart.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(version)
     _point_to(spark, root, version)
     return version
 

@@ -31,21 +31,30 @@ def latest_version(spark: SparkSession, root: str, below: str | None = None) ->
     return f"{root.rstrip('/')}/{names[-1]}" if names else None
 
 
-def upsert_version(spark: SparkSession, changes: DataFrame, root: str, keys: Sequence[str], batch_id: int) -> None:
-    """Write version ``batch_id``: the previous version with ``changes`` merged in by key."""
-    name = f"v-{batch_id:012d}"
+def version_name(batch_id: int) -> str:
+    return f"v-{batch_id:012d}"
+
+
+def write_version(spark: SparkSession, rows: DataFrame, root: str, batch_id: int) -> None:
+    """Write ``rows`` as version ``batch_id``, unless it is there already."""
+    name = version_name(batch_id)
     target = f"{root.rstrip('/')}/{name}"
     if path_exists(spark, target):
         return
-    previous = latest_version(spark, root, below=name)
+    staged = f"{root.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(staged)
+    if not rename_path(spark, staged, target):
+        raise RuntimeError(f"could not publish {target}")
+
+
+def upsert_version(spark: SparkSession, changes: DataFrame, root: str, keys: Sequence[str], batch_id: int) -> None:
+    """Write version ``batch_id``: the previous version with ``changes`` merged in by key."""
+    previous = latest_version(spark, root, below=version_name(batch_id))
     merged = changes
     if previous is not None:
         kept = spark.read.schema(changes.schema).parquet(previous).join(changes.select(*keys), list(keys), "left_anti")
         merged = kept.unionByName(changes)
-    staged = f"{root.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex}"
-    merged.write.parquet(staged)
-    if not rename_path(spark, staged, target):
-        raise RuntimeError(f"could not publish {target}")
+    write_version(spark, merged, root, batch_id)
 
 
 def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:

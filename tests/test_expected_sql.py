@@ -3,6 +3,7 @@
 import pytest
 
 from gaslake.jobs import loads as L
+from gaslake.jobs import markets as M
 from gaslake.jobs import quality as Q
 from gaslake.jobs import reports as R
 from gaslake.jobs import runs as U
@@ -75,6 +76,10 @@ CASES.update({
     "monthly_price_summary": (R.monthly_price_summary, R.MONTHLY_PRICE_SUMMARY_SQL),
     "price_volume_correlation": (R.price_volume_correlation, R.PRICE_VOLUME_CORRELATION_SQL),
     "price_volume_fit": (R.price_volume_fit, R.PRICE_VOLUME_FIT_SQL),
+    "run_window_overlap": (U.run_window_overlap, U.RUN_WINDOW_OVERLAP_SQL),
+    "price_as_known": (R.price_as_known, R.PRICE_AS_KNOWN_SQL),
+    "revision_reversals": (M.revision_reversals, M.REVISION_REVERSALS_SQL),
+    "market_mart": (lambda spark, tables: M.market_mart_publish(spark, tables).drop("ts"), M.MARKET_MART_SQL),
     "run_outcomes_by_month": (U.run_outcomes_by_month, U.RUN_OUTCOMES_BY_MONTH_SQL),
 })
 
@@ -89,7 +94,6 @@ def test_job_matches_expected_sql(spark, data_dir, scale, name):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_segmented_numbering_matches_sql(spark, data_dir, scale):
-    # A small row budget makes the over-polled instants take the segmented path.
     from gaslake.operators.versions import number_loads
     from gaslake.tables import RAW_PRICES, read_table
 
