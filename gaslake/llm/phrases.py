@@ -4,7 +4,7 @@ Counting every sequence of words of a large corpus would move far more data
 than the corpus holds, yet nearly all sequences are rare.  A sample therefore
 proposes phrases first.  One pass over all texts then counts the proposed
 phrases and their border, the smallest phrases that were not proposed; the
-many on the border count by a 64-bit code, which moves little data and never
+many on the border count by a short code, which moves little data and never
 gives too low a count.  Where something on the border turns out frequent after
 all, a further pass counts it by name, together with the border around it, until
 nothing new is found.  The result does not depend on the sample.
@@ -35,9 +35,11 @@ ROLE[list(PIECE_ENDS)] = 2
 
 UNKNOWN_LANGUAGE = "und"
 # Share of the documents that proposes phrases, and how often the sample must hold one.
-SAMPLE_SHARE, SAMPLE_LEAST = 0.1, 2
+SAMPLE_SHARE, SAMPLE_LEAST = 0.05, 2
 # Bits of the filters that executors hold; a fuller filter only makes them count more than they need.
 FILTER_BITS = 1 << 24
+# Bits of a phrase's code, two places in the filter.  Where two phrases share a code, they are counted by name in vain.
+CODE_BITS = 48
 # Bytes of text that are counted together.
 BLOCK_BYTES = 1 << 22
 
@@ -55,7 +57,7 @@ class Filter:
     def holds(self, codes: np.ndarray, among: np.ndarray | None = None) -> np.ndarray:
         """Which of the codes are in the set; only those ``among`` are looked up, the others are not."""
         at = np.arange(len(codes)) if among is None else np.flatnonzero(among)
-        for shift in (0, 32):
+        for shift in (0, CODE_BITS // 2):
             place = codes[at] >> np.uint64(shift) & np.uint64(len(self.bits) * 64 - 1)
             at = at[(self.bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)]
         found = np.zeros(len(codes), bool)
@@ -65,7 +67,7 @@ class Filter:
 
 def phrase_filter(phrases: DataFrame, bits: int = FILTER_BITS) -> Filter:
     """The filter of a table of phrases; only its bits reach Spark's driver, ``bits`` / 8 bytes at most."""
-    places = phrases.select(F.explode(F.array(F.col("code"), F.shiftrightunsigned("code", 32))).alias("place")).select(
+    places = phrases.select(F.explode(F.array(F.col("code"), F.shiftrightunsigned("code", CODE_BITS // 2))).alias("place")).select(
         F.col("place").bitwiseAND(bits - 1).alias("place"))
     filled = places.groupBy(F.shiftright("place", 6).alias("part")).agg(
         F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow()
@@ -105,7 +107,8 @@ def count_phrases(
     those that are not fresh themselves, but whose parts without the last and
     without the first word are all ``known`` and one of them fresh.  Single
     words are on the border in the first pass (``number`` 1), which also gives
-    the number of all words, under the name without a phrase.  From the third
+    the number of all words, under the name without a phrase.  Each pass has
+    settled phrases of one more word, which then leave the border.  From the third
     pass on little is left on the border, so its longest phrases count by name
     at once.  Without filters every phrase counts by code.
     """
@@ -126,7 +129,7 @@ def count_phrases(
     def rows(codes: np.ndarray, n: np.ndarray, phrases: pa.Array | None = None) -> pa.RecordBatch:
         names = pa.nulls(len(n), pa.string()) if phrases is None else pc.binary_join_element_wise(lang, phrases, NAME_GAP)
         return pa.RecordBatch.from_arrays(
-            [pa.array(codes.view(np.int64)), names, pa.array(n.astype(np.int64))], ["code", "name", "n"])
+            [pa.array((codes & np.uint64((1 << CODE_BITS) - 1)).view(np.int64)), names, pa.array(n.astype(np.int64))], ["code", "name", "n"])
 
     seed = xxhash.xxh32_intdigest(lang)
     code_of_word = np.array([xxhash.xxh64_intdigest(w, seed) for w in texts.to_pylist()], np.uint64)
@@ -145,7 +148,7 @@ def count_phrases(
         whole = np.zeros(len(ids), bool)
         whole[:len(ids) - size + 1] = piece[size - 1:] == piece[:len(piece) - size + 1]
         whole &= is_known & np.roll(is_known, -1)
-        border = whole & (is_fresh | np.roll(is_fresh, -1))
+        border = whole & (is_fresh | np.roll(is_fresh, -1)) & (size >= number)
         codes = (codes ^ (codes >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + np.roll(code_of_word[ids], 1 - size)
         is_known = is_fresh = whole
         if fresh is not None:
@@ -197,22 +200,22 @@ def frequent_phrases(
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
     fresh = known = phrase_filter(_counts(sample, longest).where(F.col("name").isNull() & (F.col("n") >= sample_least)))
-    handled = spark.createDataFrame([], COUNTS)
+    found = spark.createDataFrame([], COUNTS)
     for number in count(1):
         path = new_work_path(spark, "phrases")
         total = F.coalesce(F.col("name").endswith(NAME_GAP), F.lit(False))
         _counts(texts, longest, known, fresh, number).where((F.col("n") >= least) | total).write.parquet(path)
         counted = spark.read.schema(COUNTS).parquet(path)
         # Frequent after all, though neither the sample nor an earlier pass made it likely.
-        missed = counted.where("name is null").join(handled, "code", "left_anti")
-        handled = handled.unionByName(counted)
+        missed = counted.where("name is null")
+        found = found.unionByName(counted.where("name is not null"))
         if missed.isEmpty():
             break
         fresh = phrase_filter(missed)
         known = Filter(known.bits | fresh.bits)
     # A filter may let a phrase through that was counted before, with the same result.
     parts = F.split("name", NAME_GAP)
-    return handled.where("name is not null").dropDuplicates(["name"]).select(
+    return found.dropDuplicates(["name"]).select(
         parts[0].alias("lang"), F.when(parts[1] == "", 0).otherwise(F.size(F.split(parts[1], " "))).alias("size"),
         parts[1].alias("phrase"), "n")
 
