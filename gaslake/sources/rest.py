@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import importlib
 import json
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -42,6 +43,8 @@ FEED_PATHS = {
     "total-trade-volume": "natural-gas-service/v1/markets/sgp/data/total-trade-volume",
 }
 LOGIN_OK = (200, 201)
+# Answers after which the same request may well succeed: time-outs, too many requests, and a server in trouble.
+PASSING_ERRORS = (408, 429, 500, 502, 503, 504)
 
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -65,19 +68,38 @@ def urllib_transport(method: str, url: str, headers: dict, body: bytes, timeout:
 
 @dataclass(frozen=True)
 class ApiClient:
-    """Where the API lives and how to reach it."""
+    """Where the API lives and how to reach it.
+
+    A request that fails for a passing reason is sent up to ``attempts`` times,
+    with a ``pause`` in seconds that doubles each time.  The last answer
+    counts, whatever it is; a connection that never comes about is an error.
+    """
 
     base_url: str
     login_url: str
     headers: dict = field(default_factory=lambda: {"Accept": "application/json"})
     timeout: float = 60.0
     transport: Transport = urllib_transport
+    attempts: int = 3
+    pause: float = 2.0
+
+    def _post(self, url: str, headers: dict, body: bytes) -> tuple[int, str]:
+        for attempt in range(1, self.attempts + 1):
+            try:
+                status, text = self.transport("POST", url, headers, body, self.timeout)
+                if status not in PASSING_ERRORS or attempt == self.attempts:
+                    return status, text
+            except OSError:
+                if attempt == self.attempts:
+                    raise
+            time.sleep(self.pause * 2 ** (attempt - 1))
+        raise ValueError("attempts must be 1 at least")
 
     def login(self, username: str, password: str) -> str:
         """A ticket for the data requests; credentials go in a form body, never the URL."""
         body = urllib.parse.urlencode({"username": username, "password": password}).encode()
         headers = {**self.headers, "Content-Type": "application/x-www-form-urlencoded"}
-        status, text = self.transport("POST", self.login_url, headers, body, self.timeout)
+        status, text = self._post(self.login_url, headers, body)
         if status not in LOGIN_OK:
             raise PermissionError(f"login refused with status {status}")
         return text.strip()
@@ -86,7 +108,7 @@ class ApiClient:
         request_body = json.dumps({"startDate": start, "endDate": end})
         headers = {**self.headers, "Content-Type": "application/json", "TGT": ticket}
         url = f"{self.base_url.rstrip('/')}/{FEED_PATHS[feed]}"
-        status, text = self.transport("POST", url, headers, request_body.encode(), self.timeout)
+        status, text = self._post(url, headers, request_body.encode())
         return request_body, status, text
 
 
@@ -153,7 +175,7 @@ class FeedApiReader(DataSourceReader):
     def _client(self) -> ApiClient:
         return ApiClient(
             self.options["base_url"], self.options["login_url"],
-            timeout=float(self.options.get("timeout", "60")),
+            timeout=float(self.options.get("timeout", "60")), attempts=int(self.options.get("attempts", "3")),
             transport=load_transport(self.options.get("transport", "gaslake.sources.rest:urllib_transport")),
         )
 
@@ -171,7 +193,7 @@ class FeedApiReader(DataSourceReader):
 
 class FeedApiSource(DataSource):
     """Options: base_url, login_url, username, password, requests (a JSON list of
-    {run_id, slice_no, feed, start_date, end_date}), and optionally timeout and transport."""
+    {run_id, slice_no, feed, start_date, end_date}), and optionally timeout, attempts and transport."""
 
     @classmethod
     def name(cls) -> str:

@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import urllib.parse
 
+import pytest
+
 from gaslake.functions.records import MODELS, VOLUMES
 from gaslake.operators.runs import load_window_slices
 from gaslake.plans import storage
@@ -46,6 +48,45 @@ def test_login_and_fetch_every_slice(spark):
     assert json.loads(got[0].body)["url"].endswith("/total-trade-volume")
 
 
+class FailingApi:
+    """Made-up API whose answers to each request begin with failures; then it tells each slice its own days."""
+
+    def __init__(self, *failures):
+        self.failures, self.seen = failures, {}
+
+    def __call__(self, method, url, headers, body, timeout):
+        number = self.seen[url, body] = self.seen.get((url, body), 0) + 1
+        if number <= len(self.failures):
+            if self.failures[number - 1] is None:
+                raise ConnectionResetError("made-up reset")
+            return self.failures[number - 1], "down"
+        return fake_api(method, url, headers, body, timeout)
+
+
+def test_failed_requests_are_sent_again_and_slices_get_their_own_answers(spark):
+    client = ApiClient(BASE, f"{BASE}/login", transport=FailingApi(503, None), pause=0.0)
+    r = runs(spark, [(1, dt.datetime(2025, 3, 1, 9), dt.datetime(2025, 3, 2, 9))])
+    requests = request_slices(load_window_slices(r, lookback_days=90, slice_days=31), list(MODELS))
+    got = fetch_slices(requests, client, client.login("me", "pw"), parallelism=3).collect()
+    assert len(got) == 6 and {g.http_status for g in got} == {200}
+    for g in got:
+        answer = json.loads(g.body)
+        assert answer["items"][0]["gasDay"] == json.loads(g.request_body)["startDate"]
+        assert answer["url"].endswith(g.feed)
+    assert len({json.loads(g.body)["items"][0]["gasDay"] for g in got}) == 3
+
+
+def test_the_last_answer_counts_and_lasting_errors_are_not_repeated():
+    for failures, attempts, status, sent in (((500, 504, 503), 3, 503, 3), ((404, 404), 3, 404, 1), ((500,), 1, 500, 1)):
+        api = FailingApi(*failures)
+        client = ApiClient(BASE, f"{BASE}/login", transport=api, attempts=attempts, pause=0.0)
+        assert client.fetch(VOLUMES.feed, "TGT-1", "a", "b")[1] == status
+        assert list(api.seen.values()) == [sent]
+    client = ApiClient(BASE, f"{BASE}/login", transport=FailingApi(None, None), attempts=2, pause=0.0)
+    with pytest.raises(ConnectionResetError):
+        client.fetch(VOLUMES.feed, "TGT-1", "a", "b")
+
+
 def test_fetch_lands_validates_and_loads(spark, scratch_dir):
     def api(method, url, headers, body, timeout):
         """Made-up API: volumes answer with one day, prices with an error."""
@@ -55,7 +96,7 @@ def test_fetch_lands_validates_and_loads(spark, scratch_dir):
     empty = spark.createDataFrame([], SCHEMAS[RAW_VOLUMES])
     requests = window_requests(r, {feed: empty for feed in MODELS})
     tables = {feed: f"{scratch_dir}/{feed}" for feed in MODELS}
-    client = ApiClient(BASE, f"{BASE}/login", transport=api)
+    client = ApiClient(BASE, f"{BASE}/login", transport=api, attempts=1)
     for call in (1, 2):
         rows = fetch_and_load(spark, requests, client, "me", "pw", f"{scratch_dir}/landing", tables,
                               f"{scratch_dir}/rejects").collect()
