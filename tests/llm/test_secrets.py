@@ -1,6 +1,8 @@
+import hashlib
 import random
 import re
 
+from gaslake.llm.jobs import secret_spans
 from gaslake.llm.secrets import KINDS, find_secrets
 from tests.llm.cases import documents, made_up_text, odd_texts
 
@@ -48,3 +50,21 @@ def test_weak_parts_need_their_complement(spark):
 
 def test_empty_table(spark):
     assert find_secrets(documents(spark, [])).count() == 0
+
+
+def test_counts_and_digests_of_all_documents(spark, data_dir):
+    tables = f"{data_dir}/odd"
+    kinds = {
+        "assign": (r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A, 2, 6),
+        "access": (r"AKIA[A-Z0-9]+", 0, 0, 20),
+        "hex": (r"[0-9a-f]+", 0, 0, 24),
+    }
+    expected = {}
+    for doc_id, text in spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").collect():
+        spans = [(m.start(), order, f"{kind}:{m.start()}:{m.end()}") for order, (kind, (pattern, flags, group, least))
+                 in enumerate(kinds.items()) for m in re.finditer(pattern, text or "", flags) if len(m[group]) >= least]
+        joined = ",".join(s for *_, s in sorted(spans))
+        expected[doc_id] = (*[sum(order == k for _, order, _ in spans) for k in range(3)], hashlib.sha256(joined.encode()).hexdigest())
+    found = {r["doc_id"]: tuple(r)[1:5] for r in secret_spans(spark, tables).collect()}
+    assert found == expected
+    assert any(len(set(row[:3])) > 1 for row in expected.values())
