@@ -25,8 +25,11 @@ IDENTITY = "_identity"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    model = quality_model(docs, spark.read.parquet(table_path(sf_dir, "labels")))
+    """Drop documents that the quality classifier rejects; if no document has a label, all stay."""
+    labels = spark.read.parquet(table_path(sf_dir, "labels"))
+    if labels.where("quality is not null").join(docs.select("doc_id"), "doc_id", "left_semi").isEmpty():
+        return docs
+    model = quality_model(docs, labels)
     return _only(docs, score_quality(identified(docs), model).where("predicted = 1"))
 
 

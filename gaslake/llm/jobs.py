@@ -73,12 +73,18 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predict every document's language; one fold in five is held out of training."""
+    """Predict every document's language; one fold in five is held out of training.
+
+    If no document of the other folds has a language and a text, nothing can
+    be learned, and every document is "und" with a score of 0.
+    """
     docs, held_out = _read(spark, tables_dir, "documents"), fold(F.col("doc_id"), 5) == 0
     known = docs.where(~held_out & F.col("lang").isNotNull())
     share = SAMPLE_OF_LANGUAGES // max(known.select("lang").distinct().count(), 1)
     per_language = max(LEAST_PER_LANGUAGE, min(SAMPLE_PER_LANGUAGE, share))
     rows = labelled_sample(known, known, "lang", per_language, values=None).collect()
+    if not rows:
+        return docs.select("doc_id", held_out.alias("held_out"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     model = language.train([r["text"] for r in rows], [r["label"] for r in rows])
     return language.predict_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
