@@ -29,7 +29,7 @@ WEAK = {
     "endpoint": (r"""https?://[^\s"'<>]+|(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}:[0-9]{2,5}""", 0, 1, "endpoint"),
 }
 KINDS = {**BASE, **WEAK}
-# Characters between the beginnings of parts that belong together.
+# Most characters between the end of one part and the start of another that belongs to it.
 SCOPE = 200
 
 
@@ -52,28 +52,35 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     ``spans`` is an array of (start, kind, end), sorted, in characters with
     an exclusive end; ``kind`` is a position in KINDS.  Matches of one kind
     do not overlap; spans of different kinds may.  Every document gets a row;
-    null and empty texts have no spans.  Rows that share a doc_id are separate
-    documents, a null doc_id is one like any other, and other columns are
-    ignored.
+    null and empty texts have no spans, and an empty table gives an empty
+    result.  Rows that share a doc_id are separate documents, a null doc_id is
+    one like any other, and other columns are ignored.  Weak parts are linked
+    if at most ``scope`` characters lie between them.
     """
     kinds = list(KINDS.values())
     text = F.coalesce("text", F.lit(""))
     none = F.array().cast("array<struct<kind:int,number:int,gap:int,size:int,valid:boolean>>")
     found = F.concat(*[F.coalesce(_matches(text, i, p, g, n), none) for i, (p, g, n, _) in enumerate(kinds)])
-    # One shuffle by doc_id serves the running lengths, the scopes and the final list; only lengths are moved.
-    # The text's hash tells documents with one id apart; rows repeated as a whole are searched once and counted.
+    # The text's hash tells documents with one id apart; rows repeated as a whole become one before they are shuffled.
+    # That shuffle also serves the running lengths, the scopes and the final list; no text is moved.
     doc = ["doc_id", "text_hash"]
-    pieces = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode_outer(found).alias("m"))
-    pieces = pieces.select(*doc, "m.*").repartition("doc_id").groupBy(
-        *doc, "kind", "number", "gap", "size", "valid").agg(F.count(F.lit(1)).alias("copies"))
+    searched = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), found.alias("found")).groupBy(*doc).agg(
+        F.any_value("found").alias("found"), F.count(F.lit(1)).alias("copies"))
+    pieces = searched.select(*doc, "copies", F.explode_outer("found").alias("m")).select(*doc, "copies", "m.*")
     so_far = Window.partitionBy(*doc, "kind").orderBy("number")
     placed = pieces.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int")).withColumn(
         "start", F.col("end") - F.col("size"))
     placed = placed.withColumn("role", F.element_at(F.array(*[F.lit(r) for *_, r in kinds]), F.col("kind") + 1))
-    near = Window.partitionBy(*doc).orderBy("start").rangeBetween(-scope, scope)
-    beside = {role: F.coalesce(F.bool_or(F.col("valid") & (F.col("role") == role)).over(near), F.lit(False))
-              for role in ("identifier", "secret")}
-    placed = placed.select("*", *[c.alias(f"near_{role}") for role, c in beside.items()])
+    # The nearest part before a span is the one that ends last, the nearest behind it the one that starts first.
+    before, behind = (Window.partitionBy(*doc).orderBy(o).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+                      for o in (F.asc("start"), F.desc("start")))
+    near = []
+    for role in ("identifier", "secret"):
+        is_role = F.col("valid") & (F.col("role") == role)
+        gap = F.least(F.col("start") - F.max(F.when(is_role, F.col("end"))).over(before),
+                      F.min(F.when(is_role, F.col("start"))).over(behind) - F.col("end"))
+        near.append(F.coalesce(gap <= scope, F.lit(False)).alias(f"near_{role}"))
+    placed = placed.select("*", *near)
     linked = (
         (F.col("kind") < len(BASE))
         | ((F.col("role") == "identifier") & F.col("near_secret"))

@@ -41,11 +41,15 @@ def test_weak_parts_need_their_complement(spark):
         "client_id: reader7 at https://db.example/x",
         f"client_id: reader7 {key} https://db.example/x",
         f"AKIA{'B7' * 8} {key}",
+        f"{key * 10} client_id: reader7",  # near the end of a long key, though far from its beginning
+        f"client_id: reader7{' ' * 200}{key}",
+        f"client_id: reader7{' ' * 201}{key}",
     ]
     names = list(KINDS)
     found = {r["doc_id"]: [names[s["kind"]] for s in r["spans"]] for r in find_secrets(documents(spark, texts)).collect()}
     assert found == {0: ["identifier", "keylike"], 1: [], 2: [], 3: [], 4: ["identifier", "keylike", "endpoint"],
-                     5: ["access", "keylike"]}
+                     5: ["access", "keylike"], 6: ["keylike", "identifier"], 7: ["identifier", "keylike"],
+                     8: []}
 
 
 def test_empty_table(spark):
