@@ -46,8 +46,15 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that smaller sources, languages and topics gain weight; adds how often each counts."""
-    return mix(docs).where("sampled").select(*docs.drop("weight").columns, "weight")
+    """Sample documents so that smaller sources, languages and topics gain weight.
+
+    Adds ``weight``, how often each document counts, in the place of any
+    column of that name; all other columns stay as they are.
+    """
+    own = {name: f"_own_{name}" for name in ("topic", "tokens", "probability", "sampled") if name in docs.columns}
+    mixed = mix(docs.withColumnsRenamed(own)).where("sampled")
+    columns = [F.col(own.get(name, name)).alias(name) for name in docs.columns if name != "weight"]
+    return mixed.select(*columns, "weight")
 
 
 def add_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     ``targets`` maps each property to a table of its values and shares.  A
     round fits one property after the other; rounds end when every share is
     within ``tolerance`` of its target, or after ``rounds`` if the targets
-    contradict each other.  Null is a value like any other.  A value without
+    contradict each other; ``largest_miss`` tells how far off they are.  Null is a value like any other.  A value without
     a target gets no tokens.
     """
     spark = cells.sparkSession
@@ -76,27 +76,60 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     return fitted
 
 
-def mix(docs: DataFrame, power: float = 0.9, seed: int = 11, budget: int | None = None) -> DataFrame:
+def largest_miss(fitted: DataFrame, targets: dict[str, DataFrame]) -> tuple[str, float]:
+    """The property whose scaled tokens are furthest from a target share, and by how much.
+
+    A value that has a target but no tokens misses all of its share.
+    """
+    total = fitted.agg(F.sum(F.col("tokens") * F.col("factor"))).first()[0] or 1.0
+    misses = []
+    for by, target in targets.items():
+        now = fitted.groupBy(by).agg((F.sum(F.col("tokens") * F.col("factor")) / total).alias("now"))
+        goal = target.select(F.col(by).alias("_value"), "share")
+        off = F.max(F.abs(F.coalesce("now", F.lit(0.0)) - F.coalesce("share", F.lit(0.0))))
+        misses.append((now.join(goal, now[by].eqNullSafe(goal["_value"]), "full").agg(off).first()[0] or 0.0, by))
+    worst, by = max(misses)
+    return by, worst
+
+
+def mix(
+    docs: DataFrame, power: float = 0.9, seed: int = 11, budget: int | None = None,
+    targets: dict[str, DataFrame] | None = None, topic: Column | None = None, tolerance: float = 0.01,
+) -> DataFrame:
     """Decide for every document whether it stays in the mix, and how often it counts there.
 
     Adds topic, tokens, probability, sampled and weight to the columns of
     ``docs`` (doc_id, text, source and lang among them; columns of these five
-    names are replaced).  Shares of sources, languages and topics are tempered
-    by ``power``.  The mix has about ``budget`` tokens, by default as many as
+    names are replaced).  ``topic`` says what a document is about, by default
+    ``layout_topic`` of its text.
+
+    ``targets`` gives the wanted shares of tokens: a table (property, share)
+    for any of "source", "lang" and "topic".  Properties without a table are
+    free, and values without a share get no tokens.  If the mix cannot come
+    within ``tolerance`` of every share, because targets contradict each other
+    or a value has no tokens, a ValueError says so.  Without ``targets``, the
+    shares of all three are tempered by ``power``, as far as they agree.
+
+    The mix has about ``budget`` tokens, by default as many as
     ``docs``, when each document counts ``weight`` times: 0 if it is not
     sampled, and more than 1 where a cell has too few tokens for its share.
     Decisions depend on doc_id, text and ``seed`` alone, so repeated rows share
     their fate and documents without an id are drawn one by one.  Null sources
-    and languages are values of their own.
+    and languages are values of their own.  An empty table gives an empty
+    result.
     """
     made = ["topic", "tokens", "probability", "sampled", "weight"]
-    marked = docs.drop(*made).withColumn("topic", layout_topic(F.col("text"))).withColumn(
+    marked = docs.withColumn("topic", layout_topic(F.col("text")) if topic is None else topic).drop(*made[1:]).withColumn(
         "tokens", word_count(F.col("text")))
     by = ["source", "lang", "topic"]
     path = new_work_path(docs.sparkSession, "mix-cells")
     marked.groupBy(*by).agg(F.sum("tokens").alias("tokens")).write.parquet(path)
     cells = docs.sparkSession.read.parquet(path)
-    fitted = rake(cells, {name: tempered_shares(cells, name, power) for name in by})
+    fitted = rake(cells, targets or {name: tempered_shares(cells, name, power) for name in by})
+    if targets and not cells.isEmpty():
+        name, miss = largest_miss(fitted, targets)
+        if miss > tolerance:
+            raise ValueError(f"the shares of {name} cannot be met: one is off by {miss:.3f}")
     sums = fitted.agg(F.sum("tokens").alias("tokens"), F.sum(F.col("tokens") * F.col("factor")).alias("scaled")).first()
     scale = (sums["tokens"] if budget is None else budget) / (sums["scaled"] or 1.0) if sums["tokens"] else 1.0
     # Cells without any words cost nothing and stay.

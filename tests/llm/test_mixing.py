@@ -1,7 +1,9 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gaslake.llm.mixing import mix, rake
 from tests.llm.cases import DOCS, documents, made_up_text, odd_texts
 
@@ -63,3 +65,30 @@ def test_odd_rows(spark):
     mixed = mix(docs.withColumn("tokens", F.lit("clash")))
     assert mixed.count() == len(odd_texts())
     assert mixed.where("probability is null or probability > 1 or sampled is null").count() == 0
+
+
+def test_a_mix_meets_given_shares(spark):
+    rng = random.Random(13)
+    rows = [(i, made_up_text(rng, words=20), rng.choice(["en", "en", "de"]), rng.choice(["a", "a", "b", None]), i % 3)
+            for i in range(6000)]
+    docs = spark.createDataFrame(rows, f"{DOCS}, subject int")
+    sources = spark.createDataFrame([("a", 0.2), ("b", 0.5), (None, 0.3)], "source string, share double")
+    topics = spark.createDataFrame([(0, 0.7), (1, 0.3)], "topic int, share double")
+    mixed = mix(docs, targets={"source": sources, "topic": topics}, topic=F.col("subject")).cache()
+    counted = F.sum(F.col("tokens") * F.col("weight"))
+    total = mixed.agg(counted).first()[0]
+    for by, want in (("source", {"a": 0.2, "b": 0.5, None: 0.3}), ("topic", {0: 0.7, 1: 0.3, 2: 0.0})):
+        got = {r[0]: r[1] / total for r in mixed.groupBy(by).agg(counted).collect()}
+        assert got == pytest.approx(want, abs=0.02)
+    absent = spark.createDataFrame([("a", 0.5), ("absent", 0.5)], "source string, share double")
+    with pytest.raises(ValueError, match="shares of source"):
+        mix(docs, targets={"source": absent})
+    assert mix(docs.limit(0), targets={"source": absent}).count() == 0
+
+
+def test_the_mixing_stage_keeps_columns_of_the_documents(spark):
+    rows = [(i, "some words", "en", "web", "own", -1, "x") for i in range(20)]
+    docs = spark.createDataFrame(rows, f"{DOCS}, topic string, tokens int, sampled string")
+    kept = corpus_pipeline.keep_mix(spark, docs, "")
+    assert kept.columns == [*docs.columns, "weight"]
+    assert {tuple(r)[4:7] for r in kept.collect()} == {("own", -1, "x")}
