@@ -5,7 +5,8 @@ n-grams and, for words of the learned lexicon, the word itself.  Learned
 transition scores join neighbouring words into a chain, and the
 forward-backward algorithm gives each word's chance of each language.  So a
 text that switches languages is labelled word by word; a text's language is
-the one with most words, by those chances.
+the one with most words, by those chances.  A text over a megabyte is labelled
+in pieces of that size.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from gaslake.llm.text_bytes import BLOCK_BYTES, LETTERS, SPACE, blocks, mixed, n
 NGRAMS = (3, 4)
 BUCKETS = 1 << 15
 LEXICON_BUCKETS = 1 << 17
-# Words in a chain; longer texts are a row of chains.
+# Words in a chain; longer texts are a row of chains, which pass their state on.
 CHAIN = 32
+# Chains are labelled again until what their neighbours pass on changes by no more than this.
+SETTLED = 1e-5
 UNKNOWN = "und"
 
 
@@ -62,7 +65,12 @@ class LanguageModel:
         return total / np.maximum(total.sum(1, keepdims=True), 1e-9)
 
     def label(self, scores: np.ndarray, owner: np.ndarray) -> np.ndarray:
-        """Each word's chance of each language; a chain holds up to CHAIN words of one owner."""
+        """Each word's chance of each language, where the words of one owner form one sequence.
+
+        The sequences are cut into chains of CHAIN words, which are labelled
+        side by side.  Each then tells its neighbours what it ends and begins
+        with, and those that hear something new are labelled again.
+        """
         begins = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
         place = np.arange(len(owner)) - np.repeat(begins, np.diff(np.append(begins, len(owner))))
         chain = np.cumsum(place % CHAIN == 0) - 1
@@ -70,7 +78,50 @@ class LanguageModel:
         inside = np.zeros(grid.shape[:2], bool)
         grid[chain, place % CHAIN] = scores
         inside[chain, place % CHAIN] = True
-        return forward_backward(grid, inside, self.first, self.moves)[0][chain, place % CHAIN]
+        # Whether a chain goes on from the one before; there is one more at the end, which does not.
+        follows = np.append(place[place % CHAIN == 0] > 0, False)
+        chance, move = np.empty_like(grid), np.exp(self.moves)
+        before = np.tile(_shares(np.exp(self.first)).astype(np.float32), (len(grid), 1))
+        after = np.ones_like(before)
+        todo = np.arange(len(grid))
+        while len(todo):
+            ahead, behind, seen = messages(grid[todo], inside[todo], before[todo], move, after[todo])
+            chance[todo] = _shares(ahead * behind).transpose(1, 0, 2)
+            news = []
+            for heard, told, at, says in (
+                (before, follows[todo + 1], todo + 1, ahead[-1] @ move),
+                (after, follows[todo], todo - 1, (behind[0] * seen[:, 0]) @ move.T),
+            ):
+                at, says = at[told], _shares(says[told])
+                news.append(at[np.abs(heard[at] - says).max(1, initial=0) > SETTLED])
+                heard[at] = says
+            todo = np.unique(np.concatenate(news))
+        return chance[chain, place % CHAIN]
+
+
+def _shares(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(-1, keepdims=True)
+
+
+def messages(
+    scores: np.ndarray, inside: np.ndarray, before: np.ndarray, move: np.ndarray, after: np.ndarray | float = 1
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the words up to each place, and those behind it, say about its label, and what each word says alone.
+
+    ``before`` and ``after`` weigh the labels of the first and last place by
+    what lies outside the chain.  The first two results have places first.
+    """
+    chains, length, labels = scores.shape
+    seen = np.exp(scores - scores.max(2, keepdims=True))
+    ahead = np.empty((length, chains, labels), np.float32)
+    behind = np.ones((length, chains, labels), np.float32)
+    behind[-1] = after
+    ahead[0] = _shares(before * seen[:, 0])
+    for t in range(1, length):
+        ahead[t] = _shares((ahead[t - 1] @ move) * seen[:, t])
+    for t in range(length - 2, -1, -1):
+        behind[t] = np.where(inside[:, t + 1, None], _shares((behind[t + 1] * seen[:, t + 1]) @ move.T), 1)
+    return ahead, behind, seen
 
 
 def forward_backward(
@@ -80,21 +131,10 @@ def forward_backward(
 
     ``inside`` marks the places that hold a word; they come first in a chain.
     """
-    chains, length, labels = scores.shape
-    seen = np.exp(scores - scores.max(2, keepdims=True))
+    length, labels = scores.shape[1:]
     move = np.exp(moves)
-    ahead = np.empty((length, chains, labels), np.float32)
-    behind = np.ones((length, chains, labels), np.float32)
-    state = np.exp(first) * seen[:, 0]
-    ahead[0] = state / state.sum(1, keepdims=True)
-    for t in range(1, length):
-        state = (ahead[t - 1] @ move) * seen[:, t]
-        ahead[t] = state / state.sum(1, keepdims=True)
-    for t in range(length - 2, -1, -1):
-        state = (behind[t + 1] * seen[:, t + 1]) @ move.T
-        behind[t] = np.where(inside[:, t + 1, None], state / state.sum(1, keepdims=True), 1)
-    chance = ahead * behind
-    chance /= chance.sum(2, keepdims=True)
+    ahead, behind, seen = messages(scores, inside, np.exp(first), move)
+    chance = _shares(ahead * behind)
     moved = np.zeros((labels, labels))
     for t in range(1, length if count_moves else 1):
         pair = ahead[t - 1][:, :, None] * move * (behind[t] * seen[:, t])[:, None, :]

@@ -85,6 +85,19 @@ def test_forward_backward_equals_all_labellings():
     assert np.isclose(moved.sum(), 3)
 
 
+def test_words_are_labelled_as_one_sequence_however_long():
+    rng = np.random.default_rng(19)
+    moves = np.log(np.full((3, 3), 0.005) + np.eye(3) * 0.985)
+    model = language.LanguageModel(["a", "b", "c"], np.zeros(0), np.zeros(0), rng.normal(size=3), moves)
+    sizes = [1, 32, 33, 500, 64, 7]
+    # Most words say nothing, so what a word far away says decides.
+    scores = (rng.normal(size=(sum(sizes), 3)) * 4 * (rng.random((sum(sizes), 1)) < 0.02)).astype(np.float32)
+    found = model.label(scores, np.repeat(np.arange(len(sizes)), sizes))
+    for piece, got in zip(np.split(scores, np.cumsum(sizes)[:-1]), np.split(found, np.cumsum(sizes)[:-1])):
+        whole, _ = language.forward_backward(piece[None], np.ones((1, len(piece)), bool), model.first, moves)
+        assert np.allclose(got, whole[0], atol=1e-3)
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     rng = random.Random(15)
     texts = [(made_up_text(rng, k, 40), k) for k in ("en", "de", "es") for _ in range(120)]

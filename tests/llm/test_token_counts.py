@@ -1,8 +1,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from gaslake.llm.token_counts import TokenTree, count_edited, leaves, read_ranks, token_counter
+from gaslake.llm.token_counts import (
+    EDITS_TYPE, TokenTree, count_edited, count_segments, leaves, read_ranks, token_counter,
+)
 from tests.llm.cases import made_up_text, odd_texts
 
 
@@ -49,3 +52,43 @@ def test_table_with_odd_rows(spark, ranks):
     assert [found[i]["chars_after"] for i in (1, 2, 3, 4)] == [0, 9, 8, 3]
     assert found[1]["tokens_after"] == 0
     assert count_edited(spark.createDataFrame([], edits), ranks).count() == 0
+
+
+def test_a_long_insertion_is_cut_into_segments(ranks):
+    count = token_counter(ranks)
+    text, new = "some words " * 50, "many more words " * 20_000
+    tree = TokenTree(text, count)
+    tree.edit(100, 100, new)
+    text = text[:100] + new + text[100:]
+    before = tree.encoded
+    tree.edit(150_000, 150_003, "x y")
+    text = text[:150_000] + "x y" + text[150_003:]
+    assert tree.encoded - before < 2000
+    assert tree.tokens[1] == count(text) and "".join(tree.texts) == text
+    assert [sum(x) for x in zip(*tree.segments)] == [len(text), count(text)]
+
+
+def test_later_edits_start_from_kept_segments(spark, ranks, scratch_dir):
+    count, rng = token_counter(ranks), random.Random(18)
+    texts = odd_texts() + [made_up_text(rng, words=4000), "\U0001F600 \u00e9 " * 900]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    count_segments(docs, ranks).write.parquet(f"{scratch_dir}/0")
+    for turn, (start, end, new) in enumerate([(700, 705, "first"), (0, 0, "second "), (900, 4000, "")], 1):
+        edits = F.array(F.struct(F.lit(start).alias("start"), F.lit(end).alias("end"), F.lit(new).alias("text")))
+        kept = spark.read.parquet(f"{scratch_dir}/{turn - 1}").select("doc_id", "text", "segments")
+        count_edited(kept.withColumn("edits", edits.cast(EDITS_TYPE)), ranks).write.parquet(f"{scratch_dir}/{turn}")
+        before = texts
+        texts = [(t or "")[:start] + new + (t or "")[max(start, end):] for t in texts]
+        for r in spark.read.parquet(f"{scratch_dir}/{turn}").collect():
+            old, text = before[r["doc_id"]] or "", texts[r["doc_id"]]
+            assert r["text"] == text
+            assert (r["tokens_before"], r["tokens_after"], r["chars_after"]) == (count(old), count(text), len(text))
+    first = spark.read.parquet(f"{scratch_dir}/1").where(F.col("doc_id") == len(texts) - 2).first()
+    assert 0 < first["chars_encoded"] < 2000
+
+
+def test_segments_of_another_text_are_not_used(spark, ranks):
+    rows = [(1, "one two three", [(3, 9)], None)]
+    kind = f"doc_id long, text string, segments array<struct<chars:int,tokens:int>>, edits {EDITS_TYPE}"
+    found = count_edited(spark.createDataFrame(rows, kind), ranks).first()
+    assert found["tokens_after"] == token_counter(ranks)("one two three") and found["chars_encoded"] == 13
