@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaslake.functions.records import items_of, parsed_body
-from gaslake.session import keep_last_of_repeated_keys
+from gaslake.session import keep_last_of_repeated_keys, new_work_path
 
 
 def json_type(value: Column) -> Column:
@@ -31,7 +31,9 @@ def payload_profile(responses: DataFrame) -> DataFrame:
     status.  ``share`` is the part of all items of the feed, also those that
     are no objects.  Bodies are read once and never shuffled: what leaves a
     task is one row per response, key, type and format.  Repeated landings
-    are whole copies, so counts are divided by the number of landings.
+    are whole copies, so counts are divided by the number of landings.  The
+    profile is written once, so that the items of a feed are looked up there
+    instead of bringing all of its formats together in one task.
     """
     keep_last_of_repeated_keys(responses.sparkSession)
     # Beside its keys, each item gives one entry without a key, which counts the items themselves.
@@ -54,6 +56,12 @@ def payload_profile(responses: DataFrame) -> DataFrame:
     profile = per_response.join(landings, "response_id").groupBy(*by).agg(
         F.sum(F.expr("n div landings")).alias("n_items"), F.count(F.lit(1)).alias("n_responses"),
         F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
-    all_items = F.max(F.when(F.col("key").isNull(), F.col("n_items"))).over(Window.partitionBy("feed"))
-    return profile.withColumn("share", F.col("n_items") / all_items).where(F.col("key").isNotNull()).select(
-        *by, "n_items", "share", "n_responses", "first_received", "last_received")
+    path = new_work_path(responses.sparkSession, "payload-profile")
+    profile.write.parquet(path)
+    profile = responses.sparkSession.read.schema(profile.schema).parquet(path)
+    # One row per feed; a null feed is a feed of its own.
+    items_of_feed = profile.where("key is null").select(F.col("feed").alias("_feed"), F.col("n_items").alias("_all"))
+    found = profile.where("key is not null").join(items_of_feed, F.col("feed").eqNullSafe(F.col("_feed")))
+    return found.select(
+        *by, "n_items", (F.col("n_items") / F.col("_all")).alias("share"), "n_responses", "first_received",
+        "last_received")

@@ -1,9 +1,9 @@
 """Publishing the daily mart, and updating it from new rows only.
 
-Every change writes a complete new version and then switches readers to it
+Every change is written beside the live mart before readers are switched to it
 (see ``storage``), so a failure at any step leaves the old mart live.  The mart
-has one row per calendar date; an update computes only the dates that new rows
-touch, from the raw rows around those dates, and carries the other rows over.
+has one row per calendar date; an update computes and writes only the dates
+that new rows touch, from the raw rows around those dates.
 """
 
 from __future__ import annotations
@@ -69,16 +69,12 @@ def upsert_mart(spark: SparkSession, batch: DataFrame, table: str) -> None:
     The batch row of a date replaces the current one when its ``ts`` is
     greater or equal; a date only in the batch is added.
     """
-    order = ["ts", "_from_batch", "ref_price_tl_tcm", "ref_price_eur_tcm", "ref_price_usd_tcm", "trade_volume"]
-    current = read_mart_table(spark, table)
-    candidates = current.withColumn("_from_batch", F.lit(False)).unionByName(
-        batch.select(*MART_COLUMNS).withColumn("_from_batch", F.lit(True))
-    )
-    best = F.max(F.struct(*[F.col(c) for c in order])).alias("_b")
-    merged = candidates.groupBy("gas_day").agg(best).select(
-        "gas_day", *[F.col(f"_b.{m}").alias(m) for m in MART_MEASURES], F.col("_b.ts").alias("ts")
-    )
-    write_mart_table(merged, table)
+    order = ["ts", "ref_price_tl_tcm", "ref_price_eur_tcm", "ref_price_usd_tcm", "trade_volume"]
+    newest = batch.groupBy("gas_day").agg(F.max(F.struct(*order)).alias("_b")).select(
+        "gas_day", *[F.col(f"_b.{m}").alias(m) for m in MART_MEASURES], F.col("_b.ts").alias("ts"))
+    current = read_mart_table(spark, table).select("gas_day", F.col("ts").alias("_current_ts"))
+    wins = F.col("_current_ts").isNull() | (F.col("ts") >= F.col("_current_ts"))
+    storage.publish_update(spark, newest.join(current, "gas_day", "left").where(wins).select(*MART_COLUMNS), table)
 
 
 def touched_dates(new_prices: DataFrame, new_volumes: DataFrame) -> DataFrame:
@@ -102,9 +98,9 @@ def refresh_mart_incrementally(
 
     ``prices`` and ``volumes`` are the raw tables including the new rows.
     Only raw rows of touched dates enter the build, and Parquet skips those
-    far from them; dates that were not touched keep their row.  The result
-    equals a full rebuild, and applying the same new rows again changes
-    nothing.
+    far from them, and only those dates are written; others keep their row.
+    The result equals a full rebuild, since appended rows never take a date
+    out of the mart, and applying the same new rows again changes nothing.
     """
     dates = touched_dates(new_prices, new_volumes)
     first, last = dates.agg(F.min("gas_day"), F.max("gas_day")).first()
@@ -119,5 +115,4 @@ def refresh_mart_incrementally(
         return raw.join(dates, calendar_date(raw["gas_day"]) == dates["gas_day"], "left_semi")
 
     rebuilt = build_daily_mart(on_touched(prices), on_touched(volumes))
-    kept = read_mart_table(spark, table, BUILT_SCHEMA).join(dates, "gas_day", "left_anti")
-    write_mart_table(kept.unionByName(rebuilt), table)
+    storage.publish_update(spark, rebuilt.withColumn("ts", F.lit(storage.build_time()).cast("timestamp")), table)

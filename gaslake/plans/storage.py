@@ -11,6 +11,10 @@ A published mart is a folder of immutable versions plus a small
 completely before the pointer is replaced, so a reader sees the old mart
 or the new one, never an empty or partial one, and a failed build leaves
 the old mart live.
+
+An update of some dates is written as a small folder of its own.  The
+pointer then lists it after the folders that were live, and a reader takes
+each date from the last of them that has it.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +30,8 @@ from pyspark.sql import types as T
 
 LOAD_COLUMN = "load_id"
 POINTER = "_current"
+# Updates beside a mart's full version before it is written as one again.
+MOST_UPDATES = 16
 
 
 def filesystem(spark: SparkSession, path: str):
@@ -154,38 +161,64 @@ def publish_version(spark: SparkSession, mart: DataFrame, root: str, order: Sequ
     Rows are stored sorted by ``order`` so Parquet statistics prune ranges of
     its columns.  Returns the version folder.
     """
+    version = _write_version(mart, root, order)
+    _point_to(spark, root, [version])
+    return version
+
+
+def publish_update(spark: SparkSession, rows: DataFrame, root: str, most_updates: int = MOST_UPDATES) -> None:
+    """Put ``rows``, at most one per gas day, in the place of the live mart's rows of those days.
+
+    Only these rows are written, until ``most_updates`` updates lie beside the
+    full version: the next one writes the whole mart again, with the columns
+    of ``rows``, so readers never merge more folders than that.  Days can be
+    added or replaced, not removed.
+    """
+    live = [*current_folders(spark, root), _write_version(rows, root, ("gas_day",))]
+    if len(live) - 1 > most_updates:
+        publish_version(spark, _newest_rows(spark, live, rows.schema), root)
+    else:
+        _point_to(spark, root, live)
+
+
+def _write_version(mart: DataFrame, root: str, order: Sequence[str]) -> str:
     version = f"{root.rstrip('/')}/v-{build_time().strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
     mart.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(version)
-    _point_to(spark, root, version)
     return version
 
 
-def _point_to(spark: SparkSession, root: str, version: str) -> None:
+def _point_to(spark: SparkSession, root: str, folders: Sequence[str]) -> None:
     # Pointers are never overwritten: each publish adds a file named by its
     # time, and the greatest name is current.  The file is staged and renamed
     # into the pointer folder, so it appears complete or not at all.
     root = root.rstrip("/")
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    write_small_text(spark, f"{root}/{POINTER}/{stamp}-{uuid.uuid4().hex[:8]}", version)
+    write_small_text(spark, f"{root}/{POINTER}/{stamp}-{uuid.uuid4().hex[:8]}", "\n".join(folders))
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the live mart version, or None before the first publish."""
+def current_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the live mart: its full version and the updates since; none before the first publish."""
     fs, folder = filesystem(spark, f"{root.rstrip('/')}/{POINTER}")
     if not fs.exists(folder):
-        return None
+        return []
     names = sorted(
         str(status.getPath().getName()) for status in fs.listStatus(folder)
         if not str(status.getPath().getName()).endswith(".tmp")
     )
-    if not names:
-        return None
-    return read_small_text(spark, f"{root.rstrip('/')}/{POINTER}/{names[-1]}").strip() or None
+    return read_small_text(spark, f"{root.rstrip('/')}/{POINTER}/{names[-1]}").splitlines() if names else []
 
 
 def read_current_mart(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The live mart; an empty DataFrame of ``schema`` before the first publish."""
-    version = current_version(spark, root)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version)
+    folders = current_folders(spark, root)
+    return _newest_rows(spark, folders, schema) if folders else spark.createDataFrame([], schema)
+
+
+def _newest_rows(spark: SparkSession, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Each gas day's row from the last of the folders that has it."""
+    parts = [spark.read.schema(schema).parquet(folder) for folder in folders]
+    if len(parts) == 1:
+        return parts[0]
+    rows = reduce(DataFrame.union, [part.withColumn("_part", F.lit(i)) for i, part in enumerate(parts)])
+    newest = rows.groupBy("gas_day").agg(F.max_by(F.struct(*schema.fieldNames()), "_part").alias("_row"))
+    return newest.select("_row.*")

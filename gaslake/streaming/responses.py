@@ -180,7 +180,7 @@ def mart_upsert_stream(
         return rows if loaded is None else rows.unionByName(loaded)
 
     # A first build that did not finish has no live version and is done again.
-    if storage.current_version(spark, mart_table) is None:
+    if not storage.current_folders(spark, mart_table):
         write_mart_table(build_daily_mart(raw(base_prices, prices_table, PRICES),
                                           raw(base_volumes, volumes_table, VOLUMES)), mart_table)
 

@@ -1,6 +1,7 @@
 """Loads, publishing and refreshes on small made-up tables."""
 
 import datetime as dt
+import decimal
 import json
 import os
 
@@ -97,6 +98,28 @@ def test_incremental_refresh_equals_full_rebuild(spark, scratch_dir):
     assert got.count() == 6
 
 
+def test_updates_write_only_their_dates(spark, scratch_dir):
+    table, days = f"{scratch_dir}/mart", [dt.date(2025, 1, 1) + dt.timedelta(days=i) for i in range(100)]
+
+    def rows(days, value, ts):
+        # Made-up mart rows with the same value in every measure.
+        return spark.createDataFrame([(d, *[decimal.Decimal(value)] * 4, ts) for d in days], MART_SCHEMA)
+
+    storage.publish_version(spark, rows(days, 0, dt.datetime(2025, 6, 1)), table)
+    want = dict.fromkeys(days, 0)
+    for n in range(1, 6):
+        touched = days[n:n + 2] + [dt.date(2026, 1, n)]
+        storage.publish_update(spark, rows(touched, n, dt.datetime(2025, 6, 1 + n)), table, most_updates=3)
+        want.update(dict.fromkeys(touched, n))
+        got = read_mart_table(spark, table)
+        assert {r.gas_day: r.trade_volume for r in got.collect()} == want and got.count() == len(want)
+        folders = storage.current_folders(spark, table)
+        # The fourth update is the one that writes the whole mart again.
+        assert len(folders) == (1 + n if n < 4 else n - 3)
+        if n != 4:
+            assert spark.read.parquet(folders[-1]).count() == 3
+
+
 def test_upsert_matches_compacting_everything(spark, scratch_dir):
     base = build_daily_mart(prices_df(spark), volumes_df(spark))
     v1 = base.withColumn("ts", F.lit(dt.datetime(2025, 2, 1)).cast("timestamp"))
