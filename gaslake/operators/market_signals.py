@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaslake.frames import where_once
 from gaslake.operators.markets import MARKET
 
 # Makes the median deviation of normally distributed values equal to their standard deviation.
@@ -90,11 +91,12 @@ def market_outliers(days: DataFrame, around: int = 15, limit: float = 3.0) -> Da
         F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])).alias("v")).select(
         *MARKET, "gas_day", "v.*").where("value is not null")
     near = Window.partitionBy(*MARKET, "measure").orderBy(F.unix_date("gas_day")).rangeBetween(-around, around)
-    found = values.withColumn("_near", F.array_sort(F.collect_list("value").over(near)))
+    found = values.withColumn("_near", F.sort_array(F.collect_list("value").over(near)))
     found = found.withColumn("median", _median(F.col("_near")))
-    away = F.array_sort(F.transform("_near", lambda v: F.abs(v - F.col("median"))))
+    away = F.sort_array(F.transform("_near", lambda v: F.abs(v - F.col("median"))))
     found = found.withColumn("_away", away).withColumn("spread", NORMAL_SPREAD * _median(F.col("_away")))
-    return found.where(F.abs(F.col("value") - F.col("median")) > limit * F.col("spread")).select(
+    # A plain filter would sort the neighbours again for each of their differences.
+    return where_once(found, F.abs(F.col("value") - F.col("median")) > limit * F.col("spread")).select(
         *MARKET, "gas_day", "measure", "value", "median", "spread")
 
 

@@ -35,3 +35,11 @@ def test_load_numbering_shuffles_on_slices_not_on_the_instant_alone(spark, data_
     plan = plan_of(number_loads(read_table(spark, f"{data_dir}/sf0.01", RAW_PRICES)))
     exchanges = [line for line in plan.splitlines() if "hashpartitioning(" in line]
     assert any("_slice" in line for line in exchanges)
+
+
+def test_unusual_days_sort_each_neighbourhood_once(spark, data_dir):
+    from gaslake.jobs import markets
+
+    plan = plan_of(markets.market_outliers(spark, f"{data_dir}/sf0.01"))
+    # Once for the median, once for the differences from it.
+    assert plan.count("sort_array(") + plan.count("array_sort(") == 2
